@@ -29,14 +29,12 @@ LOG_COLUMNS = ["experiment_id", "strategy", "seq", "arm", "reward", "logged_at"]
 FAILURE_THRESHOLD = 0.2
 
 
-def validate_pulls(pulls: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Distinct pulls with the experiment's ``n_arms`` and a ``reason`` (null when valid).
+def tag_pulls(pulls_with_arms: DataFrame) -> DataFrame:
+    """Add ``reason`` (null for a valid pull) to pulls joined with their experiment's ``n_arms``.
 
-    Rows equal in (experiment_id, strategy, seq) are repeated deliveries of one pull.
+    A pull is valid when its experiment is known, its arm lies in 1..n_arms and its
+    reward is a number in [0, 1].
     """
-    distinct = pulls.dropDuplicates(["experiment_id", "strategy", "seq"])
-    arms = experiments.select("experiment_id", "n_arms")
-    tagged = distinct.join(arms, "experiment_id", "left")
     reason = reason_column(
         [
             (F.col("n_arms").isNull(), "unknown_experiment"),
@@ -47,7 +45,16 @@ def validate_pulls(pulls: DataFrame, experiments: DataFrame) -> DataFrame:
             ),
         ]
     )
-    return tagged.withColumn("reason", reason)
+    return pulls_with_arms.withColumn("reason", reason)
+
+
+def validate_pulls(pulls: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Distinct pulls with the experiment's ``n_arms`` and a ``reason`` (null when valid).
+
+    Rows equal in (experiment_id, strategy, seq) are repeated deliveries of one pull.
+    """
+    distinct = pulls.dropDuplicates(["experiment_id", "strategy", "seq"])
+    return tag_pulls(distinct.join(experiments.select("experiment_id", "n_arms"), "experiment_id", "left"))
 
 
 def clean_log(validated: DataFrame, with_arms: bool = False) -> DataFrame:
@@ -74,15 +81,19 @@ def arm_stats(log: DataFrame, threshold: float | None = None) -> DataFrame:
     )
 
 
-def arm_table(log_with_arms: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def arm_table(stats: DataFrame, experiments: DataFrame) -> DataFrame:
     """Every arm 1..n_arms of every group with pulls, with its statistics (0 pulls when
     unplayed), the group's pull count ``n_total``, the trial index ``j`` of the next
     decision and ``first_unplayed``, the lowest unplayed arm (null when all are played).
+
+    ``stats`` is the output of :func:`arm_stats` (or its streaming snapshot), so the
+    table has at most groups x arms rows whatever the length of the log.
     """
-    stats = stats if stats is not None else arm_stats(log_with_arms)
-    groups = log_with_arms.groupBy(*GROUP).agg(F.first("n_arms").alias("n_arms"), F.count(F.lit(1)).alias("n_total"))
+    groups = stats.groupBy(*GROUP).agg(F.sum("n_played").cast("long").alias("n_total")).join(
+        experiments.select("experiment_id", "n_arms"), "experiment_id"
+    )
     arms = groups.select(*GROUP, "n_arms", "n_total", F.explode(F.sequence(F.lit(1), F.col("n_arms"))).alias("arm"))
-    t = arms.join(stats, [*GROUP, "arm"], "left").select(
+    t = arms.join(stats.select(*GROUP, "arm", "n_played", "total_reward", "mean_reward"), [*GROUP, "arm"], "left").select(
         *GROUP, "arm", "n_arms", "n_total",
         F.coalesce("n_played", F.lit(0)).cast("long").alias("n_played"),
         F.coalesce("total_reward", F.lit(0.0)).alias("total_reward"),

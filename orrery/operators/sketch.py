@@ -157,7 +157,7 @@ def heavy_keys(items: DataFrame, phi: float, eps: float = 0.0003, seed: int = 0,
     hot = (
         probes.join(F.broadcast(sketch), ["row", "bucket"], "left_semi")
         .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("_probes"), F.bit_or(F.shiftleft(F.lit(1), F.col("row"))).alias("_rows"))
+        .agg(F.count(F.lit(1)).alias("_probes"), F.bit_or(F.expr("shiftleft(1, `row`)")).alias("_rows"))
     )
     counted = hot.where(F.col("_rows") == (1 << depth) - 1).select(
         "key", (F.col("_probes") / depth).cast("long").alias("est_count")

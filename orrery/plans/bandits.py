@@ -23,7 +23,8 @@ def _clean(spark: SparkSession, data_dir: str, with_arms: bool = False) -> DataF
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bd.arm_table(_clean(spark, data_dir, with_arms=True))
+    validated, experiments = _validated(spark, data_dir)
+    return bd.arm_table(bd.arm_stats(bd.clean_log(validated)), experiments)
 
 
 def arm_pulls_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,8 +59,9 @@ def beta_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beta_posterior_compounding(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _clean(spark, data_dir, with_arms=True)
-    return bd.beta_posterior_compounding(log, bd.arm_table(log))
+    validated, experiments = _validated(spark, data_dir)
+    log = bd.clean_log(validated)
+    return bd.beta_posterior_compounding(log, bd.arm_table(bd.arm_stats(log), experiments))
 
 
 def thompson(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,18 @@ OUTPUT_DIR_CONF = "spark.orrery.outputDir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Iteration state must live on storage every executor can reach, so this
-    refuses to guess a machine-local folder when none is configured.
+    Iteration state must live on storage every executor can reach, so on a
+    cluster this refuses to guess a machine-local folder when none is
+    configured. A local-mode session (one machine, as in tests) without the
+    setting gets a fresh temporary folder of its own.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="orrery-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "orrery needs spark.checkpoint.dir (a folder shared by all executors) "
