@@ -30,8 +30,14 @@ def running_sums(
     ``exclusive``). ``order`` must be unique within a group.
 
     A sum of ``F.lit(1)`` gives the 1-based position (or the count of earlier rows).
+
+    The range bounds come from a sample of the data, so the chunked table is
+    written once (to ``workspace``, or a new one under the checkpoint folder)
+    and both the chunk totals and the final join read that one copy; two
+    evaluations of the sampling could otherwise cut the chunks differently.
     """
     spark = df.sparkSession
+    ws = workspace or Workspace(spark, "scan")
     n_parts = partitions or shuffle_partitions(spark)
     base_cols = df.columns
     ranged = df.repartitionByRange(n_parts, *[F.col(b) for b in by], *order).withColumn(
@@ -43,9 +49,7 @@ def running_sums(
     for name, expr in sums.items():
         extra.append(F.sum(expr).over(frame).alias(f"_loc_{name}"))
         extra.append(F.sum(expr).over(chunk).alias(f"_tot_{name}"))
-    local = ranged.select("*", *extra)
-    if workspace is not None:
-        local = workspace.persist(local, "scan")
+    local = ws.persist(ranged.select("*", *extra), "scan")
     totals = local.groupBy(*by, "_chunk").agg(
         *[F.first(f"_tot_{name}").alias(f"_tot_{name}") for name in sums]
     )

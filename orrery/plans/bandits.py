@@ -107,3 +107,190 @@ def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     validated, experiments = _validated(spark, data_dir)
     log = bd.clean_log(validated)
     return bd.experiment_report(log, bd.rejected_log(validated), experiments, bd.arm_stats(log))
+
+
+# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# each deterministic bandit job returns; the tests compare the jobs with it.
+
+CLEAN_LOG_CTE = """
+d AS (SELECT * FROM arm_pulls QUALIFY row_number() OVER (PARTITION BY experiment_id, strategy, seq) = 1),
+vd AS (
+    SELECT d.*, x.n_arms,
+           CASE WHEN x.n_arms IS NULL THEN 'unknown_experiment'
+                WHEN d.arm IS NULL OR d.arm < 1 OR d.arm > x.n_arms THEN 'bad_arm'
+                WHEN d.reward IS NULL OR isnan(d.reward) OR d.reward < 0 OR d.reward > 1 THEN 'bad_reward'
+           END AS reason
+    FROM d LEFT JOIN experiments x ON x.experiment_id = d.experiment_id
+),
+c AS (SELECT experiment_id, strategy, seq, arm, reward, logged_at, n_arms FROM vd WHERE reason IS NULL),
+st AS (
+    SELECT experiment_id, strategy, arm, count(*) AS n_played, sum(reward) AS total_reward,
+           sum(reward) / count(*) AS mean_reward
+    FROM c GROUP BY experiment_id, strategy, arm
+),
+g AS (SELECT experiment_id, strategy, any_value(n_arms) AS n_arms, count(*) AS n_total FROM c GROUP BY experiment_id, strategy),
+ga AS (SELECT experiment_id, strategy, n_arms, n_total, CAST(unnest(generate_series(1, n_arms)) AS INTEGER) AS arm FROM g),
+tb AS (
+    SELECT ga.*, coalesce(st.n_played, 0) AS n_played, coalesce(st.total_reward, 0.0) AS total_reward,
+           st.mean_reward, n_total - n_arms + 1 AS j,
+           min(CASE WHEN st.n_played IS NULL THEN ga.arm END) OVER (PARTITION BY ga.experiment_id, ga.strategy)
+               AS first_unplayed
+    FROM ga LEFT JOIN st ON st.experiment_id = ga.experiment_id AND st.strategy = ga.strategy AND st.arm = ga.arm
+)
+"""
+
+
+def _curve_sql(value: str, name: str) -> str:
+    return f"""
+WITH {CLEAN_LOG_CTE}
+SELECT experiment_id, strategy,
+       row_number() OVER w AS n_game,
+       avg({value}) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {name}
+FROM c
+WINDOW w AS (PARTITION BY experiment_id, strategy ORDER BY seq)
+"""
+
+
+ARM_PULLS_CLEAN_SQL = f"WITH {CLEAN_LOG_CTE} SELECT experiment_id, strategy, seq, arm, reward, logged_at FROM c"
+
+ARM_STATS_SQL = f"WITH {CLEAN_LOG_CTE} SELECT * FROM st"
+
+ARM_STATS_BINARY_SQL = f"""
+WITH {CLEAN_LOG_CTE}
+SELECT experiment_id, strategy, arm, count(*) AS n_played,
+       sum(CASE WHEN reward < 0.2 THEN 0.0 ELSE 1.0 END) AS total_reward,
+       sum(CASE WHEN reward < 0.2 THEN 0.0 ELSE 1.0 END) / count(*) AS mean_reward
+FROM c GROUP BY experiment_id, strategy, arm
+"""
+
+# Streaming the log gives the batch statistics once every pull has arrived.
+ARM_STATS_STREAM_SQL = ARM_STATS_SQL
+
+WARMUP_ARMS_SQL = f"""
+WITH {CLEAN_LOG_CTE}
+SELECT experiment_id, strategy, arm, arm = first_unplayed AS is_next FROM tb WHERE n_played = 0
+"""
+
+UCB1_SQL = f"""
+WITH {CLEAN_LOG_CTE},
+u AS (
+    SELECT *, CASE WHEN first_unplayed IS NULL
+                   THEN mean_reward + 0.5 * sqrt(2.0 * ln(j) / n_played) END AS ucb
+    FROM tb
+),
+b AS (
+    SELECT *, row_number() OVER (PARTITION BY experiment_id, strategy ORDER BY round(ucb, 12) DESC NULLS LAST, arm)
+              AS pos
+    FROM u
+)
+SELECT experiment_id, strategy, arm, n_played, mean_reward, ucb,
+       CASE WHEN first_unplayed IS NULL THEN pos = 1 ELSE arm = first_unplayed END AS chosen
+FROM b
+"""
+
+BETA_POSTERIOR_SQL = f"""
+WITH {CLEAN_LOG_CTE}
+SELECT experiment_id, strategy, arm, 1.0 + total_reward AS alpha, 1.0 + n_played - total_reward AS beta FROM tb
+"""
+
+BETA_POSTERIOR_COMPOUNDING_SQL = f"""
+WITH {CLEAN_LOG_CTE},
+run AS (
+    SELECT experiment_id, strategy, arm,
+           row_number() OVER w AS m,
+           sum(reward) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s_m
+    FROM c
+    WINDOW w AS (PARTITION BY experiment_id, strategy, arm ORDER BY seq)
+),
+agg AS (SELECT experiment_id, strategy, arm, sum(s_m) AS sa, sum(m - s_m) AS sb FROM run GROUP BY ALL)
+SELECT tb.experiment_id, tb.strategy, tb.arm,
+       1.0 + coalesce(agg.sa, 0.0) AS alpha, 1.0 + coalesce(agg.sb, 0.0) AS beta
+FROM tb LEFT JOIN agg ON agg.experiment_id = tb.experiment_id AND agg.strategy = tb.strategy AND agg.arm = tb.arm
+"""
+
+POLICY_AUDIT_UCB1_SQL = f"""
+WITH {CLEAN_LOG_CTE},
+x AS (
+    SELECT c.experiment_id, c.strategy, c.seq, c.arm AS logged_arm, c.reward, c.n_arms,
+           CAST(unnest(generate_series(1, c.n_arms)) AS INTEGER) AS arm
+    FROM c
+),
+hist AS (
+    SELECT *,
+           coalesce(sum(CASE WHEN arm = logged_arm THEN 1 ELSE 0 END) OVER w, 0) AS n_before,
+           coalesce(sum(CASE WHEN arm = logged_arm THEN reward ELSE 0.0 END) OVER w, 0.0) AS s_before
+    FROM x
+    WINDOW w AS (PARTITION BY experiment_id, strategy, arm ORDER BY seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+per AS (
+    SELECT *,
+           sum(n_before) OVER p - n_arms + 1 AS j,
+           min(CASE WHEN n_before = 0 THEN arm END) OVER p AS first_unplayed
+    FROM hist
+    WINDOW p AS (PARTITION BY experiment_id, strategy, seq)
+),
+scored AS (
+    SELECT *, CASE WHEN n_before > 0 THEN s_before / n_before + 0.5 * sqrt(2.0 * ln(j) / n_before) END AS ucb
+    FROM per
+),
+best AS (
+    SELECT *, row_number() OVER (PARTITION BY experiment_id, strategy, seq
+                                 ORDER BY round(ucb, 12) DESC NULLS LAST, arm) AS pos
+    FROM scored
+),
+pick AS (
+    SELECT experiment_id, strategy, seq, any_value(first_unplayed) AS first_unplayed,
+           max(CASE WHEN pos = 1 THEN arm END) AS best_arm
+    FROM best GROUP BY experiment_id, strategy, seq
+)
+SELECT c.experiment_id, c.strategy, c.seq, c.arm AS logged_arm,
+       CAST(coalesce(pick.first_unplayed, pick.best_arm) AS INTEGER) AS policy_arm,
+       coalesce(pick.first_unplayed, pick.best_arm) = c.arm AS matched, c.reward
+FROM c JOIN pick ON pick.experiment_id = c.experiment_id AND pick.strategy = c.strategy AND pick.seq = c.seq
+"""
+
+REWARD_CURVE_SQL = _curve_sql("reward", "mean_reward")
+
+REWARD_CURVE_BINARY_SQL = _curve_sql("CASE WHEN reward < 0.2 THEN 0.0 ELSE 1.0 END", "mean_reward")
+
+FAILURE_CURVE_SQL = _curve_sql("CASE WHEN reward < 0.2 THEN 1.0 ELSE 0.0 END", "failure_rate")
+
+COMPARE_STRATEGIES_SQL = f"""
+WITH {CLEAN_LOG_CTE},
+curves AS (
+    SELECT experiment_id, strategy, n_arms,
+           row_number() OVER w AS n_game,
+           avg(reward) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS reward_value,
+           avg(CASE WHEN reward < 0.2 THEN 1.0 ELSE 0.0 END)
+               OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS failure_value
+    FROM c
+    WINDOW w AS (PARTITION BY experiment_id, strategy ORDER BY seq)
+)
+SELECT experiment_id, strategy, 'reward' AS curve, n_game - n_arms AS n_game_shown, reward_value AS value
+FROM curves WHERE n_game > n_arms
+UNION ALL
+SELECT experiment_id, strategy, 'failure' AS curve, n_game - n_arms AS n_game_shown, failure_value AS value
+FROM curves WHERE n_game > n_arms
+"""
+
+EXPERIMENT_REPORT_SQL = f"""
+WITH {CLEAN_LOG_CTE},
+best AS (
+    SELECT experiment_id, strategy, arm AS best_arm, mean_reward AS best_mean
+    FROM st
+    QUALIFY row_number() OVER (PARTITION BY experiment_id, strategy ORDER BY round(mean_reward, 12) DESC, arm) = 1
+),
+rej AS (SELECT experiment_id, strategy, count(*) AS n_rejected FROM vd WHERE reason IS NOT NULL GROUP BY ALL),
+s AS (
+    SELECT experiment_id, strategy, count(*) AS n_pulls, avg(reward) AS mean_reward,
+           avg(CASE WHEN reward < 0.2 THEN 1.0 ELSE 0.0 END) AS failure_rate
+    FROM c GROUP BY experiment_id, strategy
+)
+SELECT s.experiment_id, s.strategy, x.title, s.n_pulls, coalesce(rej.n_rejected, 0) AS n_rejected,
+       s.mean_reward, s.failure_rate, best.best_arm, best.best_mean
+FROM s
+LEFT JOIN experiments x ON x.experiment_id = s.experiment_id
+LEFT JOIN rej ON rej.experiment_id = s.experiment_id AND rej.strategy = s.strategy
+LEFT JOIN best ON best.experiment_id = s.experiment_id AND best.strategy = s.strategy
+"""

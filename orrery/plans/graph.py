@@ -123,3 +123,111 @@ def local_community(
     """Best-conductance prefix of the seed's PageRank sweep, written as the community table."""
     sweep = _sweep(spark, data_dir, seed, damping, Workspace(spark, "community"))
     return write_result(spark, pr.local_community(sweep), out_dir, "local_community", "community")
+
+
+# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# each deterministic graph job returns; the tests compare the jobs with it.
+
+GRAPH_CTE = """
+e AS (
+    SELECT DISTINCT least(user_id, friend_id) AS src, greatest(user_id, friend_id) AS dst
+    FROM friendships
+    WHERE friend_id IS NOT NULL AND user_id <> friend_id
+),
+a AS (SELECT src, dst FROM e UNION ALL SELECT dst AS src, src AS dst FROM e),
+v AS (SELECT member_id AS id FROM members UNION SELECT src FROM e UNION SELECT dst FROM e)
+"""
+
+# A label only travels to larger ids: the smallest id of a component still
+# reaches every vertex of it, and far fewer (vertex, label) rows are produced.
+COMPONENT_LABELS_CTE = """
+lab(id, comp) AS (
+    SELECT id, id FROM v
+    UNION
+    SELECT a.dst, lab.comp FROM lab JOIN a ON a.src = lab.id WHERE lab.comp < a.dst
+),
+cc AS (SELECT id, min(comp) AS component FROM lab GROUP BY id)
+"""
+
+MEMBER_DEGREES_SQL = f"""
+WITH {GRAPH_CTE}
+SELECT v.id, coalesce(d.degree, 0) AS degree
+FROM v LEFT JOIN (SELECT src AS id, count(*) AS degree FROM a GROUP BY src) d ON d.id = v.id
+"""
+
+GRAPH_DENSITY_SQL = f"""
+WITH {GRAPH_CTE},
+n AS (SELECT (SELECT count(*) FROM v) AS n_vertices, (SELECT count(*) FROM e) AS n_edges)
+SELECT n_vertices, n_edges,
+       CASE WHEN n_vertices > 0 THEN CAST(n_edges AS DOUBLE) / n_vertices ELSE 0.0 END AS density
+FROM n
+"""
+
+INDUCED_SUBGRAPH_SQL = f"""
+WITH {GRAPH_CTE}, jp AS (SELECT member_id FROM members WHERE country = 'JP')
+SELECT src, dst FROM e
+WHERE src IN (SELECT member_id FROM jp) AND dst IN (SELECT member_id FROM jp)
+"""
+
+CONNECTED_COMPONENTS_SQL = f"WITH RECURSIVE {GRAPH_CTE}, {COMPONENT_LABELS_CTE} SELECT id, component FROM cc"
+
+COMPONENT_SIZES_SQL = f"""
+WITH RECURSIVE {GRAPH_CTE}, {COMPONENT_LABELS_CTE},
+nv AS (SELECT component, count(*) AS n_vertices FROM cc GROUP BY component),
+ne AS (SELECT cc.component, count(*) AS n_edges FROM e JOIN cc ON cc.id = e.src GROUP BY cc.component)
+SELECT nv.component, nv.n_vertices, coalesce(ne.n_edges, 0) AS n_edges
+FROM nv LEFT JOIN ne ON ne.component = nv.component
+"""
+
+SEED_COMPONENT_SQL = f"""
+WITH RECURSIVE {GRAPH_CTE},
+reach(id) AS (
+    SELECT CAST({DEFAULT_SEED} AS BIGINT)
+    UNION
+    SELECT a.dst FROM reach JOIN a ON a.src = reach.id
+)
+SELECT src, dst FROM e WHERE src IN (SELECT id FROM reach)
+"""
+
+
+def peeling_sql(epsilon: float = 0.1, rounds: int = 60) -> tuple[str, str]:
+    """(densest-subgraph SQL, peeling-trace SQL) with the peeling rounds unrolled.
+
+    Round k keeps the vertices of H_k whose degree in H_k is strictly above
+    2(1 + epsilon) |E_k| / |V_k|; ``rounds`` must exceed the rounds the graph needs.
+    """
+    factor = f"(2.0 * (1.0 + {epsilon!r}))"
+    ctes = [GRAPH_CTE, "h1 AS MATERIALIZED (SELECT id FROM v)"]
+    sizes = []
+    for k in range(1, rounds + 1):
+        ctes.append(
+            f"e{k} AS MATERIALIZED (SELECT src, dst FROM e WHERE src IN (SELECT id FROM h{k}) "
+            f"AND dst IN (SELECT id FROM h{k}))"
+        )
+        ctes.append(
+            f"s{k} AS MATERIALIZED (SELECT {k} AS round, (SELECT count(*) FROM h{k}) AS nv, "
+            f"(SELECT count(*) FROM e{k}) AS ne)"
+        )
+        ctes.append(
+            f"h{k + 1} AS MATERIALIZED (SELECT h.id FROM h{k} h CROSS JOIN s{k} "
+            f"LEFT JOIN (SELECT id, count(*) AS d FROM (SELECT src AS id FROM e{k} UNION ALL "
+            f"SELECT dst FROM e{k}) GROUP BY id) g ON g.id = h.id "
+            f"WHERE s{k}.nv > 0 AND coalesce(g.d, 0) > {factor} * (CAST(s{k}.ne AS DOUBLE) / s{k}.nv))"
+        )
+        sizes.append(f"SELECT * FROM s{k}")
+    ctes.append("t AS (" + " UNION ALL ".join(sizes) + ")")
+    ctes.append(
+        "tr AS (SELECT round, nv, ne, CAST(ne AS DOUBLE) / nv AS density, "
+        "row_number() OVER (ORDER BY CAST(ne AS DOUBLE) / nv DESC, round) = 1 AS is_best FROM t WHERE nv > 0)"
+    )
+    members = " UNION ALL ".join(f"SELECT {k} AS round, id FROM h{k}" for k in range(1, rounds + 1))
+    ctes.append(f"hv AS ({members})")
+    head = "WITH " + ",\n".join(ctes)
+    densest = head + "\nSELECT hv.id, tr.density FROM hv JOIN tr ON tr.round = hv.round AND tr.is_best"
+    trace = head + (
+        "\nSELECT CAST(round AS INTEGER) AS round, nv AS n_vertices, ne AS n_edges, density, is_best FROM tr"
+    )
+    return densest, trace
+
+
+DENSEST_SUBGRAPH_SQL, PEELING_TRACE_SQL = peeling_sql()

@@ -148,3 +148,110 @@ def compare_recommenders(spark: SparkSession, data_dir: str, max_k: int = MAX_K,
 
 def mean_precision_by_method(spark: SparkSession, data_dir: str, max_k: int = MAX_K) -> DataFrame:
     return rc.mean_precision(_curves(spark, data_dir, max_k, Workspace(spark, "compare")))
+
+
+# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# each deterministic recommendation job returns; the tests compare the jobs with it.
+
+MATRIX_CTE = """
+r AS (SELECT DISTINCT v.member_id, v.show_id FROM viewings v JOIN shows s ON s.show_id = v.show_id),
+t AS (SELECT DISTINCT member_id FROM watch_truth),
+sdeg AS (SELECT show_id, count(*) AS d FROM r GROUP BY show_id),
+mdeg AS (SELECT member_id, count(*) AS d FROM r GROUP BY member_id)
+"""
+
+SHOW_SIMILARITY_CTE = """
+ssim AS (
+    SELECT co.a, co.b, co.overlap, co.overlap / sqrt(CAST(da.d AS DOUBLE) * CAST(db.d AS DOUBLE)) AS similarity
+    FROM (SELECT x.show_id AS a, y.show_id AS b, count(*) AS overlap
+          FROM r x JOIN r y ON x.member_id = y.member_id GROUP BY x.show_id, y.show_id) co
+    JOIN sdeg da ON da.show_id = co.a JOIN sdeg db ON db.show_id = co.b
+),
+item_scores AS (
+    SELECT r.member_id, ssim.b AS show_id, sum(ssim.similarity) AS score
+    FROM r JOIN t ON t.member_id = r.member_id JOIN ssim ON ssim.a = r.show_id
+    GROUP BY r.member_id, ssim.b
+)
+"""
+
+MEMBER_SIMILARITY_CTE = """
+msim AS (
+    SELECT co.a, co.b, co.overlap, co.overlap / sqrt(CAST(da.d AS DOUBLE) * CAST(db.d AS DOUBLE)) AS similarity
+    FROM (SELECT x.member_id AS a, y.member_id AS b, count(*) AS overlap
+          FROM r x JOIN t ON t.member_id = x.member_id JOIN r y ON x.show_id = y.show_id
+          GROUP BY x.member_id, y.member_id) co
+    JOIN mdeg da ON da.member_id = co.a JOIN mdeg db ON db.member_id = co.b
+),
+user_scores AS (
+    SELECT msim.a AS member_id, r.show_id, sum(msim.similarity) AS score
+    FROM msim JOIN r ON r.member_id = msim.b
+    GROUP BY msim.a, r.show_id
+)
+"""
+
+
+def _ranked_sql(scores: str, k: str) -> str:
+    """All catalogue shows per target ranked by score (missing 0, rounded for ties), then show_id."""
+    return f"""
+ranked AS (
+    SELECT t.member_id, s.show_id, s.title, coalesce(sc.score, 0.0) AS score,
+           row_number() OVER (PARTITION BY t.member_id
+                              ORDER BY round(coalesce(sc.score, 0.0), 12) DESC, s.show_id) AS rank
+    FROM t CROSS JOIN shows s
+    LEFT JOIN {scores} sc ON sc.member_id = t.member_id AND sc.show_id = s.show_id
+),
+top AS (SELECT * FROM ranked WHERE rank <= {k})
+"""
+
+
+VIEWINGS_CLEAN_SQL = """
+SELECT DISTINCT view_id, member_id, show_id, started_at, seconds, device
+FROM viewings WHERE show_id IN (SELECT show_id FROM shows)
+"""
+
+INTERACTION_MATRIX_SQL = f"WITH {MATRIX_CTE} SELECT member_id, show_id, CAST(1.0 AS DOUBLE) AS weight FROM r"
+
+MEMBER_DEGREE_NORMS_SQL = f"WITH {MATRIX_CTE} SELECT member_id, d AS degree, pow(d, -0.5) AS norm FROM mdeg"
+
+SHOW_DEGREE_NORMS_SQL = f"WITH {MATRIX_CTE} SELECT show_id, d AS degree, pow(d, -0.5) AS norm FROM sdeg"
+
+SHOW_SIMILARITY_SQL = f"WITH {MATRIX_CTE}, {SHOW_SIMILARITY_CTE} SELECT a, b, overlap, similarity FROM ssim"
+
+ITEM_ITEM_SCORES_SQL = f"""
+WITH {MATRIX_CTE}, {SHOW_SIMILARITY_CTE}
+SELECT member_id, show_id, score FROM item_scores WHERE score > 0
+"""
+
+MEMBER_SIMILARITY_SQL = f"WITH {MATRIX_CTE}, {MEMBER_SIMILARITY_CTE} SELECT a, b, overlap, similarity FROM msim"
+
+USER_USER_SCORES_SQL = f"""
+WITH {MATRIX_CTE}, {MEMBER_SIMILARITY_CTE}
+SELECT member_id, show_id, score FROM user_scores WHERE score > 0
+"""
+
+BIPARTITE_GRAPH_SQL = f"""
+WITH {MATRIX_CTE}
+SELECT r.member_id, r.show_id, m.d AS member_degree, s.d AS show_degree
+FROM r JOIN mdeg m ON m.member_id = r.member_id JOIN sdeg s ON s.show_id = r.show_id
+"""
+
+TOP_SHOWS_SQL = f"""
+WITH {MATRIX_CTE}, {SHOW_SIMILARITY_CTE}, {_ranked_sql("item_scores", "5")}
+SELECT member_id, CAST(rank AS INTEGER) AS rank, show_id, title, score FROM top
+"""
+
+TOP_SHOWS_USER_USER_SQL = f"""
+WITH {MATRIX_CTE}, {MEMBER_SIMILARITY_CTE}, {_ranked_sql("user_scores", "5")}
+SELECT member_id, CAST(rank AS INTEGER) AS rank, show_id, title, score FROM top
+"""
+
+PRECISION_AT_K_SQL = f"""
+WITH {MATRIX_CTE}, {SHOW_SIMILARITY_CTE}, {_ranked_sql("item_scores", "50")},
+truth AS (SELECT DISTINCT member_id, show_id FROM watch_truth)
+SELECT top.member_id, CAST(top.rank AS INTEGER) AS k,
+       sum(CASE WHEN truth.show_id IS NULL THEN 0 ELSE 1 END)
+           OVER (PARTITION BY top.member_id ORDER BY top.rank) AS hits,
+       sum(CASE WHEN truth.show_id IS NULL THEN 0 ELSE 1 END)
+           OVER (PARTITION BY top.member_id ORDER BY top.rank) / top.rank AS precision
+FROM top LEFT JOIN truth ON truth.member_id = top.member_id AND truth.show_id = top.show_id
+"""

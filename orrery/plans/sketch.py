@@ -146,3 +146,123 @@ def sketch_guarantee_check(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = ws.persist(_errors(_items(spark, data_dir)), "errors")
     n_items = errors.agg(F.sum("exact")).first()[0] or 0
     return sk.guarantee_check(errors, int(n_items))
+
+
+# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# each deterministic key-stream job returns; the tests compare the jobs with it.
+
+LINES_CTE = """
+l AS (SELECT DISTINCT file_name, line_no, raw, arrived_at FROM key_stream),
+p AS (SELECT *, trim(raw, ' ' || chr(9)) AS t FROM l),
+q AS (SELECT *, regexp_replace(regexp_replace(t, '^[+-]', ''), '^0+', '') AS digits FROM p),
+k AS (
+    SELECT file_name, line_no, raw, arrived_at,
+           CASE WHEN raw IS NULL OR t = '' OR t = 'NA' THEN 'missing'
+                WHEN NOT regexp_matches(t, '^[+-]?[0-9]+$') THEN 'not_integer'
+                WHEN length(digits) > 10
+                     OR (CASE WHEN starts_with(t, '-') THEN -1 ELSE 1 END)
+                        * TRY_CAST(CASE WHEN digits = '' THEN '0' ELSE digits END AS BIGINT)
+                        NOT BETWEEN -2147483648 AND 2147483647 THEN 'out_of_range'
+           END AS reason,
+           (CASE WHEN starts_with(t, '-') THEN -1 ELSE 1 END)
+               * TRY_CAST(CASE WHEN digits = '' THEN '0' ELSE digits END AS BIGINT) AS value
+    FROM q
+),
+items AS (SELECT file_name, line_no, value AS key, arrived_at FROM k WHERE reason IS NULL)
+"""
+
+# Hash pairs (a, b) of the five sketch rows; prime 123457, width 10000.
+SKETCH_CTE = """
+h("row", a, b) AS (VALUES (0, 3, 1561), (1, 17, 277), (2, 38, 394), (3, 61, 13), (4, 78, 246)),
+cells AS (
+    SELECT h."row", (a * (((key % 123457) + 123457) % 123457) + b) % 123457 % 10000 AS bucket
+    FROM items CROSS JOIN h
+),
+sk AS (SELECT CAST("row" AS INTEGER) AS "row", CAST(bucket AS INTEGER) AS bucket, count(*) AS count
+       FROM cells GROUP BY "row", bucket),
+ex AS (SELECT key, count(*) AS exact FROM items GROUP BY key),
+est AS (
+    SELECT pr.key, min(coalesce(sk.count, 0)) AS estimate
+    FROM (SELECT x.key, h."row", (a * (((x.key % 123457) + 123457) % 123457) + b) % 123457 % 10000 AS bucket
+          FROM ex x CROSS JOIN h) pr
+    LEFT JOIN sk ON sk."row" = pr."row" AND sk.bucket = pr.bucket
+    GROUP BY pr.key
+),
+err AS (
+    SELECT ex.key, ex.exact, est.estimate, CAST(est.estimate - ex.exact AS DOUBLE) / ex.exact AS rel_error
+    FROM ex JOIN est ON est.key = ex.key
+),
+pts AS (SELECT key, ln(exact) AS x, ln(rel_error) AS y FROM err WHERE exact > 10000 AND estimate > exact),
+fit AS (
+    SELECT count(*) AS n,
+           CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_intercept(y, x) END AS intercept,
+           CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_slope(y, x) END AS slope,
+           CASE WHEN count(*) >= 3 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 THEN regr_r2(y, x) END AS r_squared
+    FROM pts
+)
+"""
+
+KEY_STREAM_INGEST_SQL = f"WITH {LINES_CTE} SELECT file_name, line_no, key FROM items"
+
+KEY_STREAM_REJECTS_SQL = f"WITH {LINES_CTE} SELECT file_name, line_no, raw, reason FROM k WHERE reason IS NOT NULL"
+
+KEY_STREAM_FILE_AUDIT_SQL = f"""
+WITH {LINES_CTE},
+rows AS (SELECT file_name, count(*) AS n_rows, min(arrived_at) AS first_arrival FROM key_stream GROUP BY file_name),
+lines AS (
+    SELECT file_name, count(*) AS n_lines,
+           count(*) FILTER (WHERE reason IS NULL) AS n_keys,
+           count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected
+    FROM k GROUP BY file_name
+)
+SELECT rows.file_name, n_rows, n_lines, n_keys, n_rejected, first_arrival
+FROM rows JOIN lines ON lines.file_name = rows.file_name
+"""
+
+SKETCH_BUILD_SQL = f'WITH {LINES_CTE}, {SKETCH_CTE} SELECT "row", bucket, count FROM sk'
+
+# Merging the sketches of any split of the lines gives the sketch of all of them.
+SKETCH_MERGE_SQL = SKETCH_BUILD_SQL
+
+STREAM_LENGTH_SQL = f"WITH {LINES_CTE} SELECT count(*) AS n_items FROM items"
+
+EXACT_COUNTS_SQL = f"WITH {LINES_CTE}, {SKETCH_CTE} SELECT key, exact FROM ex"
+
+SKETCH_ESTIMATE_SQL = f"WITH {LINES_CTE}, {SKETCH_CTE} SELECT key, estimate FROM est"
+
+SKETCH_ERROR_SQL = f"WITH {LINES_CTE}, {SKETCH_CTE} SELECT key, exact, estimate, rel_error FROM err"
+
+SKETCH_GUARANTEE_CHECK_SQL = f"""
+WITH {LINES_CTE}, {SKETCH_CTE},
+n AS (SELECT count(*) AS n_items FROM items)
+SELECT n.n_items, count(*) AS n_keys, exp(1) / 10000 * n.n_items AS bound,
+       count(*) FILTER (WHERE estimate - exact <= exp(1) / 10000 * n.n_items) AS n_within,
+       CAST(count(*) FILTER (WHERE estimate - exact <= exp(1) / 10000 * n.n_items) AS DOUBLE) / count(*) AS share_within,
+       max(estimate - exact) AS max_excess
+FROM err CROSS JOIN n
+GROUP BY n.n_items
+"""
+
+APPROX_HEAVY_KEYS_SQL = f"""
+WITH {LINES_CTE}, {SKETCH_CTE}
+SELECT key, exact AS est_count FROM ex WHERE exact >= 0.001 * (SELECT count(*) FROM items)
+"""
+
+HEAVY_KEY_ERRORS_SQL = f"WITH {LINES_CTE}, {SKETCH_CTE} SELECT key, x, y FROM pts"
+
+OLS_FIT_SQL = f"WITH {LINES_CTE}, {SKETCH_CTE} SELECT n, intercept, slope FROM fit"
+
+OLS_RESIDUALS_SQL = f"""
+WITH {LINES_CTE}, {SKETCH_CTE}
+SELECT key, x, y, intercept + slope * x AS fitted, y - (intercept + slope * x) AS residual
+FROM pts CROSS JOIN fit WHERE fit.slope IS NOT NULL
+"""
+
+SKETCH_ERROR_REPORT_SQL = f"""
+WITH {LINES_CTE}, {SKETCH_CTE}
+SELECT (SELECT count(*) FROM items) AS n_items, count(*) AS n_keys,
+       count(*) FILTER (WHERE estimate > exact) AS n_overestimated, max(rel_error) AS max_rel_error,
+       (SELECT n FROM fit) AS n_heavy, (SELECT intercept FROM fit) AS intercept,
+       (SELECT slope FROM fit) AS slope, (SELECT r_squared FROM fit) AS r_squared
+FROM err
+"""
