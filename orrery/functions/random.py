@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TWO_53 = float(2**53)
@@ -31,29 +31,66 @@ def standard_normal(seed: int, *parts: Column | str | int) -> Column:
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
 
-def gamma_draw(shape: Column, seed: int, *parts: Column | str | int, attempts: int = 8) -> Column:
-    """Gamma(shape, 1) draw by Marsaglia and Tsang's method, for shape >= 1.
+def _proposals(seed: int, parts: tuple, tag: int, attempts: int) -> Column:
+    """Array of (z, log u) pairs for Marsaglia and Tsang's method: a standard
+    normal and the log of a uniform per attempt, all keyed by ``parts``."""
+    return F.array(
+        *[
+            F.struct(
+                standard_normal(seed, *parts, tag, 1000 + t).alias("z"),
+                F.log(uniform(seed, *parts, tag, 2000 + t)).alias("lu"),
+            )
+            for t in range(attempts)
+        ]
+    )
 
-    Each attempt is accepted with probability above 0.95 when shape >= 1, so
-    the chance that all ``attempts`` fail is below 1e-10; the mean (shape) is
-    the fallback in that case.
-    """
+
+def _first_accepted(shape: Column, proposals: Column) -> Column:
+    """Gamma(shape, 1) value of the first accepted proposal; the mean (shape) if none is."""
     d = shape - F.lit(1.0 / 3.0)
     c = F.lit(1.0) / F.sqrt(9.0 * d)
-    result = d + F.lit(1.0 / 3.0)
-    for t in reversed(range(attempts)):
-        z = standard_normal(seed, *parts, 1000 + t)
-        v = F.pow(F.lit(1.0) + c * z, 3)
-        u = uniform(seed, *parts, 2000 + t)
-        accept = (v > 0) & (
-            F.log(u) < 0.5 * z * z + d - d * v + d * F.log(F.when(v > 0, v).otherwise(F.lit(1.0)))
-        )
-        result = F.when(accept, d * v).otherwise(result)
-    return result
-
-
-def beta_draw(alpha: Column, beta: Column, seed: int, *parts: Column | str | int) -> Column:
-    """Beta(alpha, beta) draw as X / (X + Y) with independent gamma draws, alpha, beta >= 1."""
-    x = gamma_draw(alpha, seed, *parts, 11)
-    y = gamma_draw(beta, seed, *parts, 22)
-    return x / (x + y)
+
+    def cube(p: Column) -> Column:
+        return F.pow(F.lit(1.0) + c * p["z"], 3)
+
+    def accepted(p: Column) -> Column:
+        v = cube(p)
+        safe_v = F.when(v > 0, v).otherwise(F.lit(1.0))
+        return (v > 0) & (p["lu"] < 0.5 * p["z"] * p["z"] + d - d * v + d * F.log(safe_v))
+
+    first = F.get(F.filter(proposals, accepted), 0)
+    return F.coalesce(d * cube(first), shape)
+
+
+def with_beta_draw(
+    df: DataFrame,
+    alpha: Column,
+    beta: Column,
+    seed: int,
+    parts: tuple,
+    name: str,
+    attempts: int = 8,
+) -> DataFrame:
+    """Add column ``name``: a Beta(alpha, beta) draw (alpha, beta >= 1) keyed by ``parts``.
+
+    The draw is X / (X + Y) with X ~ Gamma(alpha) and Y ~ Gamma(beta) by
+    Marsaglia and Tsang's method. Each attempt is accepted with probability
+    above 0.95 for shapes >= 1, so all ``attempts`` fail with probability below
+    1e-10 (the shape itself is then used). The proposals are hashed in one
+    projection and the acceptance test runs in the next, so neither expression
+    outgrows code generation and no hash is computed twice.
+    """
+    base = df.columns
+    step = df.select(
+        "*",
+        alpha.alias("_shape_a"),
+        beta.alias("_shape_b"),
+        _proposals(seed, parts, 11, attempts).alias("_prop_a"),
+        _proposals(seed, parts, 22, attempts).alias("_prop_b"),
+    )
+    gammas = step.select(
+        *base,
+        _first_accepted(F.col("_shape_a"), F.col("_prop_a")).alias("_gamma_a"),
+        _first_accepted(F.col("_shape_b"), F.col("_prop_b")).alias("_gamma_b"),
+    )
+    return gammas.select(*base, (F.col("_gamma_a") / (F.col("_gamma_a") + F.col("_gamma_b"))).alias(name))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.numeric import tie_round
-from orrery.functions.random import beta_draw, uniform
+from orrery.functions.random import uniform, with_beta_draw
 from orrery.operators.scan import running_sums
 from orrery.runtime import Workspace
 from orrery.sources.quarantine import reason_column
@@ -203,7 +203,9 @@ def thompson(table: DataFrame, seed: int = 0) -> DataFrame:
         (F.lit(1.0) + F.col("total_reward")).alias("alpha"),
         (F.lit(1.0) + F.col("n_played") - F.col("total_reward")).alias("beta"),
     )
-    t = post.withColumn("theta", beta_draw(F.col("alpha"), F.col("beta"), seed, "experiment_id", "strategy", "n_total", "arm"))
+    t = with_beta_draw(
+        post, F.col("alpha"), F.col("beta"), seed, ("experiment_id", "strategy", "n_total", "arm"), "theta"
+    )
     best = -F.max(F.struct(F.col("theta"), (-F.col("arm")).alias("neg"))).over(g)["neg"]
     chosen = F.when(F.col("first_unplayed").isNull(), F.col("arm") == best).otherwise(F.col("arm") == F.col("first_unplayed"))
     return t.select(*GROUP, "arm", "alpha", "beta", "theta", chosen.alias("chosen"))
@@ -275,7 +277,7 @@ def policy_audit_thompson(history: DataFrame, seed: int = 0) -> DataFrame:
     t = t.withColumn("alpha", F.lit(1.0) + F.col("s_before")).withColumn(
         "beta", F.lit(1.0) + F.col("n_before") - F.col("s_before")
     )
-    t = t.withColumn("theta", beta_draw(F.col("alpha"), F.col("beta"), seed, "experiment_id", "strategy", "seq", "arm"))
+    t = with_beta_draw(t, F.col("alpha"), F.col("beta"), seed, ("experiment_id", "strategy", "seq", "arm"), "theta")
     t = t.withColumn("_best", -F.max(F.struct(F.col("theta"), (-F.col("arm")).alias("neg"))).over(w)["neg"])
     return t.where(F.col("arm") == F.col("logged_arm")).select(
         *GROUP, "seq", "logged_arm", "alpha", "beta",
