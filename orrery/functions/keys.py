@@ -24,7 +24,7 @@ def key_reject_reason(raw: Column) -> Column:
     )
     return (
         F.when(raw.isNull() | (t == "") | (t == "NA"), F.lit("missing"))
-        .when(~t.rlike(r"^[+-]?[0-9]+$"), F.lit("not_integer"))
+        .when(~t.rlike(r"\A[+-]?[0-9]+\z"), F.lit("not_integer"))
         .when(too_long | (value < INT32_MIN) | (value > INT32_MAX), F.lit("out_of_range"))
     )
 
