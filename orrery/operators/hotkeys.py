@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def sliced_join(left: DataFrame, right: DataFrame, key: str, chunk: int = 4096) -> DataFrame:
     """Inner join on ``key`` in which a key with n right-hand rows is cut into
-    ceil(n / chunk) slices.
+    ceil(n / chunk) slices (n from a partially aggregated count, not a window).
 
     Right rows go to one slice by a hash of the row; left rows of that key are
     copied to every slice. A hot key then runs as many tasks of at most
     ``chunk`` right rows each, instead of one task with all of them.
     """
-    counted = right.withColumn("_slices", F.ceil(F.count(F.lit(1)).over(Window.partitionBy(key)) / chunk).cast("int"))
-    r = counted.withColumn("_slice", F.pmod(F.xxhash64(*right.columns), F.col("_slices")).cast("int")).drop("_slices")
-    slices = counted.select(key, "_slices").distinct()
-    l = left.join(slices, key).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))).drop("_slices")
-    return l.join(r, [key, "_slice"]).drop("_slice")
+    slices = right.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("_slices"))
+    r = right.join(slices, key).withColumn(
+        "_slice", F.pmod(F.xxhash64(*right.columns), F.col("_slices")).cast("int")
+    ).drop("_slices")
+    lhs = left.join(slices, key).withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    ).drop("_slices")
+    return lhs.join(r, [key, "_slice"]).drop("_slice")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orrery.functions.numeric import tie_round
 from orrery.operators.hotkeys import sliced_join
-from orrery.operators.pagerank import personalized_pagerank
+from orrery.operators.pagerank import chebyshev_weights
 from orrery.runtime import Workspace
 
 
@@ -121,30 +121,93 @@ def bipartite_graph(r: DataFrame) -> DataFrame:
     )
 
 
-def member_vertex(c: F.Column) -> F.Column:
-    """Vertex id of a member in the bipartite graph (even ids)."""
-    return c * 2
+def show_walk_matrix(r: DataFrame) -> DataFrame:
+    """(src, dst, w): the show-to-show step of a walk through one common viewer.
 
-
-def show_vertex(c: F.Column) -> F.Column:
-    """Vertex id of a show in the bipartite graph (odd ids), so members and shows never merge."""
-    return c * 2 + 1
+    w = sum over members m who watched both shows of 1 / (deg(m) * deg(src)),
+    so the weights leaving each show sum to 1. Like the show similarity it has
+    at most catalogue^2 entries whatever the number of members.
+    """
+    md = r.groupBy("member_id").agg(F.count(F.lit(1)).alias("dm"))
+    sd = r.groupBy("show_id").agg(F.count(F.lit(1)).alias("ds"))
+    rm = r.select("member_id", "show_id").join(md, "member_id")
+    pairs = rm.select("member_id", F.col("show_id").alias("src"), "dm").join(
+        r.select("member_id", F.col("show_id").alias("dst")), "member_id"
+    )
+    summed = pairs.groupBy("src", "dst").agg(F.sum(F.lit(1.0) / F.col("dm")).alias("w"))
+    return summed.join(sd.select(F.col("show_id").alias("src"), "ds"), "src").select(
+        "src", "dst", (F.col("w") / F.col("ds")).alias("w")
+    )
 
 
 def pagerank_scores(
-    r: DataFrame, targets: DataFrame, damping: float = 0.85, tol: float = 1e-12, workspace: Workspace | None = None
+    r: DataFrame,
+    targets: DataFrame,
+    damping: float = 0.85,
+    tol: float | None = 1e-13,
+    max_iter: int = 200,
+    rounds_per_job: int = 5,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
-    """(member_id, show_id, score): personalized PageRank restarted at each target, read at shows."""
-    mv, sv = member_vertex(F.col("member_id")), show_vertex(F.col("show_id"))
-    edges = r.select(F.least(mv, sv).alias("src"), F.greatest(mv, sv).alias("dst"))
-    seeds = targets.select(member_vertex(F.col("member_id")).alias("seed")).distinct()
-    scores = personalized_pagerank(edges, seeds, damping=damping, tol=tol, workspace=workspace)
-    shows_only = scores.where((F.col("id") % 2) == 1)
-    return shows_only.select(
-        (F.col("seed") / 2).cast("long").alias("member_id"),
-        ((F.col("id") - 1) / 2).cast("long").alias("show_id"),
-        "score",
-    ).where(F.col("score") > 0)
+    """(member_id, show_id, score): personalized PageRank on the member-show graph,
+    restarted at each target member and read at the shows.
+
+    Every walk alternates members and shows, so the member vertices can be
+    eliminated: the show scores p solve p = b + d^2 W p, where W is
+    :func:`show_walk_matrix` and b(s) = d (1 - d) / deg(u) for the target's own
+    shows. The state is (target, show) only, never (target, member). W is
+    similar to a symmetric matrix with spectrum in [0, 1], so the iteration
+    uses Chebyshev acceleration for the interval [0, d^2] (error shrinks about
+    0.31 per round against 0.72 for plain iteration). Iteration stops when no
+    score changes by more than ``tol`` in a round (checked every
+    ``rounds_per_job`` rounds) or after ``max_iter`` rounds.
+    """
+    spark = r.sparkSession
+    ws = workspace or Workspace(spark, "show-walk")
+    rho = damping * damping
+    gamma = 2.0 / (2.0 - rho)
+    sigma = rho / (2.0 - rho)
+    weights = chebyshev_weights(sigma, max_iter)
+    walk = ws.persist(show_walk_matrix(r), "walk")
+    mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi")
+    du = mine.groupBy("member_id").agg(F.count(F.lit(1)).alias("du"))
+    restart = ws.persist(
+        mine.join(du, "member_id").select(
+            F.col("member_id").alias("seed"), F.col("show_id").alias("v"),
+            (F.lit(damping * (1.0 - damping)) / F.col("du")).alias("b"),
+        ),
+        "restart",
+    )
+    state = restart.select("seed", "v", F.lit(0.0).alias("cur"), F.lit(0.0).alias("prev"))
+    done = 0
+    while done < max_iter:
+        nxt = state
+        for _ in range(min(rounds_per_job, max_iter - done)):
+            omega = weights[done]
+            moves = nxt.join(walk, nxt.v == walk.src).select(
+                "seed", F.col("dst").alias("v"),
+                (F.lit(omega * gamma * rho) * F.col("w") * F.col("cur")).alias("add"), F.lit(0.0).alias("carry"),
+            )
+            stays = nxt.select(
+                "seed", "v",
+                (F.lit(omega * (1.0 - gamma)) * F.col("cur") + F.lit(1.0 - omega) * F.col("prev")).alias("add"),
+                F.col("cur").alias("carry"),
+            )
+            kicks = restart.select("seed", "v", (F.lit(omega * gamma) * F.col("b")).alias("add"), F.lit(0.0).alias("carry"))
+            nxt = moves.unionByName(stays).unionByName(kicks).groupBy("seed", "v").agg(
+                F.sum("add").alias("cur"), F.sum("carry").alias("prev")
+            )
+            done += 1
+        nxt = ws.persist(nxt, "walk-state")
+        ws.release(state)
+        state = nxt
+        if tol is not None:
+            delta = state.agg(F.max(F.abs(F.col("cur") - F.col("prev")))).first()[0]
+            if delta is None or delta < tol:
+                break
+    return state.where(F.col("cur") > 0).select(
+        F.col("seed").alias("member_id"), F.col("v").alias("show_id"), F.col("cur").alias("score")
+    )
 
 
 def rank_all_items(scores: DataFrame, targets: DataFrame, items: DataFrame, k: int) -> DataFrame:

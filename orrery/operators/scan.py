@@ -24,6 +24,7 @@ def running_sums(
     exclusive: bool = False,
     workspace: Workspace | None = None,
     partitions: int | None = None,
+    rows_per_chunk: int = 4_000_000,
 ) -> DataFrame:
     """Add, for every row, the sum of each expression in ``sums`` over the rows of
     its ``by`` group that come before it in ``order`` (and the row itself unless
@@ -35,10 +36,15 @@ def running_sums(
     written once (to ``workspace``, or a new one under the checkpoint folder)
     and both the chunk totals and the final join read that one copy; two
     evaluations of the sampling could otherwise cut the chunks differently.
+
+    Without an explicit ``partitions``, the chunk count grows with the input
+    (one chunk per ``rows_per_chunk`` rows, at least the shuffle partition
+    count), so a chunk's sort and window stay bounded at any scale; counting
+    the input costs one extra pass over it.
     """
     spark = df.sparkSession
     ws = workspace or Workspace(spark, "scan")
-    n_parts = partitions or shuffle_partitions(spark)
+    n_parts = partitions or max(shuffle_partitions(spark), -(-df.count() // rows_per_chunk))
     base_cols = df.columns
     ranged = df.repartitionByRange(n_parts, *[F.col(b) for b in by], *order).withColumn(
         "_chunk", F.spark_partition_id()

@@ -14,7 +14,11 @@ def out_path(spark: SparkSession, out_dir: str | None, job: str, table: str) ->
 
 
 def write_result(spark: SparkSession, df: DataFrame, out_dir: str | None, job: str, table: str) -> DataFrame:
-    """Write ``df`` as table ``table`` of ``job``, replacing an earlier run; return it read back."""
+    """Publish ``df`` as the newest version of table ``table`` of ``job``; return it read back.
+
+    Earlier runs stay on storage as older versions; readers of the table take
+    the newest one (``orrery.runtime.read_current``).
+    """
     return write_table(df, out_path(spark, out_dir, job, table))
 
 

@@ -81,13 +81,27 @@ class Workspace:
         fs.delete(p, True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier run, and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Publish ``df`` as a new version of the table at ``path`` and read that version back.
+
+    Every run writes its own folder ``run=<time>-<id>`` under ``path`` and never
+    touches earlier versions; the newest complete version is the current table
+    (see :func:`read_current`). A rerun therefore replaces the result for
+    readers without deleting anything it did not write.
+    """
+    from orrery.streaming.snapshots import publish_version
+
+    return df.sparkSession.read.parquet(publish_version(df, path))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`write_table`."""
+    from orrery.streaming.snapshots import latest_path
+
+    current = latest_path(spark, path, prefix="run=")
+    if current is None:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(current)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
