@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orrery.operators import bandits as bd
-from orrery.plans.common import tables, write_result
+from orrery.plans.common import staged, tables, write_result
 from orrery.runtime import Workspace
 
 
 def _validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     pulls, experiments = tables(spark, data_dir, "arm_pulls", "experiments")
-    return bd.validate_pulls(pulls, experiments), experiments
+    return staged(spark, bd.validate_pulls(pulls, experiments), "validated"), experiments
 
 
 def _clean(spark: SparkSession, data_dir: str, with_arms: bool = False) -> DataFrame:

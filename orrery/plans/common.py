@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orrery.runtime import output_root, write_table
+from orrery.runtime import Workspace, output_root, write_table
 from orrery.sources.tables import read_table
 
 
@@ -24,3 +24,11 @@ def write_result(spark: SparkSession, df: DataFrame, out_dir: str | None, job: s
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
+
+
+def staged(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate that a job reads several times (the deduplicated edge
+    list, the interaction matrix, parsed keys, validated pulls) once as Parquet
+    under the checkpoint folder and read it back, so its shuffle runs once and
+    the later joins see its real size."""
+    return Workspace(spark, label).persist(df, label)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orrery.operators import graph as g
 from orrery.operators import pagerank as pr
-from orrery.plans.common import tables, write_result
+from orrery.plans.common import staged, tables, write_result
 from orrery.runtime import Workspace
 
 # Member whose neighbourhood the local-community jobs study by default.
@@ -20,8 +20,8 @@ DEFAULT_SEED = 3000000000
 
 def load_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     f, members = tables(spark, data_dir, "friendships", "members")
-    edges = g.simple_graph_edges(f.select("user_id", "friend_id"))
-    vertices = g.graph_vertices(edges, members.select("member_id"))
+    edges = staged(spark, g.simple_graph_edges(f.select("user_id", "friend_id")), "edges")
+    vertices = staged(spark, g.graph_vertices(edges, members.select("member_id")), "vertices")
     return vertices, edges
 
 
@@ -74,7 +74,7 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _component(spark: SparkSession, data_dir: str, seed: int, ws: Workspace) -> tuple[DataFrame, DataFrame]:
     """(vertices, edges) of the seed's connected component."""
     (f,) = tables(spark, data_dir, "friendships")
-    edges = g.simple_graph_edges(f.select("user_id", "friend_id"))
+    edges = ws.persist(g.simple_graph_edges(f.select("user_id", "friend_id")), "edges")
     comp = g.reachable_from(edges, seed, ws)
     comp_edges = ws.persist(edges.join(comp.select(F.col("id").alias("src")), "src", "left_semi"), "component-edges")
     return comp, comp_edges

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.operators import recommend as rc
-from orrery.plans.common import tables, write_result
+from orrery.plans.common import staged, tables, write_result
 from orrery.runtime import Workspace
 
 TOP_K = 5
@@ -20,7 +20,7 @@ METHODS = ("user-user", "item-item", "page-rank")
 
 def _matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     viewings, shows = tables(spark, data_dir, "viewings", "shows")
-    return rc.interaction_matrix(viewings.select("member_id", "show_id"), shows), shows
+    return staged(spark, rc.interaction_matrix(viewings.select("member_id", "show_id"), shows), "matrix"), shows
 
 
 def _targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +74,6 @@ def user_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank_scores(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
     ws = Workspace(spark, "cf-pagerank")
     r, _ = _matrix(spark, data_dir)
-    r = ws.persist(r, "matrix")
     return rc.pagerank_scores(r, _targets(spark, data_dir)[0], damping=damping, workspace=ws)
 
 
@@ -91,8 +90,6 @@ def _scores(method: str, r: DataFrame, targets: DataFrame, ws: Workspace) -> Dat
 def _top_shows(spark: SparkSession, data_dir: str, method: str, k: int) -> DataFrame:
     ws = Workspace(spark, "top-shows")
     r, shows = _matrix(spark, data_dir)
-    if method == "page-rank":
-        r = ws.persist(r, "matrix")
     targets, _ = _targets(spark, data_dir)
     ranked = rc.rank_all_items(_scores(method, r, targets, ws), targets, shows, k)
     return rc.attach_titles(ranked, shows)
@@ -106,7 +103,7 @@ def top_shows(spark: SparkSession, data_dir: str, k: int = TOP_K, out_dir: str |
     viewings, shows = tables(spark, data_dir, "viewings", "shows")
     good, bad = rc.clean_viewings(viewings, shows)
     write_result(spark, bad, out_dir, "top_shows", "quarantine")
-    r = rc.interaction_matrix(good.select("member_id", "show_id"), shows)
+    r = staged(spark, rc.interaction_matrix(good.select("member_id", "show_id"), shows), "matrix")
     targets, _ = _targets(spark, data_dir)
     ranked = rc.rank_all_items(rc.item_item_scores(r, targets), targets, shows, k)
     return write_result(spark, rc.attach_titles(ranked, shows), out_dir, "top_shows", "recommendations")
@@ -129,7 +126,6 @@ def precision_at_k(spark: SparkSession, data_dir: str, max_k: int = MAX_K) -> Da
 
 def _curves(spark: SparkSession, data_dir: str, max_k: int, ws: Workspace) -> DataFrame:
     r, shows = _matrix(spark, data_dir)
-    r = ws.persist(r, "matrix")
     targets, truth = _targets(spark, data_dir)
     targets = ws.persist(targets, "targets")
     stacked = None

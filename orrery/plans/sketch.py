@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orrery.operators import regression as rg
 from orrery.operators import sketch as sk
-from orrery.plans.common import tables, write_result
+from orrery.plans.common import staged, tables, write_result
 from orrery.runtime import Workspace
 
 MIN_COUNT = 10000
@@ -21,7 +21,7 @@ def _lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lines(spark, data_dir)[0].select("key")
+    return staged(spark, _lines(spark, data_dir)[0].select("key"), "items")
 
 
 def key_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
