@@ -109,7 +109,7 @@ def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.experiment_report(log, bd.rejected_log(validated), experiments, bd.arm_stats(log))
 
 
-# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# Expected-result SQL (DuckDB, raw tables as views under their names) stating what
 # each deterministic bandit job returns; the tests compare the jobs with it.
 
 CLEAN_LOG_CTE = """

@@ -125,7 +125,7 @@ def local_community(
     return write_result(spark, pr.local_community(sweep), out_dir, "local_community", "community")
 
 
-# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# Expected-result SQL (DuckDB, raw tables as views under their names) stating what
 # each deterministic graph job returns; the tests compare the jobs with it.
 
 GRAPH_CTE = """

@@ -146,7 +146,7 @@ def mean_precision_by_method(spark: SparkSession, data_dir: str, max_k: int = MA
     return rc.mean_precision(_curves(spark, data_dir, max_k, Workspace(spark, "compare")))
 
 
-# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# Expected-result SQL (DuckDB, raw tables as views under their names) stating what
 # each deterministic recommendation job returns; the tests compare the jobs with it.
 
 MATRIX_CTE = """

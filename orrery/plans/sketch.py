@@ -148,7 +148,7 @@ def sketch_guarantee_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return sk.guarantee_check(errors, int(n_items))
 
 
-# Reference SQL (DuckDB, raw tables as views under their names) stating what
+# Expected-result SQL (DuckDB, raw tables as views under their names) stating what
 # each deterministic key-stream job returns; the tests compare the jobs with it.
 
 LINES_CTE = """
