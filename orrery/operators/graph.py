@@ -211,28 +211,31 @@ def component_sizes(components: DataFrame, edges: DataFrame) -> DataFrame:
 def reachable_from(edges: DataFrame, seed: int, workspace: Workspace | None = None) -> DataFrame:
     """(id) of every vertex connected to ``seed``, by breadth-first search.
 
-    One round per hop from the seed; each round joins only the newest frontier
-    to the arcs. The seed itself is included even when it has no edge.
+    The visited set is one append-only table partitioned by hop: round k joins
+    the hop-k partition (the frontier) to the arcs, drops vertices already
+    seen and appends the rest as hop k + 1, so each round writes once and
+    reads only its frontier and the ids seen so far. The seed itself is
+    included even when it has no edge.
     """
     spark = edges.sparkSession
     ws = workspace or Workspace(spark, "bfs")
     a = arcs(edges)
-    visited = ws.persist(spark.range(1).select(F.lit(seed).cast("long").alias("id")), "bfs-seen")
-    frontier = visited
+    path = ws.new_path("bfs-seen")
+    spark.range(1).select(F.lit(seed).cast("long").alias("id"), F.lit(0).alias("hop")).write.partitionBy(
+        "hop"
+    ).parquet(path)
+    hop = 0
     while True:
+        seen = spark.read.parquet(path)
+        frontier = seen.where(F.col("hop") == hop).select("id")
         reached = (
-            frontier.join(a, frontier.id == a.src).select(F.col("dst").alias("id")).distinct()
-            .join(visited, "id", "left_anti")
+            frontier.join(a, frontier.id == a.src)
+            .select(F.col("dst").alias("id"))
+            .distinct()
+            .join(seen.select("id"), "id", "left_anti")
         )
-        new_frontier = ws.persist(reached, "bfs-frontier")
-        if new_frontier.limit(1).count() == 0:
-            ws.release(new_frontier)
+        reached.withColumn("hop", F.lit(hop + 1)).write.mode("append").partitionBy("hop").parquet(path)
+        hop += 1
+        if spark.read.parquet(path).where(F.col("hop") == hop).limit(1).count() == 0:
             break
-        new_visited = ws.persist(visited.unionByName(new_frontier), "bfs-seen")
-        if frontier is not visited:
-            ws.release(frontier)
-        ws.release(visited)
-        visited, frontier = new_visited, new_frontier
-    if frontier is not visited:
-        ws.release(frontier)
-    return visited
+    return spark.read.parquet(path).select("id")

@@ -9,6 +9,8 @@ from their rows, so the all-members user-user matrix is never formed.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,7 +142,75 @@ def show_walk_matrix(r: DataFrame) -> DataFrame:
     )
 
 
+# Largest catalogue (shows with a viewer) for which the show-to-show walk
+# kernel is solved exactly in one task: a dense 4096 x 4096 matrix of doubles
+# is 128 MiB.
+DENSE_KERNEL_MAX_SHOWS = 4096
+
+
+def walk_kernel(r: DataFrame, damping: float = 0.85) -> DataFrame:
+    """(src, dst, g): G = (I - d^2 W)^-1 for the show walk W of :func:`show_walk_matrix`.
+
+    G(dst, src) is the total discounted weight with which mass restarted at
+    show src reaches show dst. W is built by Spark; one task inverts the dense
+    matrix with NumPy, which the caller must only ask for when the number of
+    shows is at most :data:`DENSE_KERNEL_MAX_SHOWS`. Entries that are exactly
+    zero (shows in different components) are not emitted.
+    """
+    rho = damping * damping
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]))
+        pos = {v: i for i, v in enumerate(ids)}
+        m = np.eye(len(ids))
+        rows = np.fromiter((pos[v] for v in pdf["dst"]), dtype=np.int64, count=len(pdf))
+        cols = np.fromiter((pos[v] for v in pdf["src"]), dtype=np.int64, count=len(pdf))
+        np.add.at(m, (rows, cols), -rho * pdf["w"].to_numpy())
+        g = np.linalg.inv(m)
+        dst, src = np.nonzero(g)
+        return pd.DataFrame({"src": ids[src], "dst": ids[dst], "g": g[dst, src]})
+
+    walk = show_walk_matrix(r)
+    return walk.groupBy(F.lit(0).alias("_one")).applyInPandas(solve, "src bigint, dst bigint, g double")
+
+
 def pagerank_scores(
+    r: DataFrame,
+    targets: DataFrame,
+    damping: float = 0.85,
+    workspace: Workspace | None = None,
+    max_dense_shows: int = DENSE_KERNEL_MAX_SHOWS,
+) -> DataFrame:
+    """(member_id, show_id, score): personalized PageRank on the member-show graph,
+    restarted at each target member and read at the shows.
+
+    Every walk alternates members and shows, so the show scores of target u
+    solve p = b_u + d^2 W p with b_u(s) = d (1 - d) / deg(u) on u's own shows;
+    hence p = G b_u with the target-independent kernel G = (I - d^2 W)^-1, and
+    score(u, s) = d (1 - d) / deg(u) * sum over u's shows s' of G(s, s'),
+    an item-based score with G in place of the similarity. When the catalogue
+    is small enough (checked by counting the shows), G is solved exactly once
+    (:func:`walk_kernel`) and the scores are one join and aggregation;
+    otherwise the distributed iteration :func:`pagerank_scores_iterative` runs.
+    """
+    spark = r.sparkSession
+    n_shows = r.select("show_id").distinct().count()
+    if n_shows > max_dense_shows:
+        return pagerank_scores_iterative(r, targets, damping=damping, workspace=workspace)
+    ws = workspace or Workspace(spark, "walk-kernel")
+    kernel = ws.persist(walk_kernel(r, damping), "kernel")
+    mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi").select("member_id", "show_id")
+    du = mine.groupBy("member_id").agg(F.count(F.lit(1)).alias("du"))
+    restart = mine.join(du, "member_id").select(
+        "member_id", F.col("show_id").alias("src"), (F.lit(damping * (1.0 - damping)) / F.col("du")).alias("b")
+    )
+    scores = restart.join(kernel, "src").groupBy("member_id", F.col("dst").alias("show_id")).agg(
+        F.sum(F.col("b") * F.col("g")).alias("score")
+    )
+    return scores.where(F.col("score") > 0)
+
+
+def pagerank_scores_iterative(
     r: DataFrame,
     targets: DataFrame,
     damping: float = 0.85,

@@ -72,10 +72,16 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _component(spark: SparkSession, data_dir: str, seed: int, ws: Workspace) -> tuple[DataFrame, DataFrame]:
-    """(vertices, edges) of the seed's connected component."""
-    (f,) = tables(spark, data_dir, "friendships")
+    """(vertices, edges) of the seed's connected component.
+
+    The graph's vertices are the members and the edge endpoints, so a seed that
+    is neither has no component (both tables come back empty).
+    """
+    f, members = tables(spark, data_dir, "friendships", "members")
     edges = ws.persist(g.simple_graph_edges(f.select("user_id", "friend_id")), "edges")
     comp = g.reachable_from(edges, seed, ws)
+    if comp.limit(2).count() == 1 and members.where(F.col("member_id") == F.lit(seed)).limit(1).count() == 0:
+        comp = comp.limit(0)
     comp_edges = ws.persist(edges.join(comp.select(F.col("id").alias("src")), "src", "left_semi"), "component-edges")
     return comp, comp_edges
 

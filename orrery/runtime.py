@@ -62,6 +62,11 @@ class Workspace:
         self._written: dict[int, str] = {}
         self._counter = 0
 
+    def new_path(self, name: str) -> str:
+        """A fresh folder inside this workspace for a table the caller writes itself."""
+        self._counter += 1
+        return f"{self.root}/{self._counter:04d}-{name}"
+
     def persist(self, df: DataFrame, name: str) -> DataFrame:
         self._counter += 1
         path = f"{self.root}/{self._counter:04d}-{name}"

@@ -29,10 +29,12 @@ def _dense():
     return members, a
 
 
-def test_bipartite_pagerank_matches_the_full_linear_system(spark):
+@pytest.mark.parametrize("max_dense_shows", [4096, 0], ids=["kernel", "iterative"])
+def test_bipartite_pagerank_matches_the_full_linear_system(spark, max_dense_shows):
     r, _ = _matrix(spark)
     targets = spark.createDataFrame([(1,), (5,), (9,)], "member_id bigint")
-    got = {(x["member_id"], x["show_id"]): x["score"] for x in rc.pagerank_scores(r, targets).collect()}
+    scores = rc.pagerank_scores(r, targets, max_dense_shows=max_dense_shows)
+    got = {(x["member_id"], x["show_id"]): x["score"] for x in scores.collect()}
     members, a = _dense()
     nm, ns = a.shape
     adj = np.block([[np.zeros((nm, nm)), a], [a.T, np.zeros((ns, ns))]])
