@@ -61,7 +61,7 @@ def personalized_pagerank(
     damping: float = 0.85,
     tol: float | None = 1e-12,
     max_iter: int = 300,
-    rounds_per_job: int = 6,
+    rounds_per_job: int = 12,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """(seed, id, score) for every vertex reached from each seed.

@@ -216,7 +216,7 @@ def pagerank_scores_iterative(
     damping: float = 0.85,
     tol: float | None = 1e-13,
     max_iter: int = 200,
-    rounds_per_job: int = 5,
+    rounds_per_job: int = 10,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """(member_id, show_id, score): personalized PageRank on the member-show graph,
