@@ -12,8 +12,3 @@ TIE_DECIMALS = 12
 
 def tie_round(c: Column) -> Column:
     return F.round(c, TIE_DECIMALS)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(num.cast("double"), den.cast("double"))

@@ -35,36 +35,44 @@ def arm_pulls_clean(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def arm_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pulls, total and mean reward of every played arm per experiment and strategy."""
     return bd.arm_stats(_clean(spark, data_dir))
 
 
 def arm_stats_binary(spark: SparkSession, data_dir: str, threshold: float = bd.FAILURE_THRESHOLD) -> DataFrame:
+    """Arm statistics with rewards turned into success (at least ``threshold``) or failure."""
     return bd.arm_stats(_clean(spark, data_dir), threshold=threshold)
 
 
 def warmup_arms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arms of each group still owed their first pull; the lowest is next."""
     return bd.warmup_arms(_table(spark, data_dir))
 
 
 def ucb1(spark: SparkSession, data_dir: str, alpha: float = 0.5) -> DataFrame:
+    """UCB1 value of every arm and the arm the rule pulls next, per group."""
     return bd.ucb1(_table(spark, data_dir), alpha)
 
 
 def epsilon_greedy(spark: SparkSession, data_dir: str, c: float = 16.0, seed: int = 0) -> DataFrame:
+    """Exploration rate, greedy arm and the arm decaying epsilon-greedy pulls next, per group."""
     return bd.epsilon_greedy(_table(spark, data_dir), c, seed)
 
 
 def beta_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta posterior of every arm's success rate (uniform prior, fractional rewards)."""
     return bd.beta_posterior(_table(spark, data_dir))
 
 
 def beta_posterior_compounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta parameters under the cumulative rule that adds running totals after every pull."""
     validated, experiments = _validated(spark, data_dir)
     log = bd.clean_log(validated)
     return bd.beta_posterior_compounding(log, bd.arm_table(bd.arm_stats(log), experiments))
 
 
 def thompson(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """One Beta draw per arm and the arm Thompson sampling pulls next, per group."""
     return bd.thompson(_table(spark, data_dir), seed)
 
 
@@ -73,30 +81,37 @@ def _history(spark: SparkSession, data_dir: str, ws: Workspace) -> DataFrame:
 
 
 def policy_audit_ucb1(spark: SparkSession, data_dir: str, alpha: float = 0.5) -> DataFrame:
+    """For every clean pull, the arm UCB1 would have chosen from the earlier pulls only."""
     return bd.policy_audit_ucb1(_history(spark, data_dir, Workspace(spark, "audit")), alpha)
 
 
 def policy_audit_epsilon_greedy(spark: SparkSession, data_dir: str, c: float = 16.0, seed: int = 0) -> DataFrame:
+    """For every clean pull, epsilon-greedy's rate, greedy arm and choice from earlier pulls."""
     return bd.policy_audit_epsilon_greedy(_history(spark, data_dir, Workspace(spark, "audit")), c, seed)
 
 
 def policy_audit_thompson(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """For every clean pull, the logged arm's posterior and Thompson sampling's choice."""
     return bd.policy_audit_thompson(_history(spark, data_dir, Workspace(spark, "audit")), seed)
 
 
 def reward_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running mean reward in log (seq) order, per group."""
     return bd.reward_curve(_clean(spark, data_dir))
 
 
 def failure_curve(spark: SparkSession, data_dir: str, threshold: float = bd.FAILURE_THRESHOLD) -> DataFrame:
+    """Running share of rewards below the threshold, per group."""
     return bd.failure_curve(_clean(spark, data_dir), threshold)
 
 
 def reward_curve_binary(spark: SparkSession, data_dir: str, threshold: float = bd.FAILURE_THRESHOLD) -> DataFrame:
+    """Running success rate with rewards turned into 0 or 1 at the threshold, per group."""
     return bd.reward_curve_binary(_clean(spark, data_dir), threshold)
 
 
 def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reward and failure curves of all groups stacked, warm-up points hidden."""
     log = _clean(spark, data_dir)
     _, experiments = _validated(spark, data_dir)
     curves = {"reward": bd.reward_curve(log), "failure": bd.failure_curve(log)}
@@ -104,6 +119,7 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group: pulls, rejected pulls, mean reward, failure rate and current best arm."""
     validated, experiments = _validated(spark, data_dir)
     log = bd.clean_log(validated)
     return bd.experiment_report(log, bd.rejected_log(validated), experiments, bd.arm_stats(log))

@@ -19,6 +19,7 @@ DEFAULT_SEED = 3000000000
 
 
 def load_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(vertices, edges) of the friendship graph: members plus endpoints, undirected simple edges."""
     f, members = tables(spark, data_dir, "friendships", "members")
     edges = staged(spark, g.simple_graph_edges(f.select("user_id", "friend_id")), "edges")
     vertices = staged(spark, g.graph_vertices(edges, members.select("member_id")), "vertices")
@@ -26,11 +27,13 @@ def load_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def member_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct friends of every vertex, 0 for members without friendships."""
     vertices, edges = load_graph(spark, data_dir)
     return g.degrees(vertices, edges)
 
 
 def graph_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: vertex count, edge count and edges per vertex of the friendship graph."""
     vertices, edges = load_graph(spark, data_dir)
     return g.density(vertices, edges)
 
@@ -48,6 +51,7 @@ def _peel(spark: SparkSession, data_dir: str, epsilon: float) -> g.PeelingResult
 
 
 def densest_subgraph(spark: SparkSession, data_dir: str, epsilon: float = 0.1) -> DataFrame:
+    """Members of the densest graph met while peeling low-degree vertices, with its density."""
     res = _peel(spark, data_dir, epsilon)
     return res.vertices.select("id", F.lit(res.density).cast("double").alias("density"))
 
@@ -61,11 +65,13 @@ def peeling_trace(spark: SparkSession, data_dir: str, epsilon: float = 0.1) -> D
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex labelled with the smallest id of its connected component."""
     vertices, edges = load_graph(spark, data_dir)
     return g.connected_components(vertices, edges, Workspace(spark, "components"))
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertex and edge count of every connected component."""
     vertices, edges = load_graph(spark, data_dir)
     comps = g.connected_components(vertices, edges, Workspace(spark, "components"))
     return g.component_sizes(comps, edges)
@@ -87,6 +93,7 @@ def _component(spark: SparkSession, data_dir: str, seed: int, ws: Workspace) ->
 
 
 def seed_component(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Edges of the connected component that contains ``seed``."""
     _, comp_edges = _component(spark, data_dir, seed, Workspace(spark, "seed-component"))
     return comp_edges.select("src", "dst")
 
@@ -102,11 +109,13 @@ def _seed_scores(spark: SparkSession, data_dir: str, seed: int, damping: float,
 
 
 def personalized_pagerank(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, damping: float = 0.85) -> DataFrame:
+    """PageRank restarted at ``seed`` for every vertex of the seed's component."""
     _, _, scores = _seed_scores(spark, data_dir, seed, damping, Workspace(spark, "ppr"))
     return scores
 
 
 def sweep_order(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, damping: float = 0.85) -> DataFrame:
+    """The seed component's vertices ranked by PageRank score, highest first, ties by id."""
     ws = Workspace(spark, "sweep")
     _, _, scores = _seed_scores(spark, data_dir, seed, damping, ws)
     return pr.sweep_order(scores, ws)
@@ -120,6 +129,7 @@ def _sweep(spark: SparkSession, data_dir: str, seed: int, damping: float, ws: Wo
 
 
 def conductance_sweep(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, damping: float = 0.85) -> DataFrame:
+    """Volume, cut and conductance of every prefix of the seed's PageRank order."""
     return _sweep(spark, data_dir, seed, damping, Workspace(spark, "sweep"))
 
 

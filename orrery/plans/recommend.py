@@ -37,41 +37,50 @@ def viewings_clean(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight 1 for every distinct (member, catalogued show) pair watched."""
     return _matrix(spark, data_dir)[0]
 
 
 def member_degree_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct shows per member and its inverse square root."""
     return rc.degree_norms(_matrix(spark, data_dir)[0], "member_id")
 
 
 def show_degree_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct viewers per show and its inverse square root."""
     return rc.degree_norms(_matrix(spark, data_dir)[0], "show_id")
 
 
 def show_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-viewing similarity of every pair of shows with a common viewer."""
     return rc.show_similarity(_matrix(spark, data_dir)[0])
 
 
 def bipartite_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member-show graph: one edge per watched pair, with both ends' degrees."""
     return rc.bipartite_graph(_matrix(spark, data_dir)[0])
 
 
 def item_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-based score of every show for every judged member."""
     r, _ = _matrix(spark, data_dir)
     return rc.item_item_scores(r, _targets(spark, data_dir)[0])
 
 
 def member_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similarity of every judged member to every member sharing a show."""
     r, _ = _matrix(spark, data_dir)
     return rc.member_similarity(r, _targets(spark, data_dir)[0])
 
 
 def user_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-based score of every show for every judged member."""
     r, _ = _matrix(spark, data_dir)
     return rc.user_user_scores(r, _targets(spark, data_dir)[0])
 
 
 def pagerank_scores(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """Random-walk-with-restart score of every show for every judged member."""
     ws = Workspace(spark, "cf-pagerank")
     r, _ = _matrix(spark, data_dir)
     return rc.pagerank_scores(r, _targets(spark, data_dir)[0], damping=damping, workspace=ws)
@@ -110,14 +119,17 @@ def top_shows(spark: SparkSession, data_dir: str, k: int = TOP_K, out_dir: str |
 
 
 def top_shows_pagerank(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Five best shows per judged member by random-walk score, with titles."""
     return _top_shows(spark, data_dir, "page-rank", k)
 
 
 def top_shows_user_user(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Five best shows per judged member by user-based score, with titles."""
     return _top_shows(spark, data_dir, "user-user", k)
 
 
 def precision_at_k(spark: SparkSession, data_dir: str, max_k: int = MAX_K) -> DataFrame:
+    """Precision at every cut-off up to ``max_k`` of the item-based ranking, per judged member."""
     r, shows = _matrix(spark, data_dir)
     targets, truth = _targets(spark, data_dir)
     ranked = rc.rank_all_items(rc.item_item_scores(r, targets), targets, shows, max_k)
@@ -143,6 +155,7 @@ def compare_recommenders(spark: SparkSession, data_dir: str, max_k: int = MAX_K,
 
 
 def mean_precision_by_method(spark: SparkSession, data_dir: str, max_k: int = MAX_K) -> DataFrame:
+    """Precision at each cut-off averaged over judged members, per recommender."""
     return rc.mean_precision(_curves(spark, data_dir, max_k, Workspace(spark, "compare")))
 
 

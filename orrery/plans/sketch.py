@@ -32,15 +32,18 @@ def key_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def key_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines that are not 32-bit integer keys, with the reason."""
     return _lines(spark, data_dir)[1].select("file_name", "line_no", "raw", "reason")
 
 
 def key_stream_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows, distinct lines, parsed and rejected lines, first arrival."""
     (ks,) = tables(spark, data_dir, "key_stream")
     return sk.file_audit(ks)
 
 
 def sketch_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-Min sketch cells (row, bucket, count) of all parsed keys."""
     return sk.sketch_build(_items(spark, data_dir))
 
 
@@ -52,14 +55,17 @@ def sketch_merge(spark: SparkSession, data_dir: str, split_at: str = MERGE_SPLIT
 
 
 def stream_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of parsed key items (distinct delivered lines that are keys)."""
     return sk.stream_length(_items(spark, data_dir))
 
 
 def exact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True frequency of every parsed key."""
     return sk.exact_counts(_items(spark, data_dir))
 
 
 def sketch_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-Min estimate of every key seen in the stream."""
     items = _items(spark, data_dir)
     return sk.sketch_estimate(sk.sketch_build(items), items)
 
@@ -69,6 +75,7 @@ def _errors(items: DataFrame) -> DataFrame:
 
 
 def sketch_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative over-count of the sketch estimate against the true count, per key."""
     return _errors(_items(spark, data_dir))
 
 
@@ -79,6 +86,7 @@ def heavy_points(errors: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 
 def heavy_key_errors(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """ln(true count) and ln(relative error) of frequent keys the sketch over-counts."""
     return heavy_points(_errors(_items(spark, data_dir)), min_count)
 
 
@@ -87,19 +95,23 @@ def _points(spark: SparkSession, data_dir: str, min_count: int, ws: Workspace) -
 
 
 def ols_fit(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Least-squares line of the error model (log relative error on log true count)."""
     return rg.ols_fit(_points(spark, data_dir, min_count, Workspace(spark, "ols")))
 
 
 def ols_summary(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Full summary of the error model: standard errors, t and p values, R squared, F, residual quartiles."""
     return rg.ols_summary(_points(spark, data_dir, min_count, Workspace(spark, "ols")))
 
 
 def ols_residuals(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Fitted value and residual of every point of the error model."""
     res = rg.ols_residuals(_points(spark, data_dir, min_count, Workspace(spark, "ols")))
     return res.select("key", "x", "y", "fitted", "residual")
 
 
 def normal_qq(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Normal Q-Q table of the error-model residuals with reference line and 95% band."""
     res = rg.ols_residuals(_points(spark, data_dir, min_count, Workspace(spark, "ols")))
     return rg.normal_qq(res, "residual")
 
@@ -138,10 +150,12 @@ def sketch_error_report(spark: SparkSession, data_dir: str, min_count: int = MIN
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, phi: float = 0.001, seed: int = 0) -> DataFrame:
+    """Keys holding at least ``phi`` of the stream, found with a bounded-memory sketch."""
     return sk.heavy_keys(_items(spark, data_dir), phi=phi, seed=seed)
 
 
 def sketch_guarantee_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of keys whose over-count stays within e / width times the stream length."""
     ws = Workspace(spark, "guarantee")
     errors = ws.persist(_errors(_items(spark, data_dir)), "errors")
     n_items = errors.agg(F.sum("exact")).first()[0] or 0
