@@ -7,7 +7,9 @@ more files per micro-batch, and use Spark's checkpointed state store:
 * Repeated deliveries are dropped with ``dropDuplicatesWithinWatermark`` on the
   line or pull key. Copies are identical, arrival time included, so a watermark
   on the arrival column bounds the dedup state to the last ``dedup_delay`` of
-  arrivals instead of every key ever seen.
+  arrivals instead of every key ever seen; files must land within that delay
+  of arrival order. ``dedup_delay=None`` keeps every key instead (exact for
+  any order, state growing with the keys).
 * Rejected rows go to a quarantine written by Spark's file sink, whose commit
   log makes it exactly-once.
 * The aggregate (sketch cells, or per-arm counts and sums) is a streaming
@@ -67,6 +69,20 @@ def _file_stream(spark: SparkSession, landing_dir: str, table: str, files_per_ba
     )
 
 
+def _drop_redeliveries(rows: DataFrame, time_col: str, keys: list[str], delay: str | None) -> DataFrame:
+    """Drop repeated deliveries of the same ``keys``.
+
+    With ``delay`` the dedup state only covers arrivals within ``delay`` of the
+    newest one (a row arriving later than that behind the newest arrival
+    counts as late and is not counted); with ``None`` every key ever seen is
+    kept in state, which is exact for any arrival order but grows with the
+    number of distinct keys.
+    """
+    if delay is None:
+        return rows.dropDuplicates(keys)
+    return rows.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(keys)
+
+
 def _run(writer, available_now: bool, processing_time: str | None):
     if available_now:
         q = writer.trigger(availableNow=True).start()
@@ -81,7 +97,7 @@ def run_sketch_stream(
     folders: StreamFolders,
     spec: SketchSpec = DEFAULT_SPEC,
     files_per_batch: int = 1,
-    dedup_delay: str = "1 hour",
+    dedup_delay: str | None = "1 hour",
     available_now: bool = True,
     processing_time: str | None = None,
 ):
@@ -92,7 +108,7 @@ def run_sketch_stream(
     trigger and the two running queries are returned.
     """
     raw = _file_stream(spark, landing_dir, "key_stream", files_per_batch)
-    lines = raw.withWatermark("arrived_at", dedup_delay).dropDuplicatesWithinWatermark(["file_name", "line_no"])
+    lines = _drop_redeliveries(raw, "arrived_at", ["file_name", "line_no"], dedup_delay)
     tagged = lines.withColumn("reason", key_reject_reason(F.col("raw")))
 
     rejects = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "raw", "reason", "arrived_at")
@@ -132,7 +148,7 @@ def run_arm_pull_stream(
     experiments: DataFrame,
     folders: StreamFolders,
     files_per_batch: int = 1,
-    dedup_delay: str = "1 hour",
+    dedup_delay: str | None = "1 hour",
     seed: int = 0,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -145,9 +161,7 @@ def run_arm_pull_stream(
     chosen by the group's strategy) are published as snapshots.
     """
     raw = _file_stream(spark, landing_dir, "arm_pulls", files_per_batch)
-    pulls = raw.withWatermark("logged_at", dedup_delay).dropDuplicatesWithinWatermark(
-        ["experiment_id", "strategy", "seq"]
-    )
+    pulls = _drop_redeliveries(raw, "logged_at", ["experiment_id", "strategy", "seq"], dedup_delay)
     arms = experiments.select("experiment_id", "n_arms")
     validated = bd.tag_pulls(pulls.join(arms, "experiment_id", "left"))
 

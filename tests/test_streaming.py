@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
 from orrery.operators import bandits as bd
 from orrery.operators import sketch as sk
 from orrery.streaming import (
@@ -46,7 +48,8 @@ def test_sketch_stream_equals_batch_after_restart(spark, tmp_path):
     assert sorted((r["line_no"], r["reason"]) for r in rejects) == [(2, "missing"), (4, "out_of_range")]
 
 
-def test_arm_stream_equals_batch_after_restart(spark, tmp_path):
+@pytest.mark.parametrize("dedup_delay", ["1 hour", None], ids=["watermark", "exact"])
+def test_arm_stream_equals_batch_after_restart(spark, tmp_path, dedup_delay):
     base, folders = _folders(tmp_path)
     schema = "experiment_id bigint, strategy string, seq bigint, arm int, reward double, logged_at timestamp"
     experiments = spark.createDataFrame([(1, "made-up", 3, 0.2)], "experiment_id bigint, title string, n_arms int, threshold double")
@@ -59,9 +62,9 @@ def test_arm_stream_equals_batch_after_restart(spark, tmp_path):
     early, late = pulls(1, 30), pulls(30, 50)
     bad = spark.createDataFrame([(1, "ucb1", 99, 7, 0.5, None), (2, "ucb1", 1, 1, 0.5, None)], schema)
     early.coalesce(1).write.parquet(f"{base}/landing/1")
-    run_arm_pull_stream(spark, f"{base}/landing", experiments, folders)
+    run_arm_pull_stream(spark, f"{base}/landing", experiments, folders, dedup_delay=dedup_delay)
     late.unionByName(early.limit(5)).unionByName(bad).coalesce(1).write.parquet(f"{base}/landing/2")
-    run_arm_pull_stream(spark, f"{base}/landing", experiments, folders)
+    run_arm_pull_stream(spark, f"{base}/landing", experiments, folders, dedup_delay=dedup_delay)
     log = bd.clean_log(bd.validate_pulls(early.unionByName(late), experiments))
     assert_same_rows(latest_arm_stats(spark, folders).collect(), bd.arm_stats(log).collect())
     decisions = {r["strategy"]: (r["rule"], r["next_arm"]) for r in latest_decisions(spark, folders).collect()}
