@@ -54,15 +54,15 @@ def _cosine(overlap: str, da: str, db: str) -> F.Column:
     return F.col(overlap) / F.sqrt(F.col(da).cast("double") * F.col(db).cast("double"))
 
 
-def show_similarity(r: DataFrame) -> DataFrame:
+def show_similarity(r: DataFrame, chunk: int = 4096) -> DataFrame:
     """(a, b, overlap, similarity) for shows with a common viewer, a = b included.
 
-    A member's row pairs each of their shows with each other; a member watches at
-    most the whole catalogue, so no join key is larger than the catalogue.
+    Each member's row pairs each of their shows with each other (deg^2 pairs),
+    so a member who watched much of the catalogue is sliced across tasks.
     """
     left = r.select("member_id", F.col("show_id").alias("a"))
     right = r.select("member_id", F.col("show_id").alias("b"))
-    co = left.join(right, "member_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("overlap"))
+    co = sliced_join(left, right, "member_id", chunk).groupBy("a", "b").agg(F.count(F.lit(1)).alias("overlap"))
     deg = degree_norms(r, "show_id")
     return (
         co.join(deg.select(F.col("show_id").alias("a"), F.col("degree").alias("da")), "a")
@@ -71,13 +71,19 @@ def show_similarity(r: DataFrame) -> DataFrame:
     )
 
 
-def item_item_scores(r: DataFrame, targets: DataFrame, similarity: DataFrame | None = None) -> DataFrame:
-    """(member_id, show_id, score): summed similarity of each show to the target's shows."""
+def item_item_scores(
+    r: DataFrame, targets: DataFrame, similarity: DataFrame | None = None, chunk: int = 4096
+) -> DataFrame:
+    """(member_id, show_id, score): summed similarity of each show to the target's shows.
+
+    The join is keyed by show, and a popular show is watched by many targets,
+    so its target rows are sliced across tasks.
+    """
     sim = similarity if similarity is not None else show_similarity(r)
     mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi").select(
         "member_id", F.col("show_id").alias("a")
     )
-    scores = mine.join(sim.select("a", "b", "similarity"), "a").groupBy(
+    scores = sliced_join(sim.select("a", "b", "similarity"), mine, "a", chunk).groupBy(
         "member_id", F.col("b").alias("show_id")
     ).agg(F.sum("similarity").alias("score"))
     return scores.where(F.col("score") > 0)
@@ -102,12 +108,22 @@ def member_similarity(r: DataFrame, targets: DataFrame, chunk: int = 4096) -> Da
     )
 
 
-def user_user_scores(r: DataFrame, targets: DataFrame, similarity: DataFrame | None = None) -> DataFrame:
-    """(member_id, show_id, score): summed similarity to the target of every viewer of the show."""
+def user_user_scores(
+    r: DataFrame, targets: DataFrame, similarity: DataFrame | None = None, chunk: int = 4096
+) -> DataFrame:
+    """(member_id, show_id, score): summed similarity to the target of every viewer of the show.
+
+    The join is keyed by viewer, and a heavy viewer can be similar to many
+    targets, so a viewer's similarity rows are sliced across tasks.
+    """
     sim = similarity if similarity is not None else member_similarity(r, targets)
     scores = (
-        sim.select(F.col("a").alias("member_id"), F.col("b"), "similarity")
-        .join(r.select(F.col("member_id").alias("b"), "show_id"), "b")
+        sliced_join(
+            r.select(F.col("member_id").alias("b"), "show_id"),
+            sim.select(F.col("a").alias("member_id"), F.col("b"), "similarity"),
+            "b",
+            chunk,
+        )
         .groupBy("member_id", "show_id")
         .agg(F.sum("similarity").alias("score"))
     )
@@ -133,8 +149,10 @@ def show_walk_matrix(r: DataFrame) -> DataFrame:
     md = r.groupBy("member_id").agg(F.count(F.lit(1)).alias("dm"))
     sd = r.groupBy("show_id").agg(F.count(F.lit(1)).alias("ds"))
     rm = r.select("member_id", "show_id").join(md, "member_id")
-    pairs = rm.select("member_id", F.col("show_id").alias("src"), "dm").join(
-        r.select("member_id", F.col("show_id").alias("dst")), "member_id"
+    pairs = sliced_join(
+        rm.select("member_id", F.col("show_id").alias("src"), "dm"),
+        r.select("member_id", F.col("show_id").alias("dst")),
+        "member_id",
     )
     summed = pairs.groupBy("src", "dst").agg(F.sum(F.lit(1.0) / F.col("dm")).alias("w"))
     return summed.join(sd.select(F.col("show_id").alias("src"), "ds"), "src").select(
@@ -204,7 +222,7 @@ def pagerank_scores(
     restart = mine.join(du, "member_id").select(
         "member_id", F.col("show_id").alias("src"), (F.lit(damping * (1.0 - damping)) / F.col("du")).alias("b")
     )
-    scores = restart.join(kernel, "src").groupBy("member_id", F.col("dst").alias("show_id")).agg(
+    scores = sliced_join(kernel, restart, "src").groupBy("member_id", F.col("dst").alias("show_id")).agg(
         F.sum(F.col("b") * F.col("g")).alias("score")
     )
     return scores.where(F.col("score") > 0)

@@ -85,3 +85,16 @@ def test_rank_all_items_fills_unscored_shows_by_id(spark):
     curve = {(x["member_id"], x["k"]): (x["hits"], x["precision"]) for x in rc.precision_at_k(
         rc.rank_all_items(rc.item_item_scores(r, targets), targets, shows, k=5), truth).collect()}
     assert curve[(77, 1)] == (1, 1.0) and curve[(77, 5)] == (1, 0.2)
+
+
+def test_slicing_hot_keys_does_not_change_scores(spark):
+    r, _ = _matrix(spark)
+    targets = spark.createDataFrame([(1,), (3,), (5,)], "member_id bigint")
+    for fn in (rc.item_item_scores, rc.user_user_scores):
+        wide = sorted(tuple(x) for x in fn(r, targets).collect())
+        sliced = sorted(tuple(x) for x in fn(r, targets, chunk=1).collect())
+        assert [x[:2] for x in wide] == [x[:2] for x in sliced]
+        assert all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(wide, sliced))
+    assert sorted(tuple(x) for x in rc.show_similarity(r, chunk=1).collect()) == sorted(
+        tuple(x) for x in rc.show_similarity(r).collect()
+    )
