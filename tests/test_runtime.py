@@ -25,3 +25,13 @@ def test_workspace_releases_only_its_own_tables(spark):
     ws.release(spark.range(2))
     assert kept.count() == 5
     assert not any(name.endswith("-dropped") for name in os.listdir(ws.root.replace("file:", "")))
+
+
+def test_command_line_runner_publishes_a_version(spark, data_root, tmp_path):
+    from orrery.__main__ import main
+
+    out = str(tmp_path / "recommend_friends")
+    main(["friends.recommend_friends", f"{data_root}/sf0.001", out])
+    published = read_current(spark, out)
+    assert published.columns == ["user_id", "rank", "candidate_id", "n_mutual"]
+    assert published.count() > 0
