@@ -31,7 +31,7 @@ ASSOCIATION = 40.0
 NEIGHBOURS = 10
 BLOCK = 64
 _WORD = re.compile(r"[^\W_]+")
-_BEGINNINGS = (5, 6, 7)
+_BEGINNINGS = range(4, 10)
 
 
 def _terms_of(word: str) -> list[str]:
