@@ -118,7 +118,7 @@ def warmup_arms(table: DataFrame) -> DataFrame:
 
 
 def ucb_value(mean: Column, n: Column, j: Column, alpha: float) -> Column:
-    return mean + F.lit(alpha) * F.sqrt(F.lit(2.0) * F.log(j.cast("double")) / n)
+    return mean + F.lit(alpha) * F.sqrt(F.try_divide(F.lit(2.0) * F.log(j.cast("double")), n))
 
 
 def ucb1(table: DataFrame, alpha: float = 0.5) -> DataFrame:
@@ -307,6 +307,24 @@ def failure_curve(log: DataFrame, threshold: float = FAILURE_THRESHOLD, workspac
     return running_mean_curve(log, failed, "failure_rate", workspace)
 
 
+def regret_curve(log: DataFrame, experiments: DataFrame, workspace: Workspace | None = None) -> DataFrame:
+    """(experiment_id, strategy, n_game_shown, regret): what each strategy lost so far against
+    always pulling the experiment's best arm in hindsight.
+
+    The best arm has the highest mean reward over the pulls of all strategies
+    together. The first n_arms points of a curve are hidden but stay in its sums.
+    """
+    means = log.groupBy("experiment_id", "arm").agg(F.avg("reward").alias("mean"))
+    best = means.groupBy("experiment_id").agg(F.max("mean").alias("best")).join(experiments.select("experiment_id", "n_arms"), "experiment_id")
+    run = running_sums(
+        log.select(*GROUP, "seq", "reward"), by=GROUP, order=[F.col("seq")],
+        sums={"n_game": F.lit(1).cast("long"), "_sum": F.col("reward")}, workspace=workspace,
+    )
+    return run.join(best, "experiment_id").select(
+        *GROUP, (F.col("n_game") - F.col("n_arms")).alias("n_game_shown"), (F.col("n_game") * F.col("best") - F.col("_sum")).alias("regret")
+    ).where(F.col("n_game_shown") > 0)
+
+
 def compare_strategies(curves: dict[str, DataFrame], warmup: DataFrame) -> DataFrame:
     """Stack named curves (value in their last column), hiding each experiment's first
     ``warmup`` points (``warmup`` has experiment_id and n_arms)."""

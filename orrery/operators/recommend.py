@@ -43,6 +43,33 @@ def interaction_matrix(viewings: DataFrame, shows: DataFrame) -> DataFrame:
     return pairs.select("member_id", "show_id", F.lit(1.0).alias("weight"))
 
 
+LONGEST_SESSION = 86_400
+
+
+def split_absurd_sessions(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sessions with a usable watch time, sessions below 0 or above a day with reason absurd_seconds).
+
+    Sessions without a watch time are in neither.
+    """
+    absurd = (F.col("seconds") < 0) | (F.col("seconds") > LONGEST_SESSION)
+    return sessions.where(~absurd), sessions.where(absurd).withColumn("reason", F.lit("absurd_seconds"))
+
+
+def watch_time(sessions: DataFrame) -> DataFrame:
+    """(show_id, device, n_sessions, total_seconds, median_seconds); the median is exact and
+    counts distinct values, of which a day has few."""
+    return sessions.groupBy("show_id", "device").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum(F.col("seconds").cast("long")).alias("total_seconds"),
+        F.percentile("seconds", F.lit(0.5)).alias("median_seconds"),
+    )
+
+
+def watch_time_matrix(sessions: DataFrame) -> DataFrame:
+    """(member_id, show_id, weight): seconds each member spent on each show, where above 0."""
+    return sessions.groupBy("member_id", "show_id").agg(F.sum(F.col("seconds").cast("double")).alias("weight")).where("weight > 0")
+
+
 def degree_norms(r: DataFrame, side: str) -> DataFrame:
     """(side, degree, norm): number of cells of each member or show, and degree^-1/2."""
     return r.groupBy(side).agg(F.count(F.lit(1)).alias("degree")).select(
@@ -108,26 +135,31 @@ def member_similarity(r: DataFrame, targets: DataFrame, chunk: int = 4096) -> Da
     )
 
 
-def user_user_scores(
-    r: DataFrame, targets: DataFrame, similarity: DataFrame | None = None, chunk: int = 4096
-) -> DataFrame:
+def user_user_scores(r: DataFrame, targets: DataFrame, chunk: int = 4096) -> DataFrame:
     """(member_id, show_id, score): summed similarity to the target of every viewer of the show.
 
-    The join is keyed by viewer, and a heavy viewer can be similar to many
-    targets, so a viewer's similarity rows are sliced across tasks.
+    A similarity is itself a sum over shared shows, so the sum over viewers is
+    taken first: m(j, i) adds 1 / sqrt(deg(v)) for every viewer v of both j and i,
+    and a target's score of show i adds m(j, i) over its own shows j. Members are
+    never paired with members.
     """
-    sim = similarity if similarity is not None else member_similarity(r, targets)
+    mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi").select("member_id", "show_id")
+    watched = mine.select("show_id").distinct()
+    norms = degree_norms(r, "member_id").select("member_id", "norm")
+    weighted = r.join(watched, "show_id", "left_semi").join(norms, "member_id").select("member_id", F.col("show_id").alias("j"), "norm")
+    shared = (
+        sliced_join(weighted, r.select("member_id", "show_id"), "member_id", chunk)
+        .groupBy("j", "show_id")
+        .agg(F.sum("norm").alias("m"))
+    )
     scores = (
-        sliced_join(
-            r.select(F.col("member_id").alias("b"), "show_id"),
-            sim.select(F.col("a").alias("member_id"), F.col("b"), "similarity"),
-            "b",
-            chunk,
-        )
+        sliced_join(shared, mine.select("member_id", F.col("show_id").alias("j")), "j", chunk)
         .groupBy("member_id", "show_id")
-        .agg(F.sum("similarity").alias("score"))
+        .agg(F.sum("m").alias("total"))
+    )
+    return scores.join(norms, "member_id").select("member_id", "show_id", (F.col("total") * F.col("norm")).alias("score")).where(
+        F.col("score") > 0
     )
-    return scores.where(F.col("score") > 0)
 
 
 def bipartite_graph(r: DataFrame) -> DataFrame:
@@ -299,13 +331,14 @@ def pagerank_scores_iterative(
 
 
 def rank_all_items(scores: DataFrame, targets: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """(member_id, rank, show_id, score): the first ``k`` of all catalogue shows per target,
+    """(member_id, rank, show_id, score): the first ``k`` of the shows in ``items`` per target,
     by score descending (rounded for ties, missing score 0), then show_id.
 
     Shows without a score can only enter the first k as the lowest ids, so the
     unscored candidates are the catalogue's k smallest ids (at most k values,
     fetched to the driver) instead of the full targets x catalogue product.
     """
+    scores = scores.join(items.select("show_id").distinct(), "show_id", "left_semi")
     smallest = [row[0] for row in items.select("show_id").distinct().orderBy("show_id").limit(k).collect()]
     t = targets.select("member_id").distinct()
     scored = scores.join(t, "member_id", "left_semi").select("member_id", "show_id", "score")

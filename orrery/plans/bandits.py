@@ -118,6 +118,12 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.compare_strategies(curves, experiments)
 
 
+def arm_regret_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running regret of every strategy against the experiment's best arm in hindsight."""
+    validated, experiments = _validated(spark, data_dir)
+    return bd.regret_curve(bd.clean_log(validated), experiments)
+
+
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group: pulls, rejected pulls, mean reward, failure rate and current best arm."""
     validated, experiments = _validated(spark, data_dir)

@@ -118,6 +118,20 @@ def top_shows(spark: SparkSession, data_dir: str, k: int = TOP_K, out_dir: str |
     return write_result(spark, rc.attach_titles(ranked, shows), out_dir, "top_shows", "recommendations")
 
 
+def show_watch_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Total and median watch time per show and device; the member-by-show matrix of watch seconds is written beside it.
+
+    Sessions of missing or unknown shows and those with absurd seconds go to the quarantine.
+    """
+    job = "show_watch_time"
+    viewings, shows = tables(spark, data_dir, "viewings", "shows")
+    good, bad = rc.clean_viewings(viewings, shows)
+    sessions, absurd = rc.split_absurd_sessions(staged(spark, good, "sessions"))
+    write_result(spark, bad.unionByName(absurd), out_dir, job, "quarantine")
+    write_result(spark, rc.watch_time_matrix(sessions), out_dir, job, "matrix")
+    return rc.watch_time(sessions)
+
+
 def top_shows_pagerank(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Five best shows per judged member by random-walk score, with titles."""
     return _top_shows(spark, data_dir, "page-rank", k)

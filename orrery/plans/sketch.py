@@ -123,7 +123,7 @@ def sketch_error_report(spark: SparkSession, data_dir: str, min_count: int = MIN
     write_result(spark, bad.select("file_name", "line_no", "raw", "reason"), out_dir, job, "quarantine")
     items = write_result(spark, good.select("file_name", "line_no", "key"), out_dir, job, "keys").select("key")
     sketch = write_result(spark, sk.sketch_build(items), out_dir, job, "sketch")
-    est = sk.sketch_estimate(sketch, items)
+    est = write_result(spark, sk.sketch_estimate(sketch, items), out_dir, job, "estimates")
     errors = write_result(spark, sk.sketch_error(est, sk.exact_counts(items)), out_dir, job, "errors")
     points = write_result(spark, heavy_points(errors, min_count), out_dir, job, "heavy_points")
     summary = write_result(spark, rg.ols_summary(points), out_dir, job, "summary")

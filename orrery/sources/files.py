@@ -8,6 +8,8 @@ line keeps its identity and a file delivered twice can be recognised.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 def read_key_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """(file_name, line_no, raw, arrived_at) for every line of the text files under ``path``.
 
-    ``file_name`` is the file's base name, ``arrived_at`` its modification time
+    ``file_name`` is the file's path below ``path``, so files of one name in two
+    folders stay apart; for a single file it is the base name. ``arrived_at`` is the modification time
     and ``line_no`` the 1-based line position. Text partitions follow file
     order and row ids grow along a partition, so the rank of the row id within
     a file is its line number; the window is per file, which bounds its size.
@@ -31,25 +34,31 @@ def read_key_lines(spark: SparkSession, path: str, glob: str | None = None) -> D
         F.monotonically_increasing_id().alias("_row"),
     )
     per_file = Window.partitionBy("_path").orderBy("_row")
+    # The reader names files by full address, of which ``path`` may be only the end.
+    root = unquote(path.rstrip("/")).split("://", 1)[-1].split("/", 1)[-1].removeprefix("/") + "/"
+    plain = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    at = F.instr(plain, root)
+    name = F.when(at > 0, F.substring(plain, at + F.lit(len(root)), F.length(plain))).otherwise(F.element_at(F.split(plain, "/"), -1))
     return lines.select(
-        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+        name.alias("file_name"),
         F.row_number().over(per_file).cast("long").alias("line_no"),
         "raw",
         "arrived_at",
     )
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """(key, exact) from headerless tab-separated files of true frequencies.
+def read_counts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """((key, exact), (raw, reason)): true frequencies from headerless tab-separated files, and the lines that hold none.
 
-    Spaces around either value are ignored; malformed lines are dropped by the
-    CSV reader's DROPMALFORMED mode rather than turned into nulls.
+    Spaces around either value are ignored. Any other line than two whole
+    numbers is rejected as malformed; empty lines are skipped.
     """
-    return (
-        spark.read.schema("key bigint, exact bigint")
-        .option("sep", "\t")
-        .option("ignoreLeadingWhiteSpace", "true")
-        .option("ignoreTrailingWhiteSpace", "true")
-        .option("mode", "DROPMALFORMED")
-        .csv(path)
+    parts = F.split("value", "\t")
+    lines = spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("raw"), parts.alias("parts"))
+    read = lines.select(
+        "raw",
+        F.when(F.size("parts") == 2, F.get("parts", F.lit(0)).try_cast("bigint")).alias("key"),
+        F.when(F.size("parts") == 2, F.get("parts", F.lit(1)).try_cast("bigint")).alias("exact"),
     )
+    complete = F.col("key").isNotNull() & F.col("exact").isNotNull()
+    return read.where(complete).select("key", "exact"), read.where(~complete).select("raw", F.lit("malformed").alias("reason"))

@@ -4,12 +4,11 @@ statistics (and next-arm decisions) of the pull log, kept current as files land.
 Both jobs read a landing folder of Parquet files with a declared schema, one or
 more files per micro-batch, and use Spark's checkpointed state store:
 
-* Repeated deliveries are dropped with ``dropDuplicatesWithinWatermark`` on the
-  line or pull key. Copies are identical, arrival time included, so a watermark
-  on the arrival column bounds the dedup state to the last ``dedup_delay`` of
-  arrivals instead of every key ever seen; files must land within that delay
-  of arrival order. ``dedup_delay=None`` keeps every key instead (exact for
-  any order, state growing with the keys).
+* Repeated deliveries are dropped by line or pull key, whatever the order and
+  delay in which files land; the state grows with the keys. Where files are
+  known to land within some time of arrival order, ``dedup_delay`` bounds the
+  state to that time by a watermark on the arrival column, and rows later than
+  that are not counted.
 * Rejected rows go to a quarantine written by Spark's file sink, whose commit
   log makes it exactly-once.
 * The aggregate (sketch cells, or per-arm counts and sums) is a streaming
@@ -97,7 +96,7 @@ def run_sketch_stream(
     folders: StreamFolders,
     spec: SketchSpec = DEFAULT_SPEC,
     files_per_batch: int = 1,
-    dedup_delay: str | None = "1 hour",
+    dedup_delay: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
@@ -148,7 +147,7 @@ def run_arm_pull_stream(
     experiments: DataFrame,
     folders: StreamFolders,
     files_per_batch: int = 1,
-    dedup_delay: str | None = "1 hour",
+    dedup_delay: str | None = None,
     seed: int = 0,
     available_now: bool = True,
     processing_time: str | None = None,

@@ -24,7 +24,19 @@ def test_key_lines_round_trip(spark, tmp_path):
 
 def test_counts_file(spark, tmp_path):
     (tmp_path / "counts.tsv").write_text("1\t10\n 2 \t 5\nbad\tline\n")
-    assert sorted(tuple(r) for r in read_counts(spark, str(tmp_path)).collect()) == [(1, 10), (2, 5)]
+    good, bad = read_counts(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in good.collect()) == [(1, 10), (2, 5)]
+    assert [tuple(r) for r in bad.collect()] == [("bad\tline", "malformed")]
+
+
+def test_equal_names_in_two_folders_are_two_files(spark, tmp_path):
+    for day in ("day 1", "day+2"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "part-0").write_text("1\n2\n")
+    names = [r["file_name"] for r in read_key_lines(spark, str(tmp_path)).collect()]
+    assert sorted(names) == ["day 1/part-0"] * 2 + ["day+2/part-0"] * 2
+    good, _ = sk.parse_key_lines(read_key_lines(spark, str(tmp_path)))
+    assert good.count() == 4
 
 
 def test_declared_schema_reader(spark, data_root):

@@ -72,3 +72,18 @@ def test_arm_stream_equals_batch_after_restart(spark, tmp_path, dedup_delay):
     ucb_arm = [r["arm"] for r in bd.ucb1(table).collect() if r["chosen"] and r["strategy"] == "ucb1"]
     assert decisions["ucb1"] == ("ucb1", ucb_arm[0])
     assert decisions["thompson"][0] == "thompson" and 1 <= decisions["thompson"][1] <= 3
+
+
+def test_files_that_land_days_late_count_once(spark, tmp_path):
+    base, folders = _folders(tmp_path)
+    rows = lambda name, day, raws: spark.createDataFrame(
+        [(name, i, raw, f"2026-01-{day:02d} 00:00:00") for i, raw in enumerate(raws, 1)],
+        "file_name string, line_no bigint, raw string, arrived_at string",
+    ).selectExpr("file_name", "line_no", "raw", "cast(arrived_at as timestamp) as arrived_at")
+    new, old = rows("new", 20, ["1", "2"]), rows("old", 3, ["7", "junk"])
+    for i, df in enumerate([new, old, old], start=1):
+        df.coalesce(1).write.parquet(f"{base}/landing/{i}")
+        run_sketch_stream(spark, f"{base}/landing", folders)
+    good, _ = sk.parse_key_lines(new.unionByName(old))
+    assert_same_rows(latest_sketch(spark, folders).collect(), sk.sketch_build(good).collect())
+    assert [r["raw"] for r in spark.read.parquet(folders.table("quarantine")).collect()] == ["junk"]
