@@ -100,6 +100,36 @@ def test_policy_audit_ucb1_matches_a_replay_loop(spark):
             tot[arm] += reward
 
 
+def test_policy_audit_epsilon_greedy_matches_a_replay_loop(spark):
+    rows = _log(seed=4, n=40)
+    log, _ = _table(spark, rows)
+    history = bd.history_by_arm(log.join(spark.createDataFrame([(1, 3), (2, 2)], "experiment_id bigint, n_arms int"),
+                                         "experiment_id"))
+    got = {(r["experiment_id"], r["strategy"], r["seq"]): r for r in bd.policy_audit_epsilon_greedy(history, c=0.5).collect()}
+    assert len(got) == len(rows)
+    by_group = defaultdict(list)
+    for e, s, seq, arm, reward in rows:
+        by_group[(e, s)].append((seq, arm, reward))
+    followed = decided = 0
+    for (e, s), pulls in by_group.items():
+        n_arms = 3 if e == 1 else 2
+        n, tot = defaultdict(int), defaultdict(float)
+        for seq, arm, reward in sorted(pulls):
+            r = got[(e, s, seq)]
+            unplayed = [a for a in range(1, n_arms + 1) if n[a] == 0]
+            if unplayed:
+                assert (r["policy_arm"], r["epsilon"], r["greedy_arm"]) == (unplayed[0], None, None)
+            else:
+                best = min(range(1, n_arms + 1), key=lambda a: (-round(tot[a] / n[a], 12), a))
+                assert r["greedy_arm"] == best
+                assert r["epsilon"] == pytest.approx(min(1.0, 0.5 / (sum(n.values()) - n_arms + 1)))
+                decided += 1
+                followed += r["policy_arm"] == best
+            n[arm] += 1
+            tot[arm] += reward
+    assert followed > 0.7 * decided > 0
+
+
 def test_compounding_posterior_law(spark):
     rows = _log()
     log, table = _table(spark, rows)

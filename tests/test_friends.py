@@ -98,3 +98,11 @@ def test_handles_are_kept_as_stored(spark):
     out = fr.attach_handles(fr.recommend_friends(edges, k=10), members)
     handles = {r["candidate_id"]: r["candidate_handle"] for r in out.where(F.col("user_id") == 4).collect()}
     assert handles == {2: "  Ann\t", 6: None}
+
+
+def test_suggestions_for_chosen_members_only(spark):
+    edges = spark.createDataFrame([(a, b) for a in range(12) for b in range(a + 1, 12) if (a + b) % 3], "src bigint, dst bigint")
+    some = spark.createDataFrame([(1,), (4,), (1,), (99,)], "user_id bigint")
+    for chunk in (2, 4096):
+        whole = {tuple(r) for r in fr.recommend_friends(edges, k=3).collect() if r["user_id"] in (1, 4)}
+        assert whole and {tuple(r) for r in fr.recommend_friends(edges, k=3, chunk=chunk, users=some).collect()} == whole

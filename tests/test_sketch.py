@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orrery.operators import sketch as sk
+from orrery.plans import sketch as plans
 
 # Made-up delivered lines covering the parsing rules.
 LINES = [
@@ -93,3 +95,14 @@ def test_guarantee_check_counts(spark):
     bound = 2.718281828459045 / 10 * 16
     assert row["bound"] == pytest.approx(bound)
     assert (row["n_keys"], row["n_within"], row["max_excess"]) == (3, 2, 99)
+
+
+def test_error_model_on_keys_that_collide(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    points = plans.heavy_key_errors(spark, folder, min_count=3).toPandas()
+    assert len(points) > 10
+    slope, intercept = np.polyfit(points["x"], points["y"], 1)
+    line = plans.ols_fit(spark, folder, min_count=3).first()
+    assert (line["n"], line["slope"], line["intercept"]) == (len(points), pytest.approx(slope), pytest.approx(intercept))
+    residuals = plans.ols_residuals(spark, folder, min_count=3).toPandas()
+    assert np.allclose(residuals["fitted"], intercept + slope * residuals["x"])
