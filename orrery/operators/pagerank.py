@@ -55,19 +55,23 @@ def _step(state: DataFrame, trans: DataFrame, omega: float, damping: float) -> D
     return j.groupBy("seed", F.col("dst").alias("v")).agg(F.sum(new).alias("cur"), F.sum(carry).alias("prev"))
 
 
+# Scores below this are not waited for.
+SMALLEST_SCORE = 1e-12
+
+
 def personalized_pagerank(
     edges: DataFrame,
     seeds: DataFrame,
     damping: float = 0.85,
-    tol: float | None = 1e-12,
+    tol: float | None = 1e-8,
     max_iter: int = 300,
     rounds_per_job: int = 12,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """(seed, id, score) for every vertex reached from each seed.
 
-    ``seeds`` has a column ``seed`` of vertex ids. Iteration stops when the
-    largest change of any score in a round is below ``tol`` (checked every
+    ``seeds`` has a column ``seed`` of vertex ids. Iteration stops when no score
+    above SMALLEST_SCORE changes by ``tol`` of itself in a round (checked every
     ``rounds_per_job`` rounds), or after ``max_iter`` rounds; ``tol=None`` runs
     exactly ``max_iter`` rounds. A seed without edges keeps score 1.
     """
@@ -96,7 +100,8 @@ def personalized_pagerank(
         ws.release(state)
         state = nxt
         if tol is not None:
-            delta = state.agg(F.max(F.abs(F.col("cur") - F.col("prev")))).first()[0]
+            counted = state.where(F.greatest(F.abs("cur"), F.abs("prev")) > SMALLEST_SCORE)
+            delta = counted.agg(F.max(F.abs(F.col("cur") - F.col("prev")) / F.greatest(F.abs("cur"), F.abs("prev")))).first()[0]
             if delta is None or delta < tol:
                 break
     scores = state.select("seed", F.col("v").alias("id"), F.col("cur").alias("score"))

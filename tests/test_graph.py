@@ -160,3 +160,15 @@ def test_density_of_empty_graph(spark):
     with pytest.raises(ValueError):
         g.densest_subgraph(v, e, epsilon=-1)
     assert g.degrees(spark.createDataFrame([(5,)], "id bigint"), e).where(F.col("degree") == 0).count() == 1
+
+
+def test_pagerank_is_relatively_exact_far_down_a_chain(spark):
+    n = 120
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)], "src bigint, dst bigint")
+    got = {r["id"]: r["score"] for r in pr.personalized_pagerank(edges, spark.createDataFrame([(0,)], "seed bigint")).collect()}
+    walk = np.zeros((n, n))
+    for i in range(n):
+        near = [j for j in (i - 1, i + 1) if 0 <= j < n]
+        walk[near, i] = 1 / len(near)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * walk, 0.15 * np.eye(n)[0])
+    assert all(got[i] == pytest.approx(x, rel=1e-3) for i, x in enumerate(exact) if x > 1e-12)
