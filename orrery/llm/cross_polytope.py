@@ -12,7 +12,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orrery.llm.nearest import BestLists, every, first_copies, matrix, search, valid_vectors
 from orrery.runtime import Workspace
@@ -120,4 +119,4 @@ def exact_neighbours(rows: DataFrame, id_column: str, vector_column: str, k: int
         return feed
 
     ws = Workspace(rows.sparkSession, "exact-neighbours")
-    return search(vectors, vectors.where(every(query_step)), k, searcher, "double", ws).withColumn("score", F.col("score"))
+    return search(vectors, vectors.where(every(query_step)), k, searcher, "double", ws)
