@@ -63,7 +63,7 @@ def personalized_pagerank(
     edges: DataFrame,
     seeds: DataFrame,
     damping: float = 0.85,
-    tol: float | None = 1e-8,
+    tol: float | None = 1e-5,
     max_iter: int = 300,
     rounds_per_job: int = 12,
     workspace: Workspace | None = None,
