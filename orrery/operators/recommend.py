@@ -9,14 +9,12 @@ from their rows, so the all-members user-user matrix is never formed.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.numeric import tie_round
 from orrery.operators.hotkeys import sliced_join
-from orrery.operators.pagerank import chebyshev_weights
+from orrery.operators.walk_kernel import BLOCK_SHOWS, walk_kernel
 from orrery.runtime import Workspace
 
 
@@ -192,44 +190,12 @@ def show_walk_matrix(r: DataFrame) -> DataFrame:
     )
 
 
-# Largest catalogue (shows with a viewer) for which the show-to-show walk
-# kernel is solved exactly in one task: a dense 4096 x 4096 matrix of doubles
-# is 128 MiB.
-DENSE_KERNEL_MAX_SHOWS = 4096
-
-
-def walk_kernel(r: DataFrame, damping: float = 0.85) -> DataFrame:
-    """(src, dst, g): G = (I - d^2 W)^-1 for the show walk W of :func:`show_walk_matrix`.
-
-    G(dst, src) is the total discounted weight with which mass restarted at
-    show src reaches show dst. W is built by Spark; one task inverts the dense
-    matrix with NumPy, which the caller must only ask for when the number of
-    shows is at most :data:`DENSE_KERNEL_MAX_SHOWS`. Entries that are exactly
-    zero (shows in different components) are not emitted.
-    """
-    rho = damping * damping
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]))
-        pos = {v: i for i, v in enumerate(ids)}
-        m = np.eye(len(ids))
-        rows = np.fromiter((pos[v] for v in pdf["dst"]), dtype=np.int64, count=len(pdf))
-        cols = np.fromiter((pos[v] for v in pdf["src"]), dtype=np.int64, count=len(pdf))
-        np.add.at(m, (rows, cols), -rho * pdf["w"].to_numpy())
-        g = np.linalg.inv(m)
-        dst, src = np.nonzero(g)
-        return pd.DataFrame({"src": ids[src], "dst": ids[dst], "g": g[dst, src]})
-
-    walk = show_walk_matrix(r)
-    return walk.groupBy(F.lit(0).alias("_one")).applyInPandas(solve, "src bigint, dst bigint, g double")
-
-
 def pagerank_scores(
     r: DataFrame,
     targets: DataFrame,
     damping: float = 0.85,
     workspace: Workspace | None = None,
-    max_dense_shows: int = DENSE_KERNEL_MAX_SHOWS,
+    block_shows: int = BLOCK_SHOWS,
 ) -> DataFrame:
     """(member_id, show_id, score): personalized PageRank on the member-show graph,
     restarted at each target member and read at the shows.
@@ -238,17 +204,11 @@ def pagerank_scores(
     solve p = b_u + d^2 W p with b_u(s) = d (1 - d) / deg(u) on u's own shows;
     hence p = G b_u with the target-independent kernel G = (I - d^2 W)^-1, and
     score(u, s) = d (1 - d) / deg(u) * sum over u's shows s' of G(s, s'),
-    an item-based score with G in place of the similarity. When the catalogue
-    is small enough (checked by counting the shows), G is solved exactly once
-    (:func:`walk_kernel`) and the scores are one join and aggregation;
-    otherwise the distributed iteration :func:`pagerank_scores_iterative` runs.
+    an item-based score with G (:func:`walk_kernel`) in place of the similarity.
     """
-    spark = r.sparkSession
-    n_shows = r.select("show_id").distinct().count()
-    if n_shows > max_dense_shows:
-        return pagerank_scores_iterative(r, targets, damping=damping, workspace=workspace)
-    ws = workspace or Workspace(spark, "walk-kernel")
-    kernel = ws.persist(walk_kernel(r, damping), "kernel")
+    ws = workspace or Workspace(r.sparkSession, "walk-kernel")
+    walk = ws.persist(show_walk_matrix(r), "walk")
+    kernel = ws.persist(walk_kernel(walk, damping * damping, ws, block_shows), "kernel")
     mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi").select("member_id", "show_id")
     du = mine.groupBy("member_id").agg(F.count(F.lit(1)).alias("du"))
     restart = mine.join(du, "member_id").select(
@@ -260,76 +220,6 @@ def pagerank_scores(
     return scores.where(F.col("score") > 0)
 
 
-def pagerank_scores_iterative(
-    r: DataFrame,
-    targets: DataFrame,
-    damping: float = 0.85,
-    tol: float | None = 1e-13,
-    max_iter: int = 200,
-    rounds_per_job: int = 10,
-    workspace: Workspace | None = None,
-) -> DataFrame:
-    """(member_id, show_id, score): personalized PageRank on the member-show graph,
-    restarted at each target member and read at the shows.
-
-    Every walk alternates members and shows, so the member vertices can be
-    eliminated: the show scores p solve p = b + d^2 W p, where W is
-    :func:`show_walk_matrix` and b(s) = d (1 - d) / deg(u) for the target's own
-    shows. The state is (target, show) only, never (target, member). W is
-    similar to a symmetric matrix with spectrum in [0, 1], so the iteration
-    uses Chebyshev acceleration for the interval [0, d^2] (error shrinks about
-    0.31 per round against 0.72 for plain iteration). Iteration stops when no
-    score changes by more than ``tol`` in a round (checked every
-    ``rounds_per_job`` rounds) or after ``max_iter`` rounds.
-    """
-    spark = r.sparkSession
-    ws = workspace or Workspace(spark, "show-walk")
-    rho = damping * damping
-    gamma = 2.0 / (2.0 - rho)
-    sigma = rho / (2.0 - rho)
-    weights = chebyshev_weights(sigma, max_iter)
-    walk = ws.persist(show_walk_matrix(r), "walk")
-    mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi")
-    du = mine.groupBy("member_id").agg(F.count(F.lit(1)).alias("du"))
-    restart = ws.persist(
-        mine.join(du, "member_id").select(
-            F.col("member_id").alias("seed"), F.col("show_id").alias("v"),
-            (F.lit(damping * (1.0 - damping)) / F.col("du")).alias("b"),
-        ),
-        "restart",
-    )
-    state = restart.select("seed", "v", F.lit(0.0).alias("cur"), F.lit(0.0).alias("prev"))
-    done = 0
-    while done < max_iter:
-        nxt = state
-        for _ in range(min(rounds_per_job, max_iter - done)):
-            omega = weights[done]
-            moves = nxt.join(walk, nxt.v == walk.src).select(
-                "seed", F.col("dst").alias("v"),
-                (F.lit(omega * gamma * rho) * F.col("w") * F.col("cur")).alias("add"), F.lit(0.0).alias("carry"),
-            )
-            stays = nxt.select(
-                "seed", "v",
-                (F.lit(omega * (1.0 - gamma)) * F.col("cur") + F.lit(1.0 - omega) * F.col("prev")).alias("add"),
-                F.col("cur").alias("carry"),
-            )
-            kicks = restart.select("seed", "v", (F.lit(omega * gamma) * F.col("b")).alias("add"), F.lit(0.0).alias("carry"))
-            nxt = moves.unionByName(stays).unionByName(kicks).groupBy("seed", "v").agg(
-                F.sum("add").alias("cur"), F.sum("carry").alias("prev")
-            )
-            done += 1
-        nxt = ws.persist(nxt, "walk-state")
-        ws.release(state)
-        state = nxt
-        if tol is not None:
-            delta = state.agg(F.max(F.abs(F.col("cur") - F.col("prev")))).first()[0]
-            if delta is None or delta < tol:
-                break
-    return state.where(F.col("cur") > 0).select(
-        F.col("seed").alias("member_id"), F.col("v").alias("show_id"), F.col("cur").alias("score")
-    )
-
-
 def rank_all_items(scores: DataFrame, targets: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """(member_id, rank, show_id, score): the first ``k`` of the shows in ``items`` per target,
     by score descending (rounded for ties, missing score 0), then show_id.

@@ -1,0 +1,90 @@
+"""Discounted sums of all walks between shows, G = I + M + M^2 + ..., for any catalogue.
+
+The matrix is held in dense square blocks of a few hundred shows, spread over
+the cluster. With P = M^m and T = M + ... + M^m, one round gives P P = M^(2m) and
+T + P T, the sum up to M^(2m), so a few rounds of block products reach full
+precision. A task multiplies one row of blocks by one column of blocks.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from orrery.runtime import Workspace
+
+BLOCK_SHOWS = 512
+# Weight of the walks left out, relative to those counted.
+PRECISION = 1e-16
+
+BLOCK = "kind string, i int, j int, height int, width int, cells binary"
+
+
+def _places(walk: DataFrame, block_shows: int) -> DataFrame:
+    """(show_id, block, pos, size): each show's block, its place there and the block's size."""
+    shows = walk.select(F.col("src").alias("show_id")).distinct()
+    n_blocks = max(1, math.ceil(shows.count() / block_shows))
+    placed = shows.withColumn("block", F.pmod(F.xxhash64("show_id"), F.lit(n_blocks)).cast("int"))
+    block = Window.partitionBy("block")
+    return placed.select(
+        "show_id", "block",
+        (F.row_number().over(block.orderBy("show_id")) - 1).alias("pos"),
+        F.count(F.lit(1)).over(block).cast("int").alias("size"),
+    )
+
+
+def _fill(entries: pd.DataFrame) -> pd.DataFrame:
+    """One dense block, as both the first power and the first sum."""
+    i, j, height, width = (int(entries[c].iloc[0]) for c in ("i", "j", "height", "width"))
+    cells = np.zeros((height, width))
+    cells[entries["row"], entries["col"]] = entries["w"]
+    return pd.DataFrame([(kind, i, j, height, width, cells.tobytes()) for kind in ("power", "sum")])
+
+
+def _multiply(pairs: pd.DataFrame) -> pd.DataFrame:
+    """One block of P P or of T + P T, from all pairs of blocks that meet in it."""
+    kind, i, j, height, width = (pairs[c].iloc[0] for c in ("kind", "i", "j", "height", "width"))
+    cells = np.zeros((height, width))
+    for k, left, right in zip(pairs["k"], pairs["left"], pairs["right"]):
+        factor = np.frombuffer(right).reshape(-1, width)
+        cells += np.frombuffer(left).reshape(height, -1) @ factor
+        if kind == "sum" and k == i:
+            cells += factor
+    return pd.DataFrame([(kind, i, j, height, width, cells.tobytes())])
+
+
+def _entries(batches):
+    for batch in batches:
+        for i, j, width, data in zip(batch["i"], batch["j"], batch["width"], batch["cells"]):
+            cells = np.frombuffer(data).reshape(-1, width)
+            if i == j:
+                cells = cells + np.eye(width)
+            row, col = np.nonzero(cells)
+            yield pd.DataFrame({"i": i, "row": row, "j": j, "col": col, "g": cells[row, col]})
+
+
+def walk_kernel(walk: DataFrame, discount: float, workspace: Workspace, block_shows: int = BLOCK_SHOWS) -> DataFrame:
+    """(src, dst, g) with G = (I - discount W)^-1 for the steps ``walk`` (src, dst, w).
+
+    g is the total discounted weight of all walks from src to dst, which is the
+    weight with which a walk restarted at src is met at dst. Every show must have
+    a step to itself, as it has through each of its viewers. Pairs that no walk
+    joins are left out.
+    """
+    places = workspace.persist(_places(walk, block_shows), "places")
+    dst = places.select(F.col("show_id").alias("dst"), F.col("block").alias("i"), F.col("pos").alias("row"), F.col("size").alias("height"))
+    src = places.select(F.col("show_id").alias("src"), F.col("block").alias("j"), F.col("pos").alias("col"), F.col("size").alias("width"))
+    entries = walk.join(dst, "dst").join(src, "src").withColumn("w", F.lit(discount) * F.col("w"))
+    blocks = workspace.persist(entries.drop("src", "dst").groupBy("i", "j").applyInPandas(_fill, BLOCK), "blocks")
+    for _ in range(math.ceil(math.log2(math.log(PRECISION) / math.log(discount)))):
+        left = blocks.where("kind = 'power'").select("i", F.col("j").alias("k"), "height", F.col("cells").alias("left"))
+        right = blocks.select("kind", F.col("i").alias("k"), "j", "width", F.col("cells").alias("right"))
+        doubled = workspace.persist(left.join(right, "k").groupBy("kind", "i", "j").applyInPandas(_multiply, BLOCK), "blocks")
+        workspace.release(blocks)
+        blocks = doubled
+    cells = blocks.where("kind = 'sum'").select("i", "j", "width", "cells").mapInPandas(_entries, "i int, row int, j int, col int, g double")
+    return cells.join(dst.drop("height"), ["i", "row"]).join(src.drop("width"), ["j", "col"]).select("src", "dst", "g")

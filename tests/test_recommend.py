@@ -29,11 +29,11 @@ def _dense():
     return members, a
 
 
-@pytest.mark.parametrize("max_dense_shows", [4096, 0], ids=["kernel", "iterative"])
-def test_bipartite_pagerank_matches_the_full_linear_system(spark, max_dense_shows):
+@pytest.mark.parametrize("block_shows", [512, 2], ids=["one block", "several blocks"])
+def test_bipartite_pagerank_matches_the_full_linear_system(spark, block_shows):
     r, _ = _matrix(spark)
     targets = spark.createDataFrame([(1,), (5,), (9,)], "member_id bigint")
-    scores = rc.pagerank_scores(r, targets, max_dense_shows=max_dense_shows)
+    scores = rc.pagerank_scores(r, targets, block_shows=block_shows)
     got = {(x["member_id"], x["show_id"]): x["score"] for x in scores.collect()}
     members, a = _dense()
     nm, ns = a.shape
