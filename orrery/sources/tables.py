@@ -20,6 +20,9 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 SCHEMAS: dict[str, T.StructType] = {
     "members": _schema(("member_id", _L), ("handle", _S), ("joined_at", _TS), ("country", _S)),
     "friendships": _schema(("user_id", _L), ("friend_id", _L), ("since", _TS), ("origin", _S)),
+    "friend_suggestions": _schema(
+        ("shown_id", _L), ("user_id", _L), ("candidate_id", _L), ("position", _I), ("shown_at", _TS)
+    ),
     "shows": _schema(
         ("show_id", _L), ("title", _S), ("genre", _S), ("release_year", _I), ("episodes", _I)
     ),
