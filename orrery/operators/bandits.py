@@ -15,9 +15,11 @@ hashes of (seed, group, trial, arm), so they never depend on partitioning.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orrery.functions.best_of_betas import best_of_betas
 from orrery.functions.numeric import tie_round
 from orrery.functions.random import uniform, with_beta_draw
 from orrery.operators.scan import running_sums
@@ -170,6 +172,26 @@ def beta_posterior(table: DataFrame) -> DataFrame:
     )
 
 
+def win_probability(log: DataFrame, experiments: DataFrame) -> DataFrame:
+    """(experiment_id, arm, n_played, p_best): how likely each arm's success rate is the experiment's highest.
+
+    Pulls of all strategies count together, with the posterior of
+    :func:`beta_posterior`; arms never pulled have a row too. A task solves one
+    experiment from one row per arm.
+    """
+    played = log.groupBy("experiment_id", "arm").agg(F.count(F.lit(1)).alias("n_played"), F.sum("reward").alias("total"))
+    arms = experiments.join(played.select("experiment_id").distinct(), "experiment_id", "left_semi").select(
+        "experiment_id", F.explode(F.sequence(F.lit(1), "n_arms")).alias("arm")
+    )
+    table = arms.join(played, ["experiment_id", "arm"], "left").fillna(0, ["n_played", "total"])
+
+    def solve(arms: pd.DataFrame) -> pd.DataFrame:
+        alpha, beta = 1.0 + arms["total"], 1.0 + arms["n_played"] - arms["total"]
+        return arms[["experiment_id", "arm", "n_played"]].assign(p_best=best_of_betas(alpha.to_numpy(), beta.to_numpy()))
+
+    return table.groupBy("experiment_id").applyInPandas(solve, "experiment_id bigint, arm int, n_played bigint, p_best double")
+
+
 def beta_posterior_compounding(log: DataFrame, table: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Posterior under the cumulative rule that adds running totals after every pull.
 

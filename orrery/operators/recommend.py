@@ -96,21 +96,35 @@ def show_similarity(r: DataFrame, chunk: int = 4096) -> DataFrame:
     )
 
 
+def weighted_show_similarity(r: DataFrame, chunk: int = 4096) -> DataFrame:
+    """(a, b, similarity): products of the weights that each member gives a and b, summed over
+    members and divided by the square root of both shows' total weights."""
+    left = r.select("member_id", F.col("show_id").alias("a"), F.col("weight").alias("wa"))
+    right = r.select("member_id", F.col("show_id").alias("b"), F.col("weight").alias("wb"))
+    co = sliced_join(left, right, "member_id", chunk).groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("shared"))
+    total = r.groupBy("show_id").agg(F.sum("weight").alias("total"))
+    return (
+        co.join(total.select(F.col("show_id").alias("a"), F.col("total").alias("ta")), "a")
+        .join(total.select(F.col("show_id").alias("b"), F.col("total").alias("tb")), "b")
+        .select("a", "b", (F.col("shared") / F.sqrt(F.col("ta") * F.col("tb"))).alias("similarity"))
+    )
+
+
 def item_item_scores(
     r: DataFrame, targets: DataFrame, similarity: DataFrame | None = None, chunk: int = 4096
 ) -> DataFrame:
-    """(member_id, show_id, score): summed similarity of each show to the target's shows.
+    """(member_id, show_id, score): similarity of each show to the target's shows, summed by their weights.
 
     The join is keyed by show, and a popular show is watched by many targets,
     so its target rows are sliced across tasks.
     """
     sim = similarity if similarity is not None else show_similarity(r)
     mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi").select(
-        "member_id", F.col("show_id").alias("a")
+        "member_id", F.col("show_id").alias("a"), "weight"
     )
     scores = sliced_join(sim.select("a", "b", "similarity"), mine, "a", chunk).groupBy(
         "member_id", F.col("b").alias("show_id")
-    ).agg(F.sum("similarity").alias("score"))
+    ).agg(F.sum(F.col("similarity") * F.col("weight")).alias("score"))
     return scores.where(F.col("score") > 0)
 
 
@@ -241,6 +255,29 @@ def rank_all_items(scores: DataFrame, targets: DataFrame, items: DataFrame, k: i
     return ranked.select("member_id", F.col("rank").cast("int"), "show_id", "score")
 
 
+def genre_shelves(scores: DataFrame, members: DataFrame, shows: DataFrame, k: int) -> DataFrame:
+    """(member_id, genre, rank, show_id, title, score): each member's first ``k`` shows of every genre,
+    by score descending (rounded for ties, missing score 0), then show_id.
+
+    Shows without a score can only enter as the lowest ids of their genre, so
+    each member's scores are filled up with those. That product has no more rows
+    than the shelves themselves.
+    """
+    catalogue = shows.where("genre IS NOT NULL").select("show_id", "genre", "title")
+    by_id = Window.partitionBy("genre").orderBy("show_id")
+    lowest = catalogue.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k).select("show_id", "genre")
+    fill = members.select("member_id").distinct().crossJoin(lowest).withColumn("score", F.lit(0.0))
+    scored = scores.join(catalogue.select("show_id", "genre"), "show_id").select("member_id", "show_id", "genre", "score")
+    shelf = Window.partitionBy("member_id", "genre").orderBy(tie_round(F.col("score")).desc(), "show_id")
+    # Where a filled-in show has a score, that counts; if it fell short of the first k, so does the 0.
+    best = scored.withColumn("place", F.row_number().over(shelf)).where(F.col("place") <= k).drop("place")
+    candidates = best.unionByName(fill).groupBy("member_id", "genre", "show_id").agg(F.max("score").alias("score"))
+    ranked = candidates.withColumn("rank", F.row_number().over(shelf)).where(F.col("rank") <= k)
+    return ranked.join(catalogue.select("show_id", "title"), "show_id").select(
+        "member_id", "genre", F.col("rank").cast("int"), "show_id", "title", "score"
+    )
+
+
 def attach_titles(ranked: DataFrame, shows: DataFrame) -> DataFrame:
     return ranked.join(shows.select("show_id", "title"), "show_id", "left").select(
         "member_id", "rank", "show_id", "title", "score"

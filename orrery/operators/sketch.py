@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orrery.functions.keys import key_reject_reason, parse_key
@@ -108,6 +108,51 @@ def sketch_error(estimates: DataFrame, exact: DataFrame) -> DataFrame:
     )
 
 
+def size_study(
+    exact: DataFrame, widths: tuple[int, ...], min_count: int, spec: SketchSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Estimate errors and their fitted line for sketches of every depth up to that of ``spec`` and every width.
+
+    (depth, width, n_overestimated, mean_rel_error, max_rel_error, n_fitted, intercept, slope).
+    A key's buckets depend only on its residue modulo the prime, so estimates
+    are made per residue, of which there are at most ``spec.prime``, and keys
+    look theirs up. The line fits log relative error to log count, over
+    overestimated keys that occur more than ``min_count`` times.
+    """
+    residue = F.pmod("key", F.lit(spec.prime)).alias("residue")
+    totals = exact.groupBy(residue).agg(F.sum("exact").alias("n"))
+    hashes = F.array(*[F.pmod(F.col("residue") * a + b, F.lit(spec.prime)) for a, b in spec.pairs])
+    probes = totals.select("residue", "n", F.posexplode(hashes).alias("row", "hash")).select(
+        "residue", "n", "row", "hash", F.explode(F.array(*map(F.lit, widths))).alias("width")
+    ).withColumn("bucket", F.pmod("hash", "width"))
+    cells = probes.groupBy("width", "row", "bucket").agg(F.sum("n").alias("count"))
+    deeper = Window.partitionBy("residue", "width").orderBy("row")
+    estimates = probes.join(cells, ["width", "row", "bucket"]).select(
+        "residue", "width", (F.col("row") + 1).alias("depth"), F.min("count").over(deeper).alias("estimate")
+    )
+    by_residue = estimates.groupBy("residue").agg(F.collect_list(F.struct("depth", "width", "estimate")).alias("sizes"))
+    errors = (
+        exact.select("exact", residue).join(by_residue, "residue").select("exact", F.inline("sizes"))
+        .withColumn("rel_error", (F.col("estimate") - F.col("exact")) / F.col("exact"))
+    )
+    over = F.col("estimate") > F.col("exact")
+    fitted = over & (F.col("exact") > min_count)
+    x, y = F.when(fitted, F.log("exact")), F.when(fitted, F.log("rel_error"))
+    line = F.min(x) < F.max(x)
+    measured = errors.groupBy("depth", "width").agg(
+        F.count_if(over).alias("n_overestimated"),
+        F.avg("rel_error").alias("mean_rel_error"),
+        F.max("rel_error").alias("max_rel_error"),
+        F.count_if(fitted).alias("n_fitted"),
+        F.when(line, F.regr_intercept(y, x)).alias("intercept"),
+        F.when(line, F.regr_slope(y, x)).alias("slope"),
+    )
+    sizes = exact.sparkSession.createDataFrame(
+        [(d, w) for d in range(1, spec.depth + 1) for w in widths], "depth int, width int"
+    )
+    return sizes.join(measured, ["depth", "width"], "left").fillna(0, ["n_overestimated", "n_fitted"])
+
+
 def guarantee_check(errors: DataFrame, n_items: int, width: int = DEFAULT_SPEC.width) -> DataFrame:
     """Share of keys whose over-count is within e / width * n_items."""
     bound = math.e / width * n_items

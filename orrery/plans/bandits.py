@@ -124,6 +124,12 @@ def arm_regret_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.regret_curve(bd.clean_log(validated), experiments)
 
 
+def arm_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each arm is its experiment's best one, given all logged rewards; tells when to stop."""
+    validated, experiments = _validated(spark, data_dir)
+    return bd.win_probability(bd.clean_log(validated), experiments)
+
+
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group: pulls, rejected pulls, mean reward, failure rate and current best arm."""
     validated, experiments = _validated(spark, data_dir)

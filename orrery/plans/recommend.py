@@ -23,6 +23,14 @@ def _matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return staged(spark, rc.interaction_matrix(viewings.select("member_id", "show_id"), shows), "matrix"), shows
 
 
+def _validated_matrix(spark: SparkSession, data_dir: str, out_dir: str | None, job: str) -> tuple[DataFrame, DataFrame]:
+    """The matrix of valid sessions, and the shows; sessions of missing or unknown shows go to the quarantine."""
+    viewings, shows = tables(spark, data_dir, "viewings", "shows")
+    good, bad = rc.clean_viewings(viewings, shows)
+    write_result(spark, bad, out_dir, job, "quarantine")
+    return staged(spark, rc.interaction_matrix(good.select("member_id", "show_id"), shows), "matrix"), shows
+
+
 def _targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     (truth,) = tables(spark, data_dir, "watch_truth")
     return truth.select("member_id").distinct(), truth.select("member_id", "show_id").distinct()
@@ -109,25 +117,52 @@ def top_shows(spark: SparkSession, data_dir: str, k: int = TOP_K, out_dir: str |
 
     Sessions are validated first (repeats dropped, unknown shows quarantined).
     """
-    viewings, shows = tables(spark, data_dir, "viewings", "shows")
-    good, bad = rc.clean_viewings(viewings, shows)
-    write_result(spark, bad, out_dir, "top_shows", "quarantine")
-    r = staged(spark, rc.interaction_matrix(good.select("member_id", "show_id"), shows), "matrix")
+    r, shows = _validated_matrix(spark, data_dir, out_dir, "top_shows")
     targets, _ = _targets(spark, data_dir)
     ranked = rc.rank_all_items(rc.item_item_scores(r, targets), targets, shows, k)
     return write_result(spark, rc.attach_titles(ranked, shows), out_dir, "top_shows", "recommendations")
 
 
-def show_watch_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Total and median watch time per show and device; the member-by-show matrix of watch seconds is written beside it.
+def genre_shelves(spark: SparkSession, data_dir: str, k: int = TOP_K, out_dir: str | None = None) -> DataFrame:
+    """Five best shows of every genre for every viewer by item-based score, with titles, written out.
 
-    Sessions of missing or unknown shows and those with absurd seconds go to the quarantine.
+    Sessions are validated first (repeats dropped, unknown shows quarantined).
     """
-    job = "show_watch_time"
+    r, shows = _validated_matrix(spark, data_dir, out_dir, "genre_shelves")
+    members = r.select("member_id")
+    shelves = rc.genre_shelves(rc.item_item_scores(r, members), members, shows, k)
+    return write_result(spark, shelves, out_dir, "genre_shelves", "shelves")
+
+
+def _timed_sessions(spark: SparkSession, data_dir: str, out_dir: str | None, job: str) -> tuple[DataFrame, DataFrame]:
+    """Sessions with a usable watch time, and the shows; other sessions with a fault go to the quarantine."""
     viewings, shows = tables(spark, data_dir, "viewings", "shows")
     good, bad = rc.clean_viewings(viewings, shows)
     sessions, absurd = rc.split_absurd_sessions(staged(spark, good, "sessions"))
     write_result(spark, bad.unionByName(absurd), out_dir, job, "quarantine")
+    return sessions, shows
+
+
+def top_shows_by_watch_time(spark: SparkSession, data_dir: str, k: int = TOP_K, out_dir: str | None = None) -> DataFrame:
+    """Five best shows per judged member when seconds watched weight the interactions, with titles, written out.
+
+    Sessions of missing or unknown shows and those with absurd seconds go to the quarantine.
+    """
+    job = "top_shows_by_watch_time"
+    sessions, shows = _timed_sessions(spark, data_dir, out_dir, job)
+    seconds = staged(spark, rc.watch_time_matrix(sessions), "matrix")
+    targets, _ = _targets(spark, data_dir)
+    scores = rc.item_item_scores(seconds, targets, rc.weighted_show_similarity(seconds))
+    return write_result(spark, rc.attach_titles(rc.rank_all_items(scores, targets, shows, k), shows), out_dir, job, "recommendations")
+
+
+def show_watch_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Total and median watch time per show and device; the member-by-show matrix of watch seconds is written beside it.
+
+    Sessions of missing or unknown shows and those with absurd seconds go to the quarantine.
+    """
+    job = "show_watch_time"
+    sessions, _ = _timed_sessions(spark, data_dir, out_dir, job)
     write_result(spark, rc.watch_time_matrix(sessions), out_dir, job, "matrix")
     return rc.watch_time(sessions)
 
@@ -278,3 +313,40 @@ SELECT top.member_id, CAST(top.rank AS INTEGER) AS k,
            OVER (PARTITION BY top.member_id ORDER BY top.rank) / top.rank AS precision
 FROM top LEFT JOIN truth ON truth.member_id = top.member_id AND truth.show_id = top.show_id
 """
+
+GENRE_SHELVES_SQL = f"""
+WITH {MATRIX_CTE}, {SHOW_SIMILARITY_CTE.replace("JOIN t ON t.member_id = r.member_id ", "")},
+shelf AS (
+    SELECT m.member_id, s.genre, s.show_id, s.title, coalesce(i.score, 0.0) AS score
+    FROM (SELECT DISTINCT member_id FROM r) m CROSS JOIN shows s
+    LEFT JOIN item_scores i ON i.member_id = m.member_id AND i.show_id = s.show_id
+    WHERE s.genre IS NOT NULL
+)
+SELECT member_id, genre,
+       CAST(row_number() OVER (PARTITION BY member_id, genre ORDER BY round(score, 12) DESC, show_id) AS INTEGER) AS rank,
+       show_id, title, score
+FROM shelf QUALIFY rank <= 5
+"""
+
+TOP_SHOWS_BY_WATCH_TIME_SQL = """
+WITH s AS (SELECT DISTINCT ON (view_id) * FROM viewings ORDER BY view_id),
+w AS (
+    SELECT member_id, show_id, CAST(sum(seconds) AS DOUBLE) AS weight FROM s
+    WHERE show_id IN (SELECT show_id FROM shows) AND seconds BETWEEN 0 AND 86400
+    GROUP BY ALL HAVING sum(seconds) > 0
+),
+total AS (SELECT show_id, sum(weight) AS t FROM w GROUP BY show_id),
+sim AS (
+    SELECT co.a, co.b, co.shared / sqrt(ta.t * tb.t) AS similarity
+    FROM (SELECT x.show_id AS a, y.show_id AS b, sum(x.weight * y.weight) AS shared
+          FROM w x JOIN w y ON x.member_id = y.member_id GROUP BY ALL) co
+    JOIN total ta ON ta.show_id = co.a JOIN total tb ON tb.show_id = co.b
+),
+scores AS (SELECT w.member_id, sim.b AS show_id, sum(w.weight * sim.similarity) AS score FROM w JOIN sim ON sim.a = w.show_id GROUP BY ALL)
+SELECT m.member_id,
+       CAST(row_number() OVER (PARTITION BY m.member_id ORDER BY coalesce(c.score, 0) DESC, h.show_id) AS INTEGER) AS rank,
+       h.show_id, h.title, coalesce(c.score, 0.0) AS score
+FROM (SELECT DISTINCT member_id FROM watch_truth) m CROSS JOIN shows h
+LEFT JOIN scores c ON c.member_id = m.member_id AND c.show_id = h.show_id
+QUALIFY rank <= 5
+"""

@@ -9,8 +9,10 @@ from orrery.operators import regression as rg
 from orrery.operators import sketch as sk
 from orrery.plans.common import staged, tables, write_result
 from orrery.runtime import Workspace
+from orrery.sources import read_counts, read_key_lines
 
 MIN_COUNT = 10000
+STUDY_WIDTHS = (1000, 10000, 100000)
 # Lines arriving before this instant form the "early" sketch of the merge job.
 MERGE_SPLIT = "2026-03-31 00:00:00"
 
@@ -149,6 +151,27 @@ def sketch_error_report(spark: SparkSession, data_dir: str, min_count: int = MIN
     return write_result(spark, report, out_dir, job, "report")
 
 
+def sketch_size_study(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Estimate errors and the fitted error model for every depth up to 5 and three widths, to choose a sketch size."""
+    exact = staged(spark, sk.exact_counts(_lines(spark, data_dir)[0]), "exact")
+    return sk.size_study(exact, STUDY_WIDTHS, min_count)
+
+
+def delivered_counts_error(spark: SparkSession, keys_path: str, counts_path: str, out_dir: str | None = None) -> DataFrame:
+    """(key, delivered, estimate, rel_error): sketch estimates from delivered key files against delivered counts.
+
+    Lines of either that do not parse go to the quarantine.
+    """
+    job = "delivered_counts_error"
+    good, bad = sk.parse_key_lines(read_key_lines(spark, keys_path))
+    counts, bad_counts = read_counts(spark, counts_path)
+    write_result(spark, bad.select("file_name", "line_no", "raw", "reason"), out_dir, job, "quarantined_keys")
+    write_result(spark, bad_counts, out_dir, job, "quarantined_counts")
+    delivered = staged(spark, counts.groupBy("key").agg(F.sum("exact").alias("exact")), "delivered")
+    estimates = sk.sketch_estimate(sk.sketch_build(good), delivered)
+    return sk.sketch_error(estimates, delivered).withColumnRenamed("exact", "delivered")
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str, phi: float = 0.001, seed: int = 0) -> DataFrame:
     """Keys holding at least ``phi`` of the stream, found with a bounded-memory sketch."""
     return sk.heavy_keys(_items(spark, data_dir), phi=phi, seed=seed)

@@ -13,6 +13,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orrery.functions.keys import parse_key
+
 
 def read_key_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """(file_name, line_no, raw, arrived_at) for every line of the text files under ``path``.
@@ -50,15 +52,12 @@ def read_key_lines(spark: SparkSession, path: str, glob: str | None = None) -> D
 def read_counts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """((key, exact), (raw, reason)): true frequencies from headerless tab-separated files, and the lines that hold none.
 
-    Spaces around either value are ignored. Any other line than two whole
-    numbers is rejected as malformed; empty lines are skipped.
+    What stands before a line's last tab must be a key as in the key files, and
+    what follows it a whole number. Any other line is rejected as malformed;
+    empty lines are skipped.
     """
-    parts = F.split("value", "\t")
-    lines = spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("raw"), parts.alias("parts"))
-    read = lines.select(
-        "raw",
-        F.when(F.size("parts") == 2, F.get("parts", F.lit(0)).try_cast("bigint")).alias("key"),
-        F.when(F.size("parts") == 2, F.get("parts", F.lit(1)).try_cast("bigint")).alias("exact"),
-    )
+    lines = spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias("raw"))
+    key = F.regexp_extract("raw", r"(?s)\A(.*)\t[^\t]*\z", 1)
+    read = lines.select("raw", parse_key(key).alias("key"), F.substring_index("raw", "\t", -1).try_cast("bigint").alias("exact"))
     complete = F.col("key").isNotNull() & F.col("exact").isNotNull()
     return read.where(complete).select("key", "exact"), read.where(~complete).select("raw", F.lit("malformed").alias("reason"))

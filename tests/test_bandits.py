@@ -6,9 +6,11 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orrery.functions.best_of_betas import best_of_betas
 from orrery.functions.random import with_beta_draw
 from orrery.operators import bandits as bd
 
@@ -179,3 +181,29 @@ def test_random_rules_do_not_depend_on_partitioning(spark):
     eps_b = sorted(tuple(r) for r in bd.epsilon_greedy(table.repartition(5), seed=3).collect())
     assert eps_a == eps_b
     assert sum(1 for r in one if r[-1]) == 3
+
+
+def test_probability_of_the_best_arm():
+    rng = np.random.default_rng(3)
+    for alpha, beta in [([1, 1], [1, 1]), ([3.5, 8, 1], [2, 5.25, 1]), ([400, 420, 380, 2], [600, 590, 610, 9]), ([9e5, 9.01e5], [1e5, 1.01e5])]:
+        got = best_of_betas(np.array(alpha, float), np.array(beta, float))
+        assert got.sum() == pytest.approx(1, abs=1e-6)
+        draws = rng.beta(alpha, beta, (400_000, len(alpha))).argmax(axis=1)
+        assert got == pytest.approx(np.bincount(draws, minlength=len(alpha)) / 400_000, abs=4e-3)
+    # For whole numbers, P(Beta(a, b) > Beta(c, d)) is a finite sum.
+    a, b, c, d = 5, 60, 40, 30
+    log_beta = lambda x, y: math.lgamma(x) + math.lgamma(y) - math.lgamma(x + y)
+    exact = sum(math.exp(log_beta(c + i, b + d) - math.log(b + i) - log_beta(1 + i, b) - log_beta(c, d)) for i in range(a))
+    assert best_of_betas(np.array([a, c], float), np.array([b, d], float))[0] == pytest.approx(exact, rel=1e-4)
+
+
+def test_win_probability_counts_unplayed_arms_and_all_strategies(spark):
+    log = spark.createDataFrame(
+        [(1, "ucb1", 1, 1, 1.0), (1, "thompson", 1, 1, 1.0), (1, "ucb1", 2, 2, 0.0)],
+        "experiment_id bigint, strategy string, seq bigint, arm int, reward double",
+    )
+    experiments = spark.createDataFrame([(1, 4), (2, 3)], "experiment_id bigint, n_arms int")
+    rows = {r["arm"]: r for r in bd.win_probability(log, experiments).collect()}
+    assert [rows[a]["n_played"] for a in (1, 2, 3, 4)] == [2, 1, 0, 0]
+    assert rows[3]["p_best"] == pytest.approx(rows[4]["p_best"])
+    assert rows[1]["p_best"] > rows[3]["p_best"] > rows[2]["p_best"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import math
 import random
 from collections import Counter
 
@@ -9,8 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orrery.operators import regression as rg
 from orrery.operators import sketch as sk
 from orrery.plans import sketch as plans
+from orrery.runtime import read_current
 
 # Made-up delivered lines covering the parsing rules.
 LINES = [
@@ -106,3 +110,51 @@ def test_error_model_on_keys_that_collide(spark, data_root):
     assert (line["n"], line["slope"], line["intercept"]) == (len(points), pytest.approx(slope), pytest.approx(intercept))
     residuals = plans.ols_residuals(spark, folder, min_count=3).toPandas()
     assert np.allclose(residuals["fitted"], intercept + slope * residuals["x"])
+
+
+def test_size_study_matches_each_sketch_alone(spark):
+    rows = [(k, 1 + 40 * (k % 7 == 0)) for k in range(-50, 3000)] + [(123457 + k, 3) for k in range(0, 200, 7)]
+    exact = spark.createDataFrame(rows, "key bigint, exact bigint")
+    study = {(r["depth"], r["width"]): r for r in sk.size_study(exact, (100, 1000), 20).collect()}
+    assert len(study) == 10
+    for depth, width in study:
+        spec = sk.SketchSpec(width, sk.DEFAULT_SPEC.prime, sk.DEFAULT_SPEC.pairs[:depth])
+        cells, over, errors, x, y = Counter(), 0, [], [], []
+        place = lambda k: [(i, (a * k + b) % spec.prime % width) for i, (a, b) in enumerate(spec.pairs)]
+        for k, n in rows:
+            for cell in place(k):
+                cells[cell] += n
+        for k, n in rows:
+            estimate = min(cells[cell] for cell in place(k))
+            over += estimate > n
+            errors.append((estimate - n) / n)
+            if estimate > n > 20:
+                x.append(math.log(n))
+                y.append(math.log(errors[-1]))
+        got = study[depth, width]
+        assert (got["n_overestimated"], got["n_fitted"]) == (over, len(x))
+        assert (got["mean_rel_error"], got["max_rel_error"]) == (pytest.approx(sum(errors) / len(errors)), pytest.approx(max(errors)))
+        assert got["slope"] is None
+    assert [r["mean_rel_error"] for r in sk.size_study(exact.limit(0), (100,), 20).collect()] == [None] * 5
+
+
+def test_size_study_fits_the_same_line_as_the_error_model(spark):
+    exact = spark.createDataFrame([(k, 10 + k) for k in range(400)], "key bigint, exact bigint")
+    spec = sk.SketchSpec(100, sk.DEFAULT_SPEC.prime, sk.DEFAULT_SPEC.pairs)
+    items = exact.select(F.explode(F.array_repeat("key", F.col("exact").cast("int"))).alias("key"))
+    errors = sk.sketch_error(sk.sketch_estimate(sk.sketch_build(items, spec), exact, spec), exact)
+    line = rg.ols_fit(plans.heavy_points(errors, 20)).first()
+    got = sk.size_study(exact, (100,), 20).where("depth = 5").first()
+    assert got["n_fitted"] == line["n"] > 100
+    assert (got["intercept"], got["slope"]) == (pytest.approx(line["intercept"]), pytest.approx(line["slope"]))
+
+
+def test_delivered_counts_are_measured_as_delivered(spark, tmp_path):
+    # Made-up deliveries: key 7 in two spellings, a count above what the files hold, junk in both.
+    (tmp_path / "keys").mkdir()
+    (tmp_path / "keys/a.gz").write_bytes(gzip.compress(b"7\n007\nx1\n9\n"))
+    (tmp_path / "counts.gz").write_bytes(gzip.compress(b"7\t1\n007\t1\n9\t2\nx1\t1\n 5 \t\t4\n"))
+    out = plans.delivered_counts_error(spark, str(tmp_path / "keys"), str(tmp_path / "counts.gz"), str(tmp_path / "out"))
+    assert sorted(map(tuple, out.collect())) == [(5, 4, 0, -1.0), (7, 2, 2, 0.0), (9, 2, 1, -0.5)]
+    for table in ("quarantined_keys", "quarantined_counts"):
+        assert read_current(spark, str(tmp_path / "out" / table)).count() == 1
