@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -106,3 +107,30 @@ def test_suggestions_for_chosen_members_only(spark):
     for chunk in (2, 4096):
         whole = {tuple(r) for r in fr.recommend_friends(edges, k=3).collect() if r["user_id"] in (1, 4)}
         assert whole and {tuple(r) for r in fr.recommend_friends(edges, k=3, chunk=chunk, users=some).collect()} == whole
+
+
+def test_top_k_does_not_depend_on_what_counts_as_a_hub(spark):
+    rnd = random.Random(4)
+    pairs = {(u, v) for u in (1, 2) for v in range(3, 40) if rnd.random() < 0.8}
+    pairs |= {tuple(sorted(rnd.sample(range(3, 40), 2))) for _ in range(90)}
+    edges = spark.createDataFrame(sorted(pairs), "src bigint, dst bigint")
+    friends = defaultdict(set)
+    for u, v in pairs:
+        friends[u].add(v)
+        friends[v].add(u)
+    shown = {(u, c) for u in range(1, 20) for c in rnd.sample(range(1, 40), 5)}
+
+    def expected(users, skip):
+        rows = []
+        for u in users:
+            ranked = sorted((-len(friends[u] & friends[c]), c) for c in list(friends)
+                            if c != u and c not in friends[u] and friends[u] & friends[c] and (u, c) not in skip)
+            rows += [(u, rank, c, -n) for rank, (n, c) in enumerate(ranked[:3], 1)]
+        return sorted(rows)
+
+    chosen = spark.createDataFrame(sorted(shown), "user_id bigint, candidate_id bigint")
+    for hub_degree in (0, 6, 20, 1000):
+        everyone = fr.recommend_friends(edges, k=3, hub_degree=hub_degree)
+        assert sorted(map(tuple, everyone.collect())) == expected(list(friends), set())
+        some = fr.recommend_friends(edges, k=3, users=chosen, shown=chosen, hub_degree=hub_degree)
+        assert sorted(map(tuple, some.collect())) == expected([u for u in range(1, 20) if u in friends], shown)
