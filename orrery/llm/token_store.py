@@ -43,6 +43,12 @@ _CHUNKS = re.compile(r" ?\S+|\s+(?!\S)|\s")
 _UNSURE = re.compile("[\x1c-\x1f\x85]")
 #: A word or number and the ASCII punctuation behind it; apostrophes stay with their word.
 _TAIL = re.compile(r"( ?\S*?)([!-&(-/:-@\[-`{-~]+)")
+#: Byte-level vocabularies write printable bytes as themselves and the others, in order, as characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_NAMES[ord(" ")])
+#: Letters before this character have been letters in every Unicode version.
+_LATER_LETTERS = "\u0250"
 
 
 class _Remembered(dict):
@@ -74,17 +80,21 @@ class Encoder:
 
         settings = json.loads(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.width = id_width(tokenizer_json)
         before = settings.get("pre_tokenizer") or {}
         by_piece = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
         self.by_piece = by_piece and not settings.get("normalizer")
         self.added = [t["content"] for t in settings.get("added_tokens", [])]
         pieces = _Remembered(self._encode)
+        words = _Remembered(self._encode_word)
 
         def by_words(chunk: str) -> bytes:
+            if chunk.removeprefix(" ").isalpha():
+                return words[chunk]
             found = _TAIL.fullmatch(chunk)
             if found and found[1].removeprefix(" ").isalpha():
-                return pieces[found[1]] + pieces[found[2]]
+                return words[found[1]] + pieces[found[2]]
             return self._encode(chunk)
 
         self.chunks = _Remembered(by_words)
@@ -101,6 +111,16 @@ class Encoder:
     def _encode(self, text: str) -> bytes:
         return self.serialize(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of letters behind at most one space, which are one piece and can go straight to the model."""
+        if word.isascii():
+            named = word.replace(" ", _SPACE)
+        elif max(word) < _LATER_LETTERS:
+            named = word.encode().decode("latin-1").translate(_BYTE_NAMES)
+        else:
+            return self._encode(word)
+        return self.serialize([token.id for token in self.model.tokenize(named)])
+
     def serialize(self, ids: list[int]) -> bytes:
         return array.array("H" if self.width == 2 else "I", ids).tobytes()
 

@@ -1,6 +1,7 @@
 """Token stores against plain encoding with the tokenizer."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -43,6 +44,14 @@ def test_round_trip_and_single_documents(spark, tmp_path, settings):
     assert one == rows[9]
 
 
+def test_any_text_encodes_as_the_tokenizer_does(settings):
+    encode, tokenizer, draw = token_store.Encoder(settings), Tokenizer.from_str(settings), random.Random(1)
+    # Made-up texts of letters from several scripts, signs and white space.
+    for _ in range(5000):
+        text = "".join(draw.choices("aZéß×÷ªµſƷɐжщ中 . ,'!-sTİǅʰ\n\t9½", k=draw.randint(0, 12)))
+        assert np.frombuffer(encode(text), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_null_and_repeated_ids_stay(spark, tmp_path, settings):
     docs = spark.createDataFrame([(None, "a"), (7, "b"), (7, "b"), (7, "c")], "doc_id long, text string")
     token_store.write_tokens(docs, str(tmp_path / "s"), settings)
