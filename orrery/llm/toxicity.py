@@ -1,23 +1,27 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that tell toxic examples from others:
-words, and beginnings of words, which catch insults that a language inflects or
-compounds. A text's score is the vote of the labelled examples with the largest
-cosines, and those examples are its evidence. The examples sit in an inverted
-index whose postings are cut into blocks with their largest weights, so blocks
-that cannot beat the neighbours found so far are skipped and the neighbours are
-still exact.
+Texts become TF-IDF vectors over all terms of the examples: words, and
+beginnings of words, which catch insults that a language inflects or compounds.
+Terms weigh more the more they tell toxic examples from others. A text's score
+is the vote of the labelled examples with the largest cosines, and those
+examples are its evidence. The examples sit in an inverted index. Terms that
+many of them share are kept as a dense table instead, which is multiplied with
+many texts at once, so the cosines with all examples are complete.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +29,13 @@ from orrery.runtime import Workspace
 
 #: Labelled rows that the examples and terms are learnt from, at most about.
 EXAMPLES = 12_000
-TERMS = 4096
-#: Least G-squared of a term; about one in ten billion unrelated terms gets there.
-ASSOCIATION = 40.0
 NEIGHBOURS = 10
-BLOCK = 64
+#: Votes of the usual share, beside the squared cosines of the neighbours.
+USUAL_VOTES = 0.03
+#: Terms in more than this share of the examples go to the dense table.
+COMMON = 0.05
+#: Texts that are compared with the examples at once.
+TEXTS = 128
 _WORD = re.compile(r"[^\W_]+")
 _BEGINNINGS = range(4, 10)
 
@@ -39,95 +45,138 @@ def _terms_of(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in _BEGINNINGS if n <= len(word))]
 
 
-def _words(text: str | None) -> Counter:
-    return Counter(_WORD.findall((text or "").lower()))
+def _words(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
 
 
 class _Known(dict):
     """Numbers of the model's terms in each word seen."""
 
-    def __init__(self, terms: dict[str, int]):
-        self.terms = terms
+    def __init__(self, terms: str):
+        self.terms = {t: i for i, t in enumerate(terms.split())}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         found = tuple(self.terms[t] for t in _terms_of(word) if t in self.terms)
-        if len(self) < 500_000:
+        if len(self) < 200_000:
             self[word] = found
         return found
 
 
 def _counts(text: str | None, known: _Known) -> dict[int, int]:
-    counts: dict[int, int] = {}
-    for word, n in _words(text).items():
-        for t in known[word]:
-            counts[t] = counts.get(t, 0) + n
-    return counts
+    return Counter(chain.from_iterable(map(known.__getitem__, _words(text))))
+
+
+def _vector(counts: dict[int, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Terms, their weighted values and the length of the vector; one for an empty vector."""
+    terms = np.fromiter(counts, np.int32, len(counts))
+    values = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * weights[terms]
+    return terms, values, float(np.linalg.norm(values)) or 1.0
 
 
 @dataclass
 class Index:
-    """Examples by term: for every term and block of examples, weights and their maximum."""
+    """Examples by term: those of term t stand from starts[t] to starts[t + 1], with how often they hold it."""
 
-    weights: np.ndarray  # inverse document frequencies
-    vectors: np.ndarray  # examples x terms, each row of length one
+    weights: np.ndarray
+    starts: np.ndarray
+    examples: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray  # of the examples' vectors
     toxic: np.ndarray
     doc_ids: np.ndarray
-    share: float  # of toxic examples among those without any term
-    most: np.ndarray = field(init=False)
-    postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = field(init=False)
-
-    def __post_init__(self):
-        blocks = -(-len(self.vectors) // BLOCK)
-        self.most = np.zeros((self.vectors.shape[1], blocks))
-        self.postings = {}
-        for b in range(blocks):
-            part = self.vectors[b * BLOCK : (b + 1) * BLOCK]
-            for t in np.flatnonzero(part.any(axis=0)):
-                at = np.flatnonzero(part[:, t])
-                self.postings[int(t), b] = (at, part[at, t])
-                self.most[t, b] = part[:, t].max()
-        self.vectors = np.empty((0, len(self.weights)))
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.fromiter(sorted(counts), np.int64, len(counts))
-        values = (1 + np.log([counts[t] for t in terms.tolist()])) * self.weights[terms]
-        return terms, values / np.linalg.norm(values)
-
-    def neighbours(self, counts: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples with the largest cosines above zero, and the cosines; of equal ones, the first met."""
-        terms, values = self.vector(counts)
-        bounds = values @ self.most[terms]
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for b in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[b] <= (cosines[-1] if len(cosines) == k else 0.0):
-                break
-            scores = np.zeros(BLOCK)
-            for t, v in zip(terms.tolist(), values.tolist()):
-                if found := self.postings.get((t, b)):
-                    scores[found[0]] += v * found[1]
-            hit = np.flatnonzero(scores)
-            best, cosines = np.r_[best, hit + b * BLOCK], np.r_[cosines, scores[hit]]
-            order = np.argsort(-cosines, kind="stable")[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """Share of toxic among the neighbours, weighted by squared cosine, and the neighbours' ids.
-
-        One more vote for the share among examples without terms keeps texts
-        with distant neighbours near what is usual.
+    share: float  # of toxic examples
+    _made: tuple[np.ndarray, np.ndarray, np.ndarray] | None = field(init=False, default=None)
+
+    @classmethod
+    def of(cls, weights: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, doc_ids: np.ndarray, share: float) -> Index:
+        """From the examples' terms and counts, one example after the other, and how many terms each has. Examples are numbered by their ids."""
+        by_id = np.argsort(doc_ids, kind="stable")
+        number = np.empty(len(by_id), np.min_scalar_type(len(by_id)))
+        number[by_id] = np.arange(len(by_id))
+        starts = np.r_[0, np.cumsum(np.bincount(terms, minlength=len(weights)))]
+        order = np.argsort(terms, kind="stable")
+        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        return cls(weights, starts, np.repeat(number, sizes)[order], counts[order], lengths[by_id], toxic[by_id], doc_ids[by_id], share)
+
+    def __getstate__(self) -> bytes:
+        """Compressed, as every executor gets a copy."""
+        return zlib.compress(pickle.dumps(self.__dict__ | {"_made": None}), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.__dict__.update(pickle.loads(zlib.decompress(state)))
+
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every term's part in the examples' vectors of length one, its row in the dense table or -1, and the table; made once in each process."""
+        if self._made is None:
+            sizes = np.diff(self.starts)
+            parts = 1 + np.log(self.counts, dtype=np.float32)
+            parts *= np.repeat(self.weights.astype(np.float32), sizes)
+            parts /= self.lengths.astype(np.float32)[self.examples]
+            common = np.flatnonzero(sizes > COMMON * len(self.toxic))
+            row = np.full(len(self.weights), -1, np.int32)
+            row[common] = np.arange(len(common))
+            table = np.zeros((len(common), len(self.toxic)), np.float32)
+            for r, t in enumerate(common):
+                at = slice(self.starts[t], self.starts[t + 1])
+                table[r, self.examples[at]] = parts[at]
+            self._made = parts, row, table
+        return self._made
+
+    def cosines(self, texts: list[dict[int, int]]) -> np.ndarray:
+        """Cosines of every text, given by its terms' counts, with every example."""
+        parts, row, table = self._tables()
+        x = np.zeros((len(texts), len(table)), np.float32)
+        rare = []
+        for i, counts in enumerate(texts):
+            terms, values, length = _vector(counts, self.weights)
+            values /= length
+            at = row[terms]
+            x[i, at[at >= 0]] = values[at >= 0]
+            rare.append((terms[at < 0], values[at < 0]))
+        out = x @ table
+        for i, (terms, values) in enumerate(rare):
+            first, n = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            out[i] += np.bincount(self.examples[at], weights=parts[at] * np.repeat(values, n), minlength=out.shape[1])
+        return out
+
+    def neighbours(self, texts: list[dict[int, int]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the k examples with the largest cosines above zero, and the cosines to six places; of equal ones, the first."""
+        n = len(self.toxic)
+        for at in range(0, len(texts), TEXTS):
+            for cosines in self.cosines(texts[at : at + TEXTS]):
+                # Cosine and place in one number, so that equal cosines have an order.
+                ranked = np.rint(cosines * 1e6).astype(np.int64) * n + np.arange(n - 1, -1, -1)
+                best = np.argpartition(ranked, n - k)[n - k :] if n > k else np.arange(n)
+                best = best[np.argsort(-ranked[best])]
+                best = best[ranked[best] >= n]
+                yield best, ranked[best] // n / 1e6
+
+    def score(self, texts: list[dict[int, int]]) -> Iterator[tuple[float, list[int]]]:
+        """For each text, the share of toxic among its neighbours, weighted by squared cosine, and the neighbours' ids.
+
+        A few votes for the share among all examples keep texts with distant
+        neighbours near what is usual.
         """
-        if not counts or not self.postings:
-            return self.share, []
-        best, cosines = self.neighbours(counts)
-        votes = cosines * cosines
-        return float((votes @ self.toxic[best] + self.share) / (votes.sum() + 1)), self.doc_ids[best].tolist()
+        if not len(self.toxic):
+            yield from ((self.share, []) for _ in texts)
+            return
+        for best, cosines in self.neighbours(texts):
+            votes = cosines * cosines
+            yield float((votes @ self.toxic[best] + USUAL_VOTES * self.share) / (votes.sum() + USUAL_VOTES)), self.doc_ids[best].tolist()
 
 
 @dataclass
 class Model:
-    terms: dict[str, int]
+    terms: str  # one after the other, with spaces between
     index: Index
+    _known: _Known | None = field(init=False, default=None)
+
+    def known(self) -> _Known:
+        """Made once in each process."""
+        if self._known is None:
+            self._known = _Known(self.terms)
+        return self._known
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -135,15 +184,16 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def _association(toxic, both, n_toxic: int, n: int):
-    """G-squared of a term and toxicity, from examples with the term that are toxic and all with it."""
+def _association(toxic: np.ndarray, both: np.ndarray, n_toxic: int, n: int) -> np.ndarray:
+    """Root of each term's G-squared with toxicity, from examples with the term that are toxic and all with it; never quite zero."""
     cells = [
         (toxic, both, n_toxic),
         (both - toxic, both, n - n_toxic),
-        (F.lit(n_toxic) - toxic, F.lit(n) - both, n_toxic),
-        (F.lit(n - n_toxic) - both + toxic, F.lit(n) - both, n - n_toxic),
+        (n_toxic - toxic, n - both, n_toxic),
+        (n - n_toxic - both + toxic, n - both, n - n_toxic),
     ]
-    return sum((F.when(o > 0, 2 * o * F.log(o * F.lit(float(n)) / (row * F.lit(float(column))))).otherwise(0.0) for o, row, column in cells), F.lit(0.0))
+    total = sum(2 * o * np.log(np.where(o > 0, o * n / np.maximum(row * column, 1), 1.0)) for o, row, column in cells)
+    return np.sqrt(np.maximum(total, 0) + 0.01)
 
 
 def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None) -> Model:
@@ -163,13 +213,14 @@ def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None)
     examples = ws.persist(texts.join(F.broadcast(chosen), "doc_id"), "examples")
     n, n_toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < n_toxic < n:
-        return Model({}, Index(np.empty(0), np.empty((0, 0)), np.empty(0), np.empty(0, np.int64), n_toxic / n if n else 0.0))
+        none = np.empty(0, np.int64)
+        return Model("", Index(np.empty(0), np.zeros(1, np.int64), none, none, none, none, none, n_toxic / n if n else 0.0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, bad = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                terms = {t for w in _words(text) for t in _terms_of(w)}
+                terms = {t for w in set(_words(text)) for t in _terms_of(w)}
                 every.update(terms)
                 if toxic:
                     bad.update(terms)
@@ -179,50 +230,53 @@ def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None)
         )
 
     counted = examples.select("text", "toxic").mapInArrow(count, "term string, both long, toxic long")
-    counted = counted.groupBy("term").agg(F.sum("both").alias("both"), F.sum("toxic").alias("toxic"))
-    strength = _association(F.col("toxic"), F.col("both"), n_toxic, n)
-    picked = counted.where("toxic > 1").withColumn("g", strength).where(F.col("g") >= ASSOCIATION).orderBy(F.desc("g"), "term").limit(TERMS)
-    terms = {r["term"]: i for i, r in enumerate(picked.select("term").collect())}
+    counted = counted.groupBy("term").agg(F.sum("both").alias("both"), F.sum("toxic").alias("toxic")).toArrow().sort_by("term")
+    association = _association(counted["toxic"].to_numpy(), counted["both"].to_numpy(), n_toxic, n)
+    terms = " ".join(counted["term"].to_pylist())
+    del counted
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = _Known(terms), np.zeros(len(terms) + 1, np.int64)
+        known = _Known(shared.value)
+        seen = np.zeros(len(known.terms) + 1, np.int64)
         for batch in batches:
             for text in batch["text"].to_pylist():
-                seen[list(_counts(text, known))] += 1
+                seen[list(set().union(*map(known.__getitem__, set(_words(text)))))] += 1
                 seen[-1] += 1
-        yield pa.record_batch([pa.array(np.arange(len(seen))), pa.array(seen)], names=["term", "documents"])
+        met = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(met, pa.int32()), pa.array(seen[met])], names=["term", "documents"])
 
-    seen = np.zeros(len(terms) + 1)
-    for r in texts.select("text").mapInArrow(find, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("n")).collect():
-        seen[r["term"]] = r["n"]
-    weights = 1 + np.log((1 + seen[-1]) / (1 + seen[:-1]))
+    found = texts.select("text").mapInArrow(find, "term int, documents long").groupBy("term").agg(F.sum("documents").alias("n")).toArrow()
+    seen = np.zeros(len(association) + 1)
+    seen[found["term"].to_numpy()] = found["n"].to_numpy()
+    weights = (1 + np.log((1 + seen[-1]) / (1 + seen[:-1]))) * association
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Known(terms)
+        known = _Known(shared.value)
         for batch in batches:
-            found = [sorted(_counts(t, known).items()) for t in batch["text"].to_pylist()]
-            yield pa.record_batch(
-                [batch["doc_id"].cast(pa.int64()), batch["toxic"].cast(pa.int32()), pa.array([[t for t, _ in f] for f in found], pa.list_(pa.int64())), pa.array([[c for _, c in f] for f in found], pa.list_(pa.int64()))],
-                names=["doc_id", "toxic", "terms", "counts"],
-            )
-
-    rows = sorted(examples.mapInArrow(sparse, "doc_id long, toxic int, terms array<long>, counts array<long>").collect(), key=lambda r: (r["terms"], r["doc_id"]))
-    empty = [r["toxic"] for r in rows if not r["terms"]]
-    rows = [r for r in rows if r["terms"]]
-    vectors = np.zeros((len(rows), len(terms)))
-    for i, r in enumerate(rows):
-        values = (1 + np.log(r["counts"])) * weights[r["terms"]]
-        vectors[i, r["terms"]] = values / np.linalg.norm(values)
-    share = (sum(empty) + n_toxic / n) / (len(empty) + 1)
-    return Model(terms, Index(weights, vectors, np.array([r["toxic"] for r in rows], float), np.array([r["doc_id"] for r in rows], np.int64), share))
+            found = [_counts(t, known) for t in batch["text"].to_pylist()]
+            columns = [
+                batch["doc_id"].cast(pa.int64()),
+                batch["toxic"].cast(pa.int32()),
+                pa.array([list(f) for f in found], pa.list_(pa.int32())),
+                pa.array([list(f.values()) for f in found], pa.list_(pa.int32())),
+                pa.array([_vector(f, weights)[2] for f in found], pa.float64()),
+            ]
+            yield pa.record_batch(columns, names=["doc_id", "toxic", "terms", "counts", "length"])
+
+    rows = examples.mapInArrow(sparse, "doc_id long, toxic int, terms array<int>, counts array<int>, length double").toArrow()
+    sizes = pc.list_value_length(rows["terms"]).to_numpy()
+    flat = [pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "counts")]
+    about = rows["length"].to_numpy(), rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_numpy()
+    return Model(terms, Index.of(weights, sizes, *flat, *about, n_toxic / n))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with its columns, toxic_score from 0 to 1 and toxic_evidence, the ids of the examples that voted.
 
-    Only the text is looked at, and all of it. Texts without any of the model's
-    terms, null and empty ones among them, get the share of toxic ones among
-    such examples and no evidence. Every row is kept. Columns of ``docs`` with
+    Only the text is looked at, and all of it. Texts without any term of the
+    examples, null and empty ones among them, get the share of toxic examples
+    and no evidence. Every row is kept. Columns of ``docs`` with
     the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -232,8 +286,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def judge(texts):
         import pandas as pd
 
-        known = _Known(shared.value.terms)
-        found = [shared.value.index.score(_counts(t, known)) for t in texts]
+        known = shared.value.known()
+        found = []
+        for at in range(0, len(texts), TEXTS):
+            found += shared.value.index.score([_counts(t, known) for t in texts[at : at + TEXTS]])
         return pd.DataFrame({"score": [s for s, _ in found], "evidence": [e for _, e in found]})
 
     judged = docs.withColumn("orrery_judged", judge(text))

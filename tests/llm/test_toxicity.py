@@ -33,15 +33,33 @@ def test_held_out_accuracy(spark):
 
 def test_index_finds_the_nearest():
     draw = np.random.default_rng(2)
-    x = draw.random((500, 30)) * (draw.random((500, 30)) < 0.15)
-    x = x[x.any(axis=1)]
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    index = toxicity.Index(np.ones(30), x.copy(), np.zeros(len(x)), np.arange(len(x)), 0.1)
-    for _ in range(50):
-        counts = {int(t): int(draw.integers(1, 5)) for t in draw.choice(30, draw.integers(1, 6), replace=False)}
-        terms, values = index.vector(counts)
-        cosines = np.sort(x[:, terms] @ values)[::-1][:10]
-        assert np.allclose(index.neighbours(counts)[1], cosines[cosines > 0])
+    held = draw.integers(1, 5, (500, 30)) * (draw.random((500, 30)) < np.where(np.arange(30) < 15, 0.03, 0.3))
+    held = held[held.any(axis=1)]
+    weights = draw.random(30) + 0.1
+    x = np.where(held > 0, 1 + np.log(np.maximum(held, 1)), 0) * weights
+    lengths = np.linalg.norm(x, axis=1)
+    x /= lengths[:, None]
+    index = toxicity.Index.of(weights, (held > 0).sum(axis=1), np.nonzero(held)[1], held[held > 0], lengths, np.zeros(len(x)), np.arange(len(x)), 0.1)
+    texts = [{int(t): int(draw.integers(1, 5)) for t in draw.choice(30, draw.integers(0, 6), replace=False)} for _ in range(300)]
+    for counts, (best, found) in zip(texts, index.neighbours(texts), strict=True):
+        values = np.zeros(30)
+        for t, n in counts.items():
+            values[t] = (1 + np.log(n)) * weights[t]
+        cosines = x @ values / (np.linalg.norm(values) or 1)
+        want = np.sort(cosines)[::-1][:10]
+        assert np.allclose(found, want[want > 0], atol=2e-6) and np.allclose(cosines[best], found, atol=2e-6)
+
+
+def test_few_examples_and_rare_insults_count(spark):
+    docs, labels = corpus(spark, 90)
+    # Made up: a language with two toxic examples, which share one insult.
+    rare = [(1001, "mot phrase livre", 0), (1002, "crapule phrase mot", 1), (1003, "livre crapule page", 1), (1006, "page livre mot", 0), (1007, "la crapule", None)]
+    assert not any(zlib.crc32(str(i).encode()) % 5 == 0 for i, _, toxic in rare if toxic is not None)
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([r[:2] for r in rare], "doc_id long, text string"))
+    labels = labels.union(spark.createDataFrame([(i, toxic) for i, _, toxic in rare], "doc_id long, toxic int"))
+    found = {r.doc_id: r for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    assert found[1007].toxic_score >= 0.5 and {1002, 1003} <= set(found[1007].toxic_evidence)
+    assert found[1001].toxic_score < 0.5
 
 
 def test_odd_rows(spark):
