@@ -24,10 +24,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_settings(path: str | None = None) -> str:
+    """The tokenizer's JSON, by default the one in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 def token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Write the corpus as token ids, read the store back and return each document's place, length and checksum."""
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        settings = f.read()
+    settings = tokenizer_settings(tokenizer)
     path = Workspace(spark, "token-store").new_path("store")
     token_store.write_tokens(_table(spark, data_dir, "documents"), path, settings)
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -81,20 +86,20 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight, probability and draw of every document for a balanced mixture."""
-    mixed = mixing.mix(_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "source", "lang", "topic", "n_words", "mix_weight", "mix_probability", "mix_selected")
+    mixed = mixing.mix(_table(spark, data_dir, "documents"), tokenizer_settings())
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "mix_weight", "mix_probability", "mix_selected")
 
 
-def packing_input(docs: DataFrame) -> DataFrame:
-    """What packing needs of documents: their length in words, and copies as clusters whatever their case and spacing."""
+def packing_input(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """What packing needs of documents: their length in token ids with the end id, and copies as clusters whatever their case and spacing."""
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), r"\s+", " "))
-    words = F.when(plain == "", 0).otherwise(F.length(plain) - F.length(F.replace(plain, F.lit(" "))) + 1)
-    return docs.select("doc_id", words.alias("length"), "source", F.xxhash64(plain).alias("cluster"))
+    length = token_store.count_tokens(F.col("text"), tokenizer_json) + 1
+    return docs.select("doc_id", length.alias("length"), "source", F.xxhash64(plain).alias("cluster"))
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place of every document in training sequences of 4096 words."""
-    return packing.pack(packing_input(_table(spark, data_dir, "documents")))
+    """Place of every document in training sequences of 4096 token ids."""
+    return packing.pack(packing_input(_table(spark, data_dir, "documents"), tokenizer_settings()))
 
 
 def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:

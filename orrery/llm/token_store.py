@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
@@ -139,6 +139,18 @@ def id_width(tokenizer_json: str) -> int:
     return 2 if max(ids, default=0) < 1 << 16 else 4
 
 
+def count_tokens(texts: Column, tokenizer_json: str) -> Column:
+    """How many ids each whole text has, without an end id; 0 for null."""
+    shared = SparkSession.active().sparkContext.broadcast(tokenizer_json)
+
+    @F.pandas_udf("long")
+    def count(texts):
+        encode = Encoder.of(shared.value)
+        return texts.map(lambda t: len(encode(t or "")) // encode.width).astype("int64")
+
+    return count(texts.cast("string"))
+
+
 def _dictionary(docs: DataFrame, encoded) -> bytes:
     """A dictionary trained on a bounded sample; empty when there is too little to learn from."""
     total = docs.count()

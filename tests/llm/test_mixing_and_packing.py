@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from orrery.llm import mixing, packing
+from orrery.llm.queries import packing_input, tokenizer_settings
 from orrery.runtime import Workspace
 
 
@@ -28,16 +30,22 @@ def test_mixture_keeps_every_row(spark):
     rows = [(i, f"text {i} " * (i % 9), "en" if i % 3 else None, "big" if i % 4 else "small", 1.0) for i in range(400)]
     rows += [(None, None, None, None, None), (3, "", "xx", "big", 1.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, weight double")
-    out = mixing.mix(docs).collect()
+    settings = tokenizer_settings()
+    out = mixing.mix(docs, settings).collect()
     assert len(out) == 402
-    assert {r.n_words for r in out if r.doc_id == 5} == {10}
-    kept = sum(r.n_words for r in out if r.mix_selected) / sum(r.n_words for r in out)
+    assert {r.n_tokens for r in out if r.doc_id == 5} == {len(Tokenizer.from_str(settings).encode("text 5 " * 5).ids)}
+    kept = sum(r.n_tokens for r in out if r.mix_selected) / sum(r.n_tokens for r in out)
     assert 0.65 < kept < 0.95
-    assert mixing.mix(docs.limit(0)).count() == 0
+    assert mixing.mix(docs.limit(0), settings).count() == 0
 
 
-def test_words():
-    assert [mixing.count_words(t) for t in (None, "", "  ", "a", " a  b\n", "é ü")] == [0, 0, 0, 1, 2, 2]
+def test_lengths_are_token_ids(spark):
+    settings = tokenizer_settings()
+    texts = [None, "", "  ", "a", " a  b\n", "é ü", "長い文章には空白がない" * 50, "Donaudampfschifffahrtsgesellschaft"]
+    docs = spark.createDataFrame([(i, t, "xx", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    want = {i: len(Tokenizer.from_str(settings).encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in mixing.mix(docs, settings).collect()} == want
+    assert {r.doc_id: r.length - 1 for r in packing_input(docs, settings).collect()} == want
 
 
 def test_packing_loses_nothing_and_keeps_conflicts_apart(spark):
