@@ -9,7 +9,7 @@ from orrery.runtime import Workspace
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
-MAX_ROUNDS = 30
+#: Largest change of any host's score, relative to it, at which scores count as settled.
 TOLERANCE = 1e-4
 #: A host is blocked when this share of the trust and distrust that reaches it is distrust.
 BLOCK_SHARE = 0.5
@@ -60,8 +60,9 @@ def host_links(pages: DataFrame) -> DataFrame:
 def _spread(seeds: DataFrame, edges: DataFrame, ws: Workspace) -> DataFrame:
     """Personalised PageRank from ``seeds`` (host, seed) over ``edges`` (src, dst, n): (host, score).
 
-    Rounds stop when the scores move by less than TOLERANCE in all, or after
-    MAX_ROUNDS, when less than one percent of the mass can still move.
+    Rounds go on until no host's score moves by more than TOLERANCE of itself. A
+    host reached for the first time has moved, so every host that links lead to
+    gets its score, however far it is and however many seeds there are.
     """
     out = edges.groupBy("src").agg(F.sum("n").alias("total"))
     shares = ws.persist(edges.join(out, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share")), "shares")
@@ -70,17 +71,16 @@ def _spread(seeds: DataFrame, edges: DataFrame, ws: Workspace) -> DataFrame:
     state = start.select("host", F.col("seed").alias("score"))
     if shares.limit(1).count() == 0:
         return state
-    for _ in range(MAX_ROUNDS):
+    while True:
         moved = state.join(shares, state.host == shares.src).select(F.col("dst").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("x"))
         given = start.select("host", ((1 - DAMPING) * F.col("seed")).alias("x"))
         before = state.select("host", F.lit(0.0).alias("x"), F.col("score").alias("old"))
         after = moved.unionByName(given).withColumn("old", F.lit(0.0)).unionByName(before)
         new = ws.persist(after.groupBy("host").agg(F.sum("x").alias("score"), F.sum("old").alias("old")), "scores")
-        change = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
+        change = new.where("score > 0").agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0] or 0.0
         state = new.select("host", "score")
-        if change < TOLERANCE:
-            break
-    return state
+        if change <= TOLERANCE:
+            return state
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, workspace: Workspace | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from orrery.llm import urls
 from orrery.llm.queries import URL_RULES
+from orrery.runtime import Workspace
 
 
 def judged(spark, pages):
@@ -44,3 +45,10 @@ def test_trust_and_distrust_follow_links(spark):
     assert [found[i].verdict for i in range(1, 8)] == ["allow", "block", "block", "allow", "allow", "block", "block"]
     assert found[4].trust > 0 and found[3].distrust > 0
     assert judged(spark, []) == {}
+
+
+def test_far_hosts_get_scores_beside_many_seeds(spark):
+    seeds = spark.range(50_000).selectExpr("concat('h', id) as host", "1L as seed")
+    edges = spark.createDataFrame([("h0", "a", 1), ("a", "b", 1), ("b", "c", 1), ("c", "d", 1)], "src string, dst string, n long")
+    found = {r.host: r.score for r in urls._spread(seeds, edges, Workspace(spark)).where("host in ('a', 'b', 'c', 'd')").collect()}
+    assert found == {h: pytest.approx(0.15 * 0.85**k / 50_000) for k, h in enumerate("abcd", 1)}
