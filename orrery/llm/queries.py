@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.llm import cross_polytope, main_text, mixing, packing, pivot_search, secret_scan, simhash, token_store, toxicity, urls
+from orrery.llm import cross_polytope, main_text, mixing, packing, pivot_search, ranked_search, secret_scan, simhash, token_store, toxicity, urls
 from orrery.runtime import Workspace
 
 #: Which hosts and paths to take pages from: host, path, verdict.
@@ -105,3 +105,8 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five vectors with the largest inner product for every fiftieth vector, exactly."""
     return pivot_search.largest_inner_products(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", k=5, query_step=50)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten highest-scoring documents for every benchmark item."""
+    return ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
