@@ -3,10 +3,14 @@
 Texts become TF-IDF vectors over all terms of the examples: words, and
 beginnings of words, which catch insults that a language inflects or compounds.
 Terms weigh more the more they tell toxic examples from others. A text's score
-is the vote of the labelled examples with the largest cosines, and those
-examples are its evidence. The examples sit in an inverted index. Terms that
-many of them share are kept as a dense table instead, which is multiplied with
-many texts at once, so the cosines with all examples are complete.
+is the vote of the labelled examples with the largest cosines, weighted by
+nearness and calibrated on the examples themselves. Those that voted are its
+evidence.
+
+The examples sit in small blocks, alike ones together. An inverted index holds,
+for each term, the blocks it occurs in and its largest value in each. Summed
+over a text's terms these values bound every cosine in a block, so only blocks
+that can hold a near example are compared in full, the most promising first.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 import pickle
 import re
 import zlib
+from array import array
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,6 +28,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,153 +37,209 @@ from orrery.runtime import Workspace
 #: Labelled rows that the examples and terms are learnt from, at most about.
 EXAMPLES = 12_000
 NEIGHBOURS = 10
+#: Examples vote from this cosine on.
+NEAR = 0.4
+#: An example that agrees this far has the same terms as the text. It does not vote, so no row is judged by its own label.
+SAME = 1 - 1e-5
 #: Votes of the usual share, beside the squared cosines of the neighbours.
 USUAL_VOTES = 0.03
-#: Terms in more than this share of the examples go to the dense table.
-COMMON = 0.05
-#: Texts that are compared with the examples at once.
-TEXTS = 128
+#: Examples in a block.
+BLOCK = 8
+#: Terms in more than this share of the blocks go to a dense table of bounds, which is multiplied with many texts at once.
+COMMON = 0.1
+TEXTS = 64
 _WORD = re.compile(r"[^\W_]+")
-_BEGINNINGS = range(4, 10)
+_BEGINNINGS = (4, 6)
+#: A worker remembers the terms of this many words, none longer than a natural word.
+_REMEMBERED, _WORD_LENGTH = 200_000, 40
 
 
-def _terms_of(word: str) -> list[str]:
-    """The word, marked as whole, and its beginnings."""
-    return [word + "$", *(word[:n] for n in _BEGINNINGS if n <= len(word))]
+def _terms_of(word: str) -> list[int]:
+    """Hashes of the word, marked as whole, and of its beginnings."""
+    return [xxhash.xxh3_64_intdigest(t) for t in (word + "$", *(word[:n] for n in _BEGINNINGS if n <= len(word)))]
 
 
 def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-class _Known(dict):
-    """Numbers of the model's terms in each word seen."""
+class Terms(dict):
+    """Numbers of the known terms in each word. ``hashes`` are those of all terms in ascending order."""
 
-    def __init__(self, terms: str):
-        self.terms = {t: i for i, t in enumerate(terms.split())}
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = array("Q", hashes.tobytes())
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        found = tuple(self.terms[t] for t in _terms_of(word) if t in self.terms)
-        if len(self) < 200_000:
+        at = ((bisect_left(self.hashes, h), h) for h in _terms_of(word))
+        found = tuple(i for i, h in at if i < len(self.hashes) and self.hashes[i] == h)
+        if len(self) < _REMEMBERED and len(word) <= _WORD_LENGTH:
             self[word] = found
         return found
 
+    def counts(self, text: str | None) -> dict[int, int]:
+        return Counter(chain.from_iterable(map(self.__getitem__, _words(text))))
 
-def _counts(text: str | None, known: _Known) -> dict[int, int]:
-    return Counter(chain.from_iterable(map(known.__getitem__, _words(text))))
 
-
-def _vector(counts: dict[int, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Terms, their weighted values and the length of the vector; one for an empty vector."""
+def _vector(counts: dict[int, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms and their weighted values in a vector of length one."""
     terms = np.fromiter(counts, np.int32, len(counts))
     values = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * weights[terms]
-    return terms, values, float(np.linalg.norm(values)) or 1.0
+    return terms, (values / (np.linalg.norm(values) or 1)).astype(np.float32)
+
+
+def _spread(starts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``n`` places from each start on, one stretch after the other."""
+    return np.repeat(starts - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
 @dataclass
 class Index:
-    """Examples by term: those of term t stand from starts[t] to starts[t + 1], with how often they hold it."""
+    """Examples in blocks, with their vectors one after the other, and each term's largest value in every block that has it."""
 
-    weights: np.ndarray
-    starts: np.ndarray
-    examples: np.ndarray
-    counts: np.ndarray
-    lengths: np.ndarray  # of the examples' vectors
+    weights: np.ndarray  # of terms
+    ends: np.ndarray  # of the examples' vectors
+    terms: np.ndarray
+    values: np.ndarray
     toxic: np.ndarray
     doc_ids: np.ndarray
-    share: float  # of toxic examples
-    _made: tuple[np.ndarray, np.ndarray, np.ndarray] | None = field(init=False, default=None)
+    bound_ends: np.ndarray  # of each term's bounds
+    bound_blocks: np.ndarray
+    bounds: np.ndarray
+    _common: tuple[np.ndarray, np.ndarray] | None = field(init=False, default=None)
 
     @classmethod
-    def of(cls, weights: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, doc_ids: np.ndarray, share: float) -> Index:
-        """From the examples' terms and counts, one example after the other, and how many terms each has. Examples are numbered by their ids."""
-        by_id = np.argsort(doc_ids, kind="stable")
-        number = np.empty(len(by_id), np.min_scalar_type(len(by_id)))
-        number[by_id] = np.arange(len(by_id))
-        starts = np.r_[0, np.cumsum(np.bincount(terms, minlength=len(weights)))]
-        order = np.argsort(terms, kind="stable")
-        counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        return cls(weights, starts, np.repeat(number, sizes)[order], counts[order], lengths[by_id], toxic[by_id], doc_ids[by_id], share)
+    def of(cls, weights: np.ndarray, sizes: np.ndarray, terms: np.ndarray, values: np.ndarray, toxic: np.ndarray, doc_ids: np.ndarray) -> Index:
+        """From the examples' vectors, one after the other, and how many terms each has."""
+        starts = np.cumsum(sizes) - sizes
+        # Examples with the same strongest term become neighbours, which keeps the bounds of their blocks low.
+        strongest = np.full(len(sizes), -1, np.int64)
+        for i in np.flatnonzero(sizes):
+            own = slice(starts[i], starts[i] + sizes[i])
+            strongest[i] = terms[own][values[own].argmax()]
+        order = np.lexsort((doc_ids, sizes, strongest))
+        at = _spread(starts[order], sizes[order])
+        sizes, terms, values = sizes[order], terms[at], values[at]
+        block = np.repeat(np.arange(len(sizes)) // BLOCK, sizes)
+        key = terms.astype(np.int64) << 32 | block
+        by_key = np.argsort(key, kind="stable")
+        key = key[by_key]
+        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+        bounds = np.maximum.reduceat(values[by_key], first) if len(first) else values
+        key = key[first]
+        ends = np.cumsum(np.bincount(key >> 32, minlength=len(weights)))
+        return cls(weights, np.cumsum(sizes), terms, values, toxic[order], doc_ids[order], ends, (key & (1 << 32) - 1).astype(np.int32), bounds)
 
     def __getstate__(self) -> bytes:
         """Compressed, as every executor gets a copy."""
-        return zlib.compress(pickle.dumps(self.__dict__ | {"_made": None}), 1)
+        return zlib.compress(pickle.dumps(self.__dict__ | {"_common": None}), 1)
 
     def __setstate__(self, state: bytes) -> None:
         self.__dict__.update(pickle.loads(zlib.decompress(state)))
 
-    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every term's part in the examples' vectors of length one, its row in the dense table or -1, and the table; made once in each process."""
-        if self._made is None:
-            sizes = np.diff(self.starts)
-            parts = 1 + np.log(self.counts, dtype=np.float32)
-            parts *= np.repeat(self.weights.astype(np.float32), sizes)
-            parts /= self.lengths.astype(np.float32)[self.examples]
-            common = np.flatnonzero(sizes > COMMON * len(self.toxic))
+    @property
+    def blocks(self) -> int:
+        return -(-len(self.toxic) // BLOCK)
+
+    def _table(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each common term's row in the dense table of bounds, -1 for others, and the table; made once in each process."""
+        if self._common is None:
+            sizes = np.diff(self.bound_ends, prepend=0)
+            common = np.flatnonzero(sizes > COMMON * self.blocks)
             row = np.full(len(self.weights), -1, np.int32)
             row[common] = np.arange(len(common))
-            table = np.zeros((len(common), len(self.toxic)), np.float32)
-            for r, t in enumerate(common):
-                at = slice(self.starts[t], self.starts[t + 1])
-                table[r, self.examples[at]] = parts[at]
-            self._made = parts, row, table
-        return self._made
-
-    def cosines(self, texts: list[dict[int, int]]) -> np.ndarray:
-        """Cosines of every text, given by its terms' counts, with every example."""
-        parts, row, table = self._tables()
-        x = np.zeros((len(texts), len(table)), np.float32)
-        rare = []
-        for i, counts in enumerate(texts):
-            terms, values, length = _vector(counts, self.weights)
-            values /= length
-            at = row[terms]
-            x[i, at[at >= 0]] = values[at >= 0]
-            rare.append((terms[at < 0], values[at < 0]))
-        out = x @ table
-        for i, (terms, values) in enumerate(rare):
-            first, n = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-            out[i] += np.bincount(self.examples[at], weights=parts[at] * np.repeat(values, n), minlength=out.shape[1])
-        return out
-
-    def neighbours(self, texts: list[dict[int, int]], k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, the k examples with the largest cosines above zero, and the cosines to six places; of equal ones, the first."""
-        n = len(self.toxic)
-        for at in range(0, len(texts), TEXTS):
-            for cosines in self.cosines(texts[at : at + TEXTS]):
-                # Cosine and place in one number, so that equal cosines have an order.
-                ranked = np.rint(cosines * 1e6).astype(np.int64) * n + np.arange(n - 1, -1, -1)
-                best = np.argpartition(ranked, n - k)[n - k :] if n > k else np.arange(n)
-                best = best[np.argsort(-ranked[best])]
-                best = best[ranked[best] >= n]
-                yield best, ranked[best] // n / 1e6
-
-    def score(self, texts: list[dict[int, int]]) -> Iterator[tuple[float, list[int]]]:
-        """For each text, the share of toxic among its neighbours, weighted by squared cosine, and the neighbours' ids.
-
-        A few votes for the share among all examples keep texts with distant
-        neighbours near what is usual.
-        """
-        if not len(self.toxic):
-            yield from ((self.share, []) for _ in texts)
-            return
-        for best, cosines in self.neighbours(texts):
-            votes = cosines * cosines
-            yield float((votes @ self.toxic[best] + USUAL_VOTES * self.share) / (votes.sum() + USUAL_VOTES)), self.doc_ids[best].tolist()
+            table = np.zeros((len(common), self.blocks), np.float32)
+            at = _spread(self.bound_ends[common] - sizes[common], sizes[common])
+            table[np.repeat(np.arange(len(common)), sizes[common]), self.bound_blocks[at]] = self.bounds[at]
+            self._common = row, table
+        return self._common
+
+    def limits(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """For each text and block, what no cosine can exceed."""
+        row, table = self._table()
+        text = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        terms, values = (np.concatenate(x) for x in zip(*vectors))
+        common = row[terms] >= 0
+        x = np.zeros((len(vectors), len(table)), np.float32)
+        x[text[common], row[terms[common]]] = values[common]
+        text, terms, values = text[~common], terms[~common], values[~common]
+        begin = np.where(terms > 0, self.bound_ends[terms - 1], 0)
+        n = self.bound_ends[terms] - begin
+        at = _spread(begin, n)
+        rare = np.bincount(np.repeat(text * self.blocks, n) + self.bound_blocks[at], self.bounds[at] * np.repeat(values, n), len(vectors) * self.blocks)
+        return x @ table + rare.reshape(len(vectors), self.blocks) + 1e-5
+
+    def neighbours(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS, least: float = NEAR) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the k examples with the largest cosines from ``least`` to SAME, and the cosines to six places; of equal ones, those with the smaller ids."""
+        asked = np.zeros(len(self.weights), np.float32)
+        for (terms, values), limits in zip(vectors, self.limits(vectors)):
+            asked[terms] = values
+            found, cosines, worst = np.empty(0, np.int64), np.empty(0), least
+            near = np.flatnonzero(limits >= least)
+            for block in near[np.argsort(-limits[near])].tolist():
+                if limits[block] < worst:
+                    break
+                examples = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.toxic)))
+                begin = int(self.ends[examples[0] - 1]) if block else 0
+                own = slice(begin, int(self.ends[examples[-1]]))
+                sums = np.cumsum(np.r_[0, asked[self.terms[own]] * self.values[own]], dtype=np.float64)
+                new = np.round(np.diff(sums[self.ends[examples] - begin], prepend=0), 6)
+                take = (new >= worst) & (new <= SAME)
+                if take.any():
+                    found, cosines = np.r_[found, examples[take]], np.r_[cosines, new[take]]
+                    best = np.lexsort((self.doc_ids[found], -cosines))[:k]
+                    found, cosines = found[best], cosines[best]
+                    worst = cosines[-1] if len(found) == k else least
+            asked[terms] = 0
+            yield found, cosines
 
 
 @dataclass
 class Model:
-    terms: str  # one after the other, with spaces between
+    hashes: np.ndarray  # of terms, ascending
     index: Index
-    _known: _Known | None = field(init=False, default=None)
+    share: float  # of toxic examples
+    lone_share: float  # of toxic examples among those without a near one
+    #: Calibration of the votes: shift and factor of their log-odds.
+    shift: float = 0.0
+    factor: float = 1.0
+    _terms: Terms | None = field(init=False, default=None)
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_terms": None}
 
-    def known(self) -> _Known:
-        """Made once in each process."""
-        if self._known is None:
-            self._known = _Known(self.terms)
-        return self._known
+    def vectors(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        if self._terms is None:
+            self._terms = Terms(self.hashes)
+        return [_vector(self._terms.counts(t), self.index.weights) for t in texts]
+
+    def judge(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """Score of each text and the ids of the examples that voted.
+
+        Squared cosines are votes for the examples' labels. A few votes for the
+        share among all examples stand for what is usual.
+        """
+        for at in range(0, len(texts), TEXTS):
+            some = texts[at : at + TEXTS]
+            found = self.index.neighbours(self.vectors(some)) if len(self.index.toxic) else ((np.empty(0, np.int64), np.empty(0)) for _ in some)
+            for best, cosines in found:
+                votes = cosines * cosines
+                part = float((votes @ self.index.toxic[best] + USUAL_VOTES * self.share) / (votes.sum() + USUAL_VOTES))
+                odds = self.shift + self.factor * np.log(part / (1 - part)) if len(best) else 0.0
+                yield float(1 / (1 + np.exp(-odds))) if len(best) else self.lone_share, self.index.doc_ids[best].tolist()
+
+
+def calibration(parts: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, float]:
+    """Shift and factor of log-odds that make ``parts`` fit the labels best; little evidence leaves them near 0 and 1."""
+    x = np.stack([np.ones(len(parts)), np.log(parts / (1 - parts))])
+    usual = np.array([0.0, 1.0])
+    at = usual.copy()
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-np.clip(at @ x, -30, 30)))
+        slope = x @ (toxic - p) - (at - usual)
+        curve = (x * (p * (1 - p))) @ x.T + np.eye(2)
+        step = np.linalg.solve(curve, slope)
+        at += step * min(1.0, 1 / np.abs(step).max(initial=1e-12))
+    return float(at[0]), float(max(at[1], 0.1))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -197,14 +260,15 @@ def _association(toxic: np.ndarray, both: np.ndarray, n_toxic: int, n: int) -> n
 
 
 def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None) -> Model:
-    """Learn terms and examples from the labelled rows that are not held out.
+    """Learn terms, examples and the calibration from the labelled rows that are not held out.
 
     At most about EXAMPLES rows are taken, by a hash of their id. How many
     documents hold each term is counted over all of ``docs``. Null labels and
     labels without a document teach nothing; of several labels of a document
     the larger counts.
     """
-    ws = workspace or Workspace(docs.sparkSession, "toxicity")
+    spark = docs.sparkSession
+    ws = workspace or Workspace(spark, "toxicity")
     usable = labels.where("doc_id is not null and toxic is not null").where(~held_out())
     part = EXAMPLES / max(usable.count(), 1)
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(part, 1.0) * (1 << 30))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -212,36 +276,39 @@ def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     examples = ws.persist(texts.join(F.broadcast(chosen), "doc_id"), "examples")
     n, n_toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    none = np.empty(0, np.int64)
     if not 0 < n_toxic < n:
-        none = np.empty(0, np.int64)
-        return Model("", Index(np.empty(0), np.zeros(1, np.int64), none, none, none, none, none, n_toxic / n if n else 0.0))
+        share = n_toxic / n if n else 0.0
+        return Model(none.astype(np.uint64), Index.of(none, none, none, none, none, none), share, share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, bad = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                terms = {t for w in set(_words(text)) for t in _terms_of(w)}
+                terms = set(chain.from_iterable(map(_terms_of, set(_words(text)))))
                 every.update(terms)
                 if toxic:
                     bad.update(terms)
+        met = np.fromiter(every, np.uint64, len(every))
         yield pa.record_batch(
-            [pa.array(list(every), pa.string()), pa.array(list(every.values()), pa.int64()), pa.array([bad[t] for t in every], pa.int64())],
+            [pa.array(met.view(np.int64)), pa.array(list(every.values()), pa.int64()), pa.array([bad[t] for t in every], pa.int64())],
             names=["term", "both", "toxic"],
         )
 
-    counted = examples.select("text", "toxic").mapInArrow(count, "term string, both long, toxic long")
-    counted = counted.groupBy("term").agg(F.sum("both").alias("both"), F.sum("toxic").alias("toxic")).toArrow().sort_by("term")
-    association = _association(counted["toxic"].to_numpy(), counted["both"].to_numpy(), n_toxic, n)
-    terms = " ".join(counted["term"].to_pylist())
-    del counted
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    counted = examples.select("text", "toxic").mapInArrow(count, "term long, both long, toxic long")
+    counted = counted.groupBy("term").agg(F.sum("both").alias("both"), F.sum("toxic").alias("toxic")).toArrow()
+    hashes = counted["term"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    association = _association(counted["toxic"].to_numpy()[order], counted["both"].to_numpy()[order], n_toxic, n)
+    shared = spark.sparkContext.broadcast(hashes)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Known(shared.value)
-        seen = np.zeros(len(known.terms) + 1, np.int64)
+        known = Terms(shared.value)
+        seen = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             for text in batch["text"].to_pylist():
-                seen[list(set().union(*map(known.__getitem__, set(_words(text)))))] += 1
+                seen[list(known.counts(text))] += 1
                 seen[-1] += 1
         met = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(met, pa.int32()), pa.array(seen[met])], names=["term", "documents"])
@@ -252,32 +319,37 @@ def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None)
     weights = (1 + np.log((1 + seen[-1]) / (1 + seen[:-1]))) * association
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Known(shared.value)
+        known = Terms(shared.value)
         for batch in batches:
-            found = [_counts(t, known) for t in batch["text"].to_pylist()]
+            vectors = [_vector(known.counts(t), weights) for t in batch["text"].to_pylist()]
             columns = [
                 batch["doc_id"].cast(pa.int64()),
                 batch["toxic"].cast(pa.int32()),
-                pa.array([list(f) for f in found], pa.list_(pa.int32())),
-                pa.array([list(f.values()) for f in found], pa.list_(pa.int32())),
-                pa.array([_vector(f, weights)[2] for f in found], pa.float64()),
+                pa.array([t for t, _ in vectors], pa.list_(pa.int32())),
+                pa.array([v for _, v in vectors], pa.list_(pa.float32())),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "toxic", "terms", "counts", "length"])
+            yield pa.record_batch(columns, names=["doc_id", "toxic", "terms", "values"])
 
-    rows = examples.mapInArrow(sparse, "doc_id long, toxic int, terms array<int>, counts array<int>, length double").toArrow()
-    sizes = pc.list_value_length(rows["terms"]).to_numpy()
-    flat = [pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "counts")]
-    about = rows["length"].to_numpy(), rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_numpy()
-    return Model(terms, Index.of(weights, sizes, *flat, *about, n_toxic / n))
+    rows = examples.mapInArrow(sparse, "doc_id long, toxic int, terms array<int>, values array<float>").toArrow()
+    sizes = pc.list_value_length(rows["terms"]).to_numpy().astype(np.int64)
+    flat = [pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "values")]
+    model = Model(hashes, Index.of(weights, sizes, *flat, rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_numpy()), n_toxic / n, n_toxic / n)
+    del rows, flat
+    # No example votes for itself, so the examples' own scores show how far votes can be trusted.
+    judged = score(examples, model).select("toxic_score", "toxic", (F.size("toxic_evidence") > 0).cast("int").alias("near")).toArrow()
+    parts, toxic, near = judged["toxic_score"].to_numpy(), judged["toxic"].to_numpy().astype(float), judged["near"].to_numpy() == 1
+    model.shift, model.factor = calibration(parts[near], toxic[near])
+    model.lone_share = float((toxic[~near].sum() + model.share) / ((~near).sum() + 1))
+    return model
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with its columns, toxic_score from 0 to 1 and toxic_evidence, the ids of the examples that voted.
 
-    Only the text is looked at, and all of it. Texts without any term of the
-    examples, null and empty ones among them, get the share of toxic examples
-    and no evidence. Every row is kept. Columns of ``docs`` with
-    the new names are replaced.
+    Only the text is looked at, and all of it, so equal texts score alike. Texts
+    without a near example, null and empty ones among them, score what is usual
+    for such texts and have no evidence. Every row is kept. Columns of ``docs``
+    with the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     text = F.col("text").cast("string")
@@ -286,10 +358,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def judge(texts):
         import pandas as pd
 
-        known = shared.value.known()
-        found = []
-        for at in range(0, len(texts), TEXTS):
-            found += shared.value.index.score([_counts(t, known) for t in texts[at : at + TEXTS]])
+        found = list(shared.value.judge(texts.tolist()))
         return pd.DataFrame({"score": [s for s, _ in found], "evidence": [e for _, e in found]})
 
     judged = docs.withColumn("orrery_judged", judge(text))

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 
 from orrery.llm import toxicity
 
@@ -31,23 +32,32 @@ def test_held_out_accuracy(spark):
     assert not {e for r in judged for e in r.toxic_evidence} & {r.doc_id for r in out}
 
 
-def test_index_finds_the_nearest():
+@pytest.mark.parametrize("least", [0.0001, 0.4])
+def test_index_finds_the_nearest(least):
     draw = np.random.default_rng(2)
     held = draw.integers(1, 5, (500, 30)) * (draw.random((500, 30)) < np.where(np.arange(30) < 15, 0.03, 0.3))
-    held = held[held.any(axis=1)]
     weights = draw.random(30) + 0.1
     x = np.where(held > 0, 1 + np.log(np.maximum(held, 1)), 0) * weights
-    lengths = np.linalg.norm(x, axis=1)
-    x /= lengths[:, None]
-    index = toxicity.Index.of(weights, (held > 0).sum(axis=1), np.nonzero(held)[1], held[held > 0], lengths, np.zeros(len(x)), np.arange(len(x)), 0.1)
+    x /= np.maximum(np.linalg.norm(x, axis=1), 1e-9)[:, None]
+    ids = draw.permutation(500)
+    index = toxicity.Index.of(weights, (held > 0).sum(axis=1), np.nonzero(held)[1].astype(np.int32), x[held > 0].astype(np.float32), np.zeros(500), ids)
     texts = [{int(t): int(draw.integers(1, 5)) for t in draw.choice(30, draw.integers(0, 6), replace=False)} for _ in range(300)]
-    for counts, (best, found) in zip(texts, index.neighbours(texts), strict=True):
-        values = np.zeros(30)
-        for t, n in counts.items():
-            values[t] = (1 + np.log(n)) * weights[t]
-        cosines = x @ values / (np.linalg.norm(values) or 1)
-        want = np.sort(cosines)[::-1][:10]
-        assert np.allclose(found, want[want > 0], atol=2e-6) and np.allclose(cosines[best], found, atol=2e-6)
+    vectors = [toxicity._vector(t, weights) for t in texts]
+    for (terms, values), (best, found) in zip(vectors, index.neighbours(vectors, least=least), strict=True):
+        asked = np.zeros(30)
+        asked[terms] = values
+        cosines = x @ asked
+        want = np.sort(cosines[(cosines >= least) & (cosines <= toxicity.SAME)])[::-1][:10]
+        own = cosines[np.argsort(ids)][index.doc_ids[best]]
+        assert np.allclose(found, want, atol=2e-6) and np.allclose(own, found, atol=2e-6)
+
+
+def test_scores_are_calibrated():
+    draw = np.random.default_rng(4)
+    parts = draw.uniform(0.01, 0.99, 20_000)
+    shift, factor = toxicity.calibration(parts, (draw.random(20_000) < 1 / (1 + np.exp(1 - 2 * np.log(parts / (1 - parts))))).astype(float))
+    assert abs(shift + 1) < 0.1 and abs(factor - 2) < 0.1
+    assert toxicity.calibration(np.array([0.5]), np.array([1.0]))[1] == 1
 
 
 def test_few_examples_and_rare_insults_count(spark):
@@ -60,6 +70,7 @@ def test_few_examples_and_rare_insults_count(spark):
     found = {r.doc_id: r for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
     assert found[1007].toxic_score >= 0.5 and {1002, 1003} <= set(found[1007].toxic_evidence)
     assert found[1001].toxic_score < 0.5
+    assert all(i not in r.toxic_evidence for i, r in found.items())
 
 
 def test_odd_rows(spark):
