@@ -38,13 +38,15 @@ from orrery.runtime import Workspace
 EXAMPLES = 12_000
 NEIGHBOURS = 10
 #: Examples vote from this cosine on.
-NEAR = 0.4
+NEAR = 0.45
 #: An example that agrees this far has the same terms as the text. It does not vote, so no row is judged by its own label.
 SAME = 1 - 1e-5
 #: Votes of the usual share, beside the squared cosines of the neighbours.
 USUAL_VOTES = 0.03
-#: Examples in a block.
-BLOCK = 8
+#: Inverse document frequencies, as logarithms, stop here: words this rare are all alike.
+RAREST = 4.0
+#: Examples in a block, and blocks that are compared at once.
+BLOCK, TOGETHER = 8, 32
 #: Terms in more than this share of the blocks go to a dense table of bounds, which is multiplied with many texts at once.
 COMMON = 0.1
 TEXTS = 64
@@ -109,13 +111,11 @@ class Index:
 
     @classmethod
     def of(cls, weights: np.ndarray, sizes: np.ndarray, terms: np.ndarray, values: np.ndarray, toxic: np.ndarray, doc_ids: np.ndarray) -> Index:
-        """From the examples' vectors, one after the other, and how many terms each has."""
+        """From the examples' vectors, one after the other, and how many terms each has. Examples without terms are near nothing and stay out."""
+        toxic, doc_ids, sizes = toxic[sizes > 0], doc_ids[sizes > 0], sizes[sizes > 0]
         starts = np.cumsum(sizes) - sizes
         # Examples with the same strongest term become neighbours, which keeps the bounds of their blocks low.
-        strongest = np.full(len(sizes), -1, np.int64)
-        for i in np.flatnonzero(sizes):
-            own = slice(starts[i], starts[i] + sizes[i])
-            strongest[i] = terms[own][values[own].argmax()]
+        strongest = np.array([terms[i + values[i : i + n].argmax()] for i, n in zip(starts.tolist(), sizes.tolist())], np.int64)
         order = np.lexsort((doc_ids, sizes, strongest))
         at = _spread(starts[order], sizes[order])
         sizes, terms, values = sizes[order], terms[at], values[at]
@@ -171,18 +171,23 @@ class Index:
     def neighbours(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS, least: float = NEAR) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the k examples with the largest cosines from ``least`` to SAME, and the cosines to six places; of equal ones, those with the smaller ids."""
         asked = np.zeros(len(self.weights), np.float32)
+        sizes = np.diff(self.ends, prepend=0)
         for (terms, values), limits in zip(vectors, self.limits(vectors)):
             asked[terms] = values
             found, cosines, worst = np.empty(0, np.int64), np.empty(0), least
             near = np.flatnonzero(limits >= least)
-            for block in near[np.argsort(-limits[near])].tolist():
-                if limits[block] < worst:
+            near = near[np.argsort(-limits[near])]
+            for i in range(0, len(near), TOGETHER):
+                blocks = near[i : i + TOGETHER]
+                blocks = blocks[limits[blocks] >= worst]
+                if not len(blocks):
                     break
-                examples = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.toxic)))
-                begin = int(self.ends[examples[0] - 1]) if block else 0
-                own = slice(begin, int(self.ends[examples[-1]]))
-                sums = np.cumsum(np.r_[0, asked[self.terms[own]] * self.values[own]], dtype=np.float64)
-                new = np.round(np.diff(sums[self.ends[examples] - begin], prepend=0), 6)
+                last = np.minimum((blocks + 1) * BLOCK, len(self.toxic))
+                examples = _spread(blocks * BLOCK, last - blocks * BLOCK)
+                own = [slice(a, b) for a, b in zip((self.ends[blocks * BLOCK] - sizes[blocks * BLOCK]).tolist(), self.ends[last - 1].tolist())]
+                parts = asked[np.concatenate([self.terms[o] for o in own])] * np.concatenate([self.values[o] for o in own])
+                n = sizes[examples]
+                new = np.round(np.add.reduceat(parts, np.cumsum(n) - n, dtype=np.float64), 6)
                 take = (new >= worst) & (new <= SAME)
                 if take.any():
                     found, cosines = np.r_[found, examples[take]], np.r_[cosines, new[take]]
@@ -316,7 +321,8 @@ def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None)
     found = texts.select("text").mapInArrow(find, "term int, documents long").groupBy("term").agg(F.sum("documents").alias("n")).toArrow()
     seen = np.zeros(len(association) + 1)
     seen[found["term"].to_numpy()] = found["n"].to_numpy()
-    weights = (1 + np.log((1 + seen[-1]) / (1 + seen[:-1]))) * association
+    # Squared, so that everyday words do not make all texts of a language near each other.
+    weights = np.minimum(np.log((2 + seen[-1]) / (1 + seen[:-1])), RAREST) ** 2 * association
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Terms(shared.value)

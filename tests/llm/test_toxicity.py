@@ -32,7 +32,7 @@ def test_held_out_accuracy(spark):
     assert not {e for r in judged for e in r.toxic_evidence} & {r.doc_id for r in out}
 
 
-@pytest.mark.parametrize("least", [0.0001, 0.4])
+@pytest.mark.parametrize("least", [0.0001, 0.45])
 def test_index_finds_the_nearest(least):
     draw = np.random.default_rng(2)
     held = draw.integers(1, 5, (500, 30)) * (draw.random((500, 30)) < np.where(np.arange(30) < 15, 0.03, 0.3))
