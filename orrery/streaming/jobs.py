@@ -38,6 +38,9 @@ ARM_STATS_SCHEMA = (
     "experiment_id bigint, strategy string, arm int, n_played bigint, total_reward double, mean_reward double"
 )
 DECISIONS_SCHEMA = "experiment_id bigint, strategy string, rule string, next_arm int"
+#: Spark's file source passes over files that are this much older than the newest it has seen.
+#: A delivery can carry any modification time, so no real file may be older.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,15 @@ class StreamFolders:
 
 
 def _file_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    """Every file that lands, once, whatever its modification time.
+
+    The source's log in the checkpoint folder is the ledger of files taken. As
+    no file ever counts as too old, that ledger never forgets one, and a restart
+    neither skips nor repeats any.
+    """
     return (
         spark.readStream.schema(SCHEMAS[table])
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
 
 import pytest
@@ -87,3 +89,18 @@ def test_files_that_land_days_late_count_once(spark, tmp_path):
     good, _ = sk.parse_key_lines(new.unionByName(old))
     assert_same_rows(latest_sketch(spark, folders).collect(), sk.sketch_build(good).collect())
     assert [r["raw"] for r in spark.read.parquet(folders.table("quarantine")).collect()] == ["junk"]
+
+
+def test_files_with_old_modification_times_count_once(spark, tmp_path):
+    """Files copied with the time of their origin land between newer ones, also across restarts."""
+    base, folders = _folders(tmp_path)
+    ages = [0, 10, 400, 0, 3650]
+    for i, days in enumerate(ages):
+        line = spark.createDataFrame([(f"file{i}", 1, str(i))], "file_name string, line_no bigint, raw string")
+        line.selectExpr("*", "timestamp'2026-01-05 00:00:00' as arrived_at").coalesce(1).write.parquet(f"{base}/landing/{i}")
+        for folder, _, names in os.walk(f"{base}/landing/{i}"):
+            for path in [folder, *(os.path.join(folder, n) for n in names)]:
+                os.utime(path, (time.time() - days * 86400,) * 2)
+        run_sketch_stream(spark, f"{base}/landing", folders)
+        counted = latest_sketch(spark, folders).where("row = 0").groupBy().sum("count").first()[0]
+        assert counted == i + 1
