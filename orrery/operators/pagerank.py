@@ -9,6 +9,8 @@ d / (1 + sqrt(1 - d^2)) = 0.56 per round, needing about a third of the rounds.
 
 Many seeds run in one job: the state is (seed, vertex, current, previous), so a
 round is one join with the arcs and one aggregation, whatever the seed count.
+The arcs are stored by their source once and stay where they are: a round only
+moves the state. The arcs of a vertex with very many are cut into slices.
 """
 
 from __future__ import annotations
@@ -44,8 +46,29 @@ def _transition_arcs(edges: DataFrame) -> DataFrame:
     return moves.unionByName(stays)
 
 
-def _step(state: DataFrame, trans: DataFrame, omega: float, damping: float) -> DataFrame:
-    j = state.join(trans, state.v == trans.src)
+# Arcs of one vertex that are read in one task.
+SLICE_ARCS = 1_000_000
+
+
+def _sliced(trans: DataFrame, chunk: int) -> tuple[DataFrame, DataFrame]:
+    """The arcs with ``slice``, and (src, slices) of the vertices that have more than one."""
+    hubs = trans.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / chunk).cast("int").alias("slices")).where("slices > 1")
+    placed = trans.join(hubs, "src", "left").withColumn("slice", F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1))).cast("int"))
+    return placed.drop("slices"), hubs
+
+
+def _place(hubs: DataFrame | None) -> list[str]:
+    """What the arcs are stored by."""
+    return ["src"] if hubs is None else ["src", "slice"]
+
+
+def _step(state: DataFrame, trans: DataFrame, hubs: DataFrame | None, omega: float, damping: float) -> DataFrame:
+    """One round; ``hubs`` is None when no vertex has more than one slice."""
+    at = state.withColumnRenamed("v", "src")
+    if hubs is not None:
+        # At most one row for every SLICE_ARCS arcs.
+        at = at.join(F.broadcast(hubs), "src", "left").withColumn("slice", F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))).drop("slices")
+    j = at.join(trans, _place(hubs))
     new = F.when(
         F.col("is_self"),
         (1.0 - omega) * F.col("prev")
@@ -67,6 +90,7 @@ def personalized_pagerank(
     max_iter: int = 300,
     rounds_per_job: int = 12,
     workspace: Workspace | None = None,
+    slice_arcs: int = SLICE_ARCS,
 ) -> DataFrame:
     """(seed, id, score) for every vertex reached from each seed.
 
@@ -83,6 +107,10 @@ def personalized_pagerank(
     lonely = s.join(has_edge, "seed", "left_anti").select(
         "seed", F.col("seed").alias("id"), F.lit(1.0).alias("score")
     )
+    placed, hubs = _sliced(trans, slice_arcs)
+    hubs = ws.persist(hubs, "ppr-hubs")
+    hubs = hubs if hubs.limit(1).count() else None
+    stored, table = ws.bucketed(placed, _place(hubs), "ppr-arcs-by-source")
     state = ws.persist(
         s.join(has_edge, "seed", "left_semi").select(
             "seed", F.col("seed").alias("v"), F.lit(1.0).alias("cur"), F.lit(0.0).alias("prev")
@@ -94,7 +122,7 @@ def personalized_pagerank(
     while done < max_iter:
         nxt = state
         for _ in range(min(rounds_per_job, max_iter - done)):
-            nxt = _step(nxt, trans, weights[done], damping)
+            nxt = _step(nxt, stored, hubs, weights[done], damping)
             done += 1
         nxt = ws.persist(nxt, "ppr-state")
         ws.release(state)
@@ -104,6 +132,7 @@ def personalized_pagerank(
             delta = counted.agg(F.max(F.abs(F.col("cur") - F.col("prev")) / F.greatest(F.abs("cur"), F.abs("prev")))).first()[0]
             if delta is None or delta < tol:
                 break
+    ws.forget(table)
     scores = state.select("seed", F.col("v").alias("id"), F.col("cur").alias("score"))
     return scores.unionByName(lonely)
 

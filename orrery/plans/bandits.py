@@ -7,8 +7,11 @@ seq), with a known experiment, an arm in 1..n_arms and a reward in [0, 1].
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orrery.operators import bandits as bd
+from orrery.operators.regression import normal_qq, ols_residuals, ols_summary
+from orrery.operators.scan import positions
 from orrery.plans.common import staged, tables, write_result
 from orrery.runtime import Workspace
 
@@ -124,6 +127,28 @@ def arm_regret_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.regret_curve(bd.clean_log(validated), experiments)
 
 
+def arm_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does an arm's reward change over time? A line of reward on the pull's position for every arm, with its significance and residuals.
+
+    The choice rules assume steady arms, so a significant slope speaks against
+    them. ``qq_correlation`` is near 1 where residuals look normal, as the
+    significance supposes. Arms with fewer than three pulls have no figures.
+    """
+    group = ["experiment_id", "strategy"]
+    by = [*group, "arm"]
+    ws = Workspace(spark, "arm-drift")
+    numbered = positions(_clean(spark, data_dir), group, [F.col("seq")], "n_game", ws)
+    points = ws.persist(numbered.select(*by, F.col("n_game").cast("double").alias("x"), F.col("reward").alias("y")), "points")
+    summary = ws.persist(ols_summary(points, by=by), "summary")
+    qq = normal_qq(ols_residuals(points, by=by), by=by)
+    normal = qq.groupBy(*by).agg(F.corr("sample", "theoretical").alias("qq_correlation"))
+    enough, uneven = F.col("n") >= 3, F.col("t_slope").isNotNull()
+    figures = ["intercept", "slope", "se_slope", "t_slope", "p_slope", "r_squared", "resid_q1", "resid_median", "resid_q3"]
+    return summary.join(normal, by, "left").select(
+        *by, "n", *[F.when(enough, F.col(c)).alias(c) for c in figures], F.when(enough & uneven, F.col("qq_correlation")).alias("qq_correlation")
+    )
+
+
 def arm_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each arm is its experiment's best one, given all logged rewards; tells when to stop."""
     validated, experiments = _validated(spark, data_dir)

@@ -75,6 +75,22 @@ class Workspace:
         self._written[id(out)] = path
         return out
 
+    def bucketed(self, df: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, str]:
+        """``df`` stored by a hash of ``keys`` and sorted by them, and the name of its table.
+
+        Joins on all of ``keys`` then read it in place and only move their other
+        side. The session's catalogue needs an entry for that; :meth:`forget` it
+        after the last join.
+        """
+        table, n = f"orrery_{uuid.uuid4().hex}", shuffle_partitions(self.spark)
+        writer = df.repartition(n, *keys).write.format("parquet").option("path", self.new_path(name))
+        writer.bucketBy(n, *keys).sortBy(*keys).saveAsTable(table)
+        return self.spark.table(table), table
+
+    def forget(self, table: str) -> None:
+        """Remove the catalogue entry that :meth:`bucketed` made; the files stay in this workspace."""
+        self.spark.sql(f"DROP TABLE {table}")
+
     def release(self, df: DataFrame | None) -> None:
         """Delete the table behind ``df`` if this workspace wrote it."""
         if df is None:

@@ -8,6 +8,7 @@ line keeps its identity and a file delivered twice can be recognised.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from orrery.functions.keys import parse_key
 
 
-def read_key_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+def read_key_lines(spark: SparkSession, path: str, glob: str | None = None, first: int | None = None) -> DataFrame:
     """(file_name, line_no, raw, arrived_at) for every line of the text files under ``path``.
 
     ``file_name`` is the file's path below ``path``, so files of one name in two
@@ -24,12 +25,19 @@ def read_key_lines(spark: SparkSession, path: str, glob: str | None = None) -> D
     and ``line_no`` the 1-based line position. Text partitions follow file
     order and row ids grow along a partition, so the rank of the row id within
     a file is its line number; the window is per file, which bounds its size.
-    A gzip file is read whole by one task.
+    A gzip file is read whole by one task. With ``first``, only that many files
+    are read, in the order of their paths.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    lines = reader.text(path).select(
+    files = path
+    if first is not None:
+        # Only the listing is read here; the rest of the delivery is never opened.
+        listed = reader.format("binaryFile").load(path).select("path").orderBy("path").limit(first).collect()
+        files = [re.sub(r"([\\*?\[\]{}])", r"\\\1", r["path"]) for r in listed]
+        reader = spark.read
+    lines = (reader.text(files) if files else reader.text(path).limit(0)).select(
         F.col("value").alias("raw"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

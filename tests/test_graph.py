@@ -99,11 +99,12 @@ def _ppr_exact(ids, edges, seed, d=0.85):
     return dict(zip(ids, np.linalg.solve(np.eye(n) - d * w, (1 - d) * e)))
 
 
-def test_personalized_pagerank_solves_the_linear_system(spark):
+@pytest.mark.parametrize("slice_arcs", [2, 1_000_000])
+def test_personalized_pagerank_solves_the_linear_system(spark, slice_arcs):
     edges = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 6), (6, 4), (6, 7)]
     _, e = _graph(spark, edges)
     seeds = spark.createDataFrame([(1,), (5,), (42,)], "seed bigint")
-    got = pr.personalized_pagerank(e, seeds).collect()
+    got = pr.personalized_pagerank(e, seeds, slice_arcs=slice_arcs).collect()
     for seed in (1, 5):
         exact = _ppr_exact(list(range(1, 8)), edges, seed)
         scores = {r["id"]: r["score"] for r in got if r["seed"] == seed}
@@ -172,3 +173,22 @@ def test_pagerank_is_relatively_exact_far_down_a_chain(spark):
         walk[near, i] = 1 / len(near)
     exact = np.linalg.solve(np.eye(n) - 0.85 * walk, 0.15 * np.eye(n)[0])
     assert all(got[i] == pytest.approx(x, rel=1e-3) for i, x in enumerate(exact) if x > 1e-12)
+
+
+@pytest.mark.parametrize("slice_arcs", [1, 1_000_000])
+def test_pagerank_rounds_leave_the_arcs_in_place(spark, slice_arcs):
+    placed, hubs = pr._sliced(pr._transition_arcs(spark.range(99).selectExpr("id as src", "id + 1 as dst")), slice_arcs)
+    ws = Workspace(spark, "arcs")
+    hubs = ws.persist(hubs, "hubs") if slice_arcs == 1 else None
+    stored, table = ws.bucketed(placed, pr._place(hubs), "arcs")
+    state = ws.persist(spark.createDataFrame([(0, 0, 1.0, 0.0)], "seed bigint, v bigint, cur double, prev double"), "state")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pr._step(state, stored, hubs, 1.0, 0.85)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        ws.forget(table)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+    # One exchange moves the state to the arcs, one adds up the scores; the arcs are read as they lie.
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -44,3 +44,11 @@ def test_declared_schema_reader(spark, data_root):
     assert df.schema.simpleString() == (
         "struct<experiment_id:bigint,strategy:string,seq:bigint,arm:int,reward:double,logged_at:timestamp>"
     )
+
+
+def test_first_files_by_name(spark, tmp_path):
+    for name in ("b [2]", "a b", "d", "c+"):
+        (tmp_path / name).write_text(f"{ord(name[0])}\n")
+    for first, names in [(0, []), (2, ["a b", "b [2]"]), (9, ["a b", "b [2]", "c+", "d"])]:
+        got = read_key_lines(spark, str(tmp_path), first=first).collect()
+        assert sorted((r["file_name"], r["raw"]) for r in got) == [(n, str(ord(n[0]))) for n in names]
