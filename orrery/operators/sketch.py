@@ -237,3 +237,23 @@ def file_audit(lines: DataFrame) -> DataFrame:
         F.sum(F.when(ok, 0).otherwise(1)).cast("long").alias("n_rejected"),
         F.min("arr").alias("first_arrival"),
     )
+
+
+def rising_keys(items: DataFrame, k: int = 10) -> DataFrame:
+    """(week, rank, key, n_items, share, rise): the ``k`` keys of each week whose share of all items grew most over the week before.
+
+    ``items`` has key and arrived_at; weeks begin on Monday. A key without items
+    in the week before had a share of 0 there. Only keys that rose are ranked,
+    after rounding to 12 places, equal ones by key. Weeks after one without any
+    items have no rows.
+    """
+    counted = items.groupBy(F.to_date(F.date_trunc("week", "arrived_at")).alias("week"), "key").agg(F.count(F.lit(1)).alias("n_items"))
+    totals = counted.groupBy("week").agg(F.sum("n_items").alias("total"))
+    shares = counted.join(totals, "week").select("week", "key", "n_items", (F.col("n_items") / F.col("total")).alias("share"))
+    before = shares.select(F.date_add("week", 7).alias("week"), "key", F.col("share").alias("share_before"))
+    after_items = totals.select(F.date_add("week", 7).alias("week"))
+    rises = shares.join(after_items, "week", "left_semi").join(before, ["week", "key"], "left")
+    rises = rises.withColumn("rise", F.col("share") - F.coalesce("share_before", F.lit(0.0)))
+    place = F.row_number().over(Window.partitionBy("week").orderBy(F.round("rise", 12).desc(), "key"))
+    ranked = rises.where(F.round("rise", 12) > 0).withColumn("rank", place).where(F.col("rank") <= k)
+    return ranked.select("week", "rank", "key", "n_items", "share", "rise")

@@ -185,6 +185,11 @@ def sketch_guarantee_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return sk.guarantee_check(errors, int(n_items))
 
 
+def rising_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` keys of every week whose share of the stream grew most over the week before."""
+    return sk.rising_keys(staged(spark, _lines(spark, data_dir)[0].select("key", "arrived_at"), "items"), k)
+
+
 # Expected-result SQL (DuckDB, raw tables as views under their names) stating what
 # each deterministic key-stream job returns; the tests compare the jobs with it.
 
@@ -303,3 +308,18 @@ SELECT (SELECT count(*) FROM items) AS n_items, count(*) AS n_keys,
        (SELECT slope FROM fit) AS slope, (SELECT r_squared FROM fit) AS r_squared
 FROM err
 """
+
+RISING_KEYS_SQL = f"""
+WITH {LINES_CTE},
+c AS (SELECT CAST(date_trunc('week', arrived_at) AS DATE) AS week, key, count(*) AS n_items FROM items GROUP BY ALL),
+t AS (SELECT week, sum(n_items) AS total FROM c GROUP BY week),
+s AS (SELECT c.week, key, n_items, CAST(n_items AS DOUBLE) / CAST(total AS DOUBLE) AS share FROM c JOIN t ON t.week = c.week),
+r AS (
+    SELECT s.week, s.key, s.n_items, s.share, s.share - coalesce(b.share, 0) AS rise
+    FROM s LEFT JOIN s b ON b.key = s.key AND b.week = s.week - 7
+    WHERE s.week - 7 IN (SELECT week FROM t)
+)
+SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY round(rise, 12) DESC, key) AS INTEGER) AS rank, key, n_items, share, rise
+FROM r WHERE round(rise, 12) > 0
+QUALIFY rank <= 10
+"""
