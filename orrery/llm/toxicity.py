@@ -29,7 +29,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.runtime import Workspace
@@ -46,7 +47,7 @@ USUAL_VOTES = 0.03
 #: Inverse document frequencies, as logarithms, stop here: words this rare are all alike.
 RAREST = 4.0
 #: Examples in a block, and blocks that are compared at once.
-BLOCK, TOGETHER = 8, 32
+BLOCK, TOGETHER = 4, 64
 #: Terms in more than this share of the blocks go to a dense table of bounds, which is multiplied with many texts at once.
 COMMON = 0.1
 TEXTS = 64
@@ -208,9 +209,16 @@ class Model:
     shift: float = 0.0
     factor: float = 1.0
     _terms: Terms | None = field(init=False, default=None)
+    _shared: Broadcast | None = field(init=False, default=None)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_terms": None}
+        return self.__dict__ | {"_terms": None, "_shared": None}
+
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """Sent to the executors once. The calibration is not read there and may change."""
+        if self._shared is None:
+            self._shared = spark.sparkContext.broadcast(self)
+        return self._shared
 
     def vectors(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         if self._terms is None:
@@ -218,7 +226,7 @@ class Model:
         return [_vector(self._terms.counts(t), self.index.weights) for t in texts]
 
     def judge(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
-        """Score of each text and the ids of the examples that voted.
+        """Share of toxic votes on each text and the ids of the examples that voted.
 
         Squared cosines are votes for the examples' labels. A few votes for the
         share among all examples stand for what is usual.
@@ -229,8 +237,7 @@ class Model:
             for best, cosines in found:
                 votes = cosines * cosines
                 part = float((votes @ self.index.toxic[best] + USUAL_VOTES * self.share) / (votes.sum() + USUAL_VOTES))
-                odds = self.shift + self.factor * np.log(part / (1 - part)) if len(best) else 0.0
-                yield float(1 / (1 + np.exp(-odds))) if len(best) else self.lone_share, self.index.doc_ids[best].tolist()
+                yield part, self.index.doc_ids[best].tolist()
 
 
 def calibration(parts: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, float]:
@@ -313,7 +320,7 @@ def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None)
         seen = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             for text in batch["text"].to_pylist():
-                seen[list(known.counts(text))] += 1
+                seen[list(set().union(*map(known.__getitem__, set(_words(text)))))] += 1
                 seen[-1] += 1
         met = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(met, pa.int32()), pa.array(seen[met])], names=["term", "documents"])
@@ -357,7 +364,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     for such texts and have no evidence. Every row is kept. Columns of ``docs``
     with the new names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = model.shared(docs.sparkSession)
     text = F.col("text").cast("string")
 
     @F.pandas_udf("struct<score double, evidence array<long>>")
@@ -368,8 +375,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         return pd.DataFrame({"score": [s for s, _ in found], "evidence": [e for _, e in found]})
 
     judged = docs.withColumn("orrery_judged", judge(text))
+    part = F.col("orrery_judged.score")
+    calibrated = 1 / (1 + F.exp(-model.shift - model.factor * F.log(part / (1 - part))))
     return (
-        judged.withColumn("toxic_score", F.col("orrery_judged.score"))
+        judged.withColumn("toxic_score", F.when(F.size("orrery_judged.evidence") > 0, calibrated).otherwise(F.lit(model.lone_share)))
         .withColumn("toxic_evidence", F.col("orrery_judged.evidence"))
         .drop("orrery_judged")
     )
