@@ -19,7 +19,6 @@ import pickle
 import re
 import zlib
 from array import array
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -52,7 +51,11 @@ BLOCK, TOGETHER = 4, 64
 COMMON = 0.1
 TEXTS = 64
 _WORD = re.compile(r"[^\W_]+")
+#: Latin-1 characters outside words become spaces, so that most texts are split without a pattern.
+_LATIN = bytes(c if _WORD.fullmatch(chr(c)) else 32 for c in range(256))
 _BEGINNINGS = (4, 6)
+#: Terms that a word can have.
+_FORMS = 1 + len(_BEGINNINGS)
 #: A worker remembers the terms of this many words, none longer than a natural word.
 _REMEMBERED, _WORD_LENGTH = 200_000, 40
 
@@ -63,31 +66,56 @@ def _terms_of(word: str) -> list[int]:
 
 
 def _words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    try:
+        return text.encode("latin-1").translate(_LATIN).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return _WORD.findall(text)
 
 
 class Terms(dict):
-    """Numbers of the known terms in each word. ``hashes`` are those of all terms in ascending order."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.hashes = array("Q", hashes.tobytes())
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        at = ((bisect_left(self.hashes, h), h) for h in _terms_of(word))
-        found = tuple(i for i, h in at if i < len(self.hashes) and self.hashes[i] == h)
-        if len(self) < _REMEMBERED and len(word) <= _WORD_LENGTH:
-            self[word] = found
-        return found
-
-    def counts(self, text: str | None) -> dict[int, int]:
-        return Counter(chain.from_iterable(map(self.__getitem__, _words(text))))
+    """Finds the known terms in texts. ``hashes`` are those of all terms in ascending order; a term's number is its place there.
 
+    As a dictionary it holds each remembered word's row in a table of term numbers.
+    """
 
-def _vector(counts: dict[int, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms and their weighted values in a vector of length one."""
-    terms = np.fromiter(counts, np.int32, len(counts))
-    values = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * weights[terms]
-    return terms, (values / (np.linalg.norm(values) or 1)).astype(np.float32)
+    def __init__(self, hashes: np.ndarray):
+        self.numbers = dict(zip(hashes.tolist(), range(len(hashes))))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        self.table = array("i")
+
+    def __missing__(self, word: str) -> int:
+        row = len(self.table) // _FORMS
+        found = [self.numbers.get(h, -1) for h in _terms_of(word)]
+        self.table.extend(found + [-1] * (_FORMS - len(found)))
+        if len(word) <= _WORD_LENGTH:
+            self[word] = row
+        return row
+
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The text's known terms in ascending order, and how often each occurs."""
+        if len(self.table) > _FORMS * _REMEMBERED:
+            self._forget()
+        words = Counter(_words(text))
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        terms = np.frombuffer(self.table, np.int32).reshape(-1, _FORMS)[rows].ravel()
+        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), _FORMS)
+        order = np.argsort(terms, kind="stable")
+        order = order[np.searchsorted(terms[order], 0) :]
+        terms = terms[order]
+        first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][: len(terms)])
+        return terms[first], np.add.reduceat(times[order], first) if len(first) else first
+
+
+def _vectors(sizes: np.ndarray, terms: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted values of texts' terms, one text after the other, each text's as a vector of length one. ``sizes`` are above 0."""
+    values = (1 + np.log(times)) * weights[terms]
+    if len(sizes):
+        values /= np.repeat(np.sqrt(np.add.reduceat(values * values, np.cumsum(sizes) - sizes)), sizes)
+    return values.astype(np.float32)
 
 
 def _spread(starts: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -102,6 +130,7 @@ class Index:
     weights: np.ndarray  # of terms
     ends: np.ndarray  # of the examples' vectors
     terms: np.ndarray
+    times: np.ndarray
     values: np.ndarray
     toxic: np.ndarray
     doc_ids: np.ndarray
@@ -111,15 +140,16 @@ class Index:
     _common: tuple[np.ndarray, np.ndarray] | None = field(init=False, default=None)
 
     @classmethod
-    def of(cls, weights: np.ndarray, sizes: np.ndarray, terms: np.ndarray, values: np.ndarray, toxic: np.ndarray, doc_ids: np.ndarray) -> Index:
-        """From the examples' vectors, one after the other, and how many terms each has. Examples without terms are near nothing and stay out."""
+    def of(cls, weights: np.ndarray, sizes: np.ndarray, terms: np.ndarray, times: np.ndarray, toxic: np.ndarray, doc_ids: np.ndarray) -> Index:
+        """From the examples' terms and their times, one example after the other, and how many terms each has. Examples without terms are near nothing and stay out."""
         toxic, doc_ids, sizes = toxic[sizes > 0], doc_ids[sizes > 0], sizes[sizes > 0]
         starts = np.cumsum(sizes) - sizes
+        values = _vectors(sizes, terms, times, weights)
         # Examples with the same strongest term become neighbours, which keeps the bounds of their blocks low.
         strongest = np.array([terms[i + values[i : i + n].argmax()] for i, n in zip(starts.tolist(), sizes.tolist())], np.int64)
         order = np.lexsort((doc_ids, sizes, strongest))
         at = _spread(starts[order], sizes[order])
-        sizes, terms, values = sizes[order], terms[at], values[at]
+        sizes, terms, times, values = sizes[order], terms[at], times[at], values[at]
         block = np.repeat(np.arange(len(sizes)) // BLOCK, sizes)
         key = terms.astype(np.int64) << 32 | block
         by_key = np.argsort(key, kind="stable")
@@ -128,14 +158,14 @@ class Index:
         bounds = np.maximum.reduceat(values[by_key], first) if len(first) else values
         key = key[first]
         ends = np.cumsum(np.bincount(key >> 32, minlength=len(weights)))
-        return cls(weights, np.cumsum(sizes), terms, values, toxic[order], doc_ids[order], ends, (key & (1 << 32) - 1).astype(np.int32), bounds)
-
-    def __getstate__(self) -> bytes:
-        """Compressed, as every executor gets a copy."""
-        return zlib.compress(pickle.dumps(self.__dict__ | {"_common": None}), 1)
+        return cls(weights, np.cumsum(sizes), terms, times, values, toxic[order], doc_ids[order], ends, (key & (1 << 32) - 1).astype(np.int32), bounds)
 
-    def __setstate__(self, state: bytes) -> None:
-        self.__dict__.update(pickle.loads(zlib.decompress(state)))
+    def __reduce__(self) -> tuple:
+        """Only what the rest follows from, compressed, as every executor gets a copy. Terms ascend within an example, so their steps are small."""
+        sizes = np.diff(self.ends, prepend=0)
+        steps = np.diff(self.terms, prepend=0).astype(np.int32)
+        state = pickle.dumps((self.weights, sizes, steps, self.times.astype(np.int32), self.toxic, self.doc_ids))
+        return _unpacked, (zlib.compress(state, 1),)
 
     @property
     def blocks(self) -> int:
@@ -157,17 +187,17 @@ class Index:
     def limits(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """For each text and block, what no cosine can exceed."""
         row, table = self._table()
-        text = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
-        terms, values = (np.concatenate(x) for x in zip(*vectors))
-        common = row[terms] >= 0
-        x = np.zeros((len(vectors), len(table)), np.float32)
-        x[text[common], row[terms[common]]] = values[common]
-        text, terms, values = text[~common], terms[~common], values[~common]
-        begin = np.where(terms > 0, self.bound_ends[terms - 1], 0)
-        n = self.bound_ends[terms] - begin
-        at = _spread(begin, n)
-        rare = np.bincount(np.repeat(text * self.blocks, n) + self.bound_blocks[at], self.bounds[at] * np.repeat(values, n), len(vectors) * self.blocks)
-        return x @ table + rare.reshape(len(vectors), self.blocks) + 1e-5
+        common = np.zeros((len(vectors), len(table)), np.float32)
+        rare = np.empty((len(vectors), self.blocks), np.float32)
+        for i, (terms, values) in enumerate(vectors):
+            at_row = row[terms]
+            common[i, at_row[at_row >= 0]] = values[at_row >= 0]
+            terms, values = terms[at_row < 0], values[at_row < 0]
+            begin = np.where(terms > 0, self.bound_ends[terms - 1], 0)
+            n = self.bound_ends[terms] - begin
+            at = _spread(begin, n)
+            rare[i] = np.bincount(self.bound_blocks[at], self.bounds[at] * np.repeat(values, n), self.blocks)
+        return common @ table + rare + 1e-5
 
     def neighbours(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS, least: float = NEAR) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the k examples with the largest cosines from ``least`` to SAME, and the cosines to six places; of equal ones, those with the smaller ids."""
@@ -199,6 +229,11 @@ class Index:
             yield found, cosines
 
 
+def _unpacked(state: bytes) -> Index:
+    weights, sizes, steps, *rest = pickle.loads(zlib.decompress(state))
+    return Index.of(weights, sizes, np.cumsum(steps, dtype=np.int32), *rest)
+
+
 @dataclass
 class Model:
     hashes: np.ndarray  # of terms, ascending
@@ -223,7 +258,10 @@ class Model:
     def vectors(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         if self._terms is None:
             self._terms = Terms(self.hashes)
-        return [_vector(self._terms.counts(t), self.index.weights) for t in texts]
+        found = [self._terms.counts(t) for t in texts]
+        sizes = np.array([len(terms) for terms, _ in found], np.int64)
+        values = _vectors(sizes[sizes > 0], *(np.concatenate(x) for x in zip(*found)), self.index.weights)
+        return list(zip((terms for terms, _ in found), np.split(values, np.cumsum(sizes)[:-1])))
 
     def judge(self, texts: list[str | None]) -> Iterator[tuple[float, list[int]]]:
         """Share of toxic votes on each text and the ids of the examples that voted.
@@ -320,7 +358,7 @@ def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None)
         seen = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
             for text in batch["text"].to_pylist():
-                seen[list(set().union(*map(known.__getitem__, set(_words(text)))))] += 1
+                seen[known.counts(text)[0]] += 1
                 seen[-1] += 1
         met = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(met, pa.int32()), pa.array(seen[met])], names=["term", "documents"])
@@ -334,18 +372,18 @@ def fit(docs: DataFrame, labels: DataFrame, workspace: Workspace | None = None)
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Terms(shared.value)
         for batch in batches:
-            vectors = [_vector(known.counts(t), weights) for t in batch["text"].to_pylist()]
+            found = [known.counts(t) for t in batch["text"].to_pylist()]
             columns = [
                 batch["doc_id"].cast(pa.int64()),
                 batch["toxic"].cast(pa.int32()),
-                pa.array([t for t, _ in vectors], pa.list_(pa.int32())),
-                pa.array([v for _, v in vectors], pa.list_(pa.float32())),
+                pa.array([terms for terms, _ in found], pa.list_(pa.int32())),
+                pa.array([times for _, times in found], pa.list_(pa.int32())),
             ]
-            yield pa.record_batch(columns, names=["doc_id", "toxic", "terms", "values"])
+            yield pa.record_batch(columns, names=["doc_id", "toxic", "terms", "times"])
 
-    rows = examples.mapInArrow(sparse, "doc_id long, toxic int, terms array<int>, values array<float>").toArrow()
+    rows = examples.mapInArrow(sparse, "doc_id long, toxic int, terms array<int>, times array<int>").toArrow()
     sizes = pc.list_value_length(rows["terms"]).to_numpy().astype(np.int64)
-    flat = [pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "values")]
+    flat = [pc.list_flatten(rows[c]).to_numpy() for c in ("terms", "times")]
     model = Model(hashes, Index.of(weights, sizes, *flat, rows["toxic"].to_numpy().astype(float), rows["doc_id"].to_numpy()), n_toxic / n, n_toxic / n)
     del rows, flat
     # No example votes for itself, so the examples' own scores show how far votes can be trusted.

@@ -1,7 +1,10 @@
 """Toxicity on made-up texts, and the index against plain cosines."""
 
+import pickle
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -40,9 +43,10 @@ def test_index_finds_the_nearest(least):
     x = np.where(held > 0, 1 + np.log(np.maximum(held, 1)), 0) * weights
     x /= np.maximum(np.linalg.norm(x, axis=1), 1e-9)[:, None]
     ids = draw.permutation(500)
-    index = toxicity.Index.of(weights, (held > 0).sum(axis=1), np.nonzero(held)[1].astype(np.int32), x[held > 0].astype(np.float32), np.zeros(500), ids)
-    texts = [{int(t): int(draw.integers(1, 5)) for t in draw.choice(30, draw.integers(0, 6), replace=False)} for _ in range(300)]
-    vectors = [toxicity._vector(t, weights) for t in texts]
+    index = toxicity.Index.of(weights, (held > 0).sum(axis=1), np.nonzero(held)[1].astype(np.int32), held[held > 0], np.zeros(500), ids)
+    index = pickle.loads(pickle.dumps(index))
+    asked_terms = [draw.choice(30, draw.integers(0, 6), replace=False) for _ in range(300)]
+    vectors = [(t, toxicity._vectors(np.array([len(t)] if len(t) else [], int), t, draw.integers(1, 5, len(t)), weights)) for t in asked_terms]
     for (terms, values), (best, found) in zip(vectors, index.neighbours(vectors, least=least), strict=True):
         asked = np.zeros(30)
         asked[terms] = values
@@ -80,3 +84,15 @@ def test_odd_rows(spark):
         rows = toxicity.score(docs, model).collect()
         assert len(rows) == 4 and all(0 <= r.toxic_score <= 1 for r in rows)
     assert toxicity.score(docs.limit(0), model).count() == 0
+
+
+def test_terms_are_counted_in_any_script():
+    texts = ["Ab, ab_CD 12 straße!", "“Ab” — ab… 東京 ab", "", None, "x" * 100_000, "unknown words"]
+    known = sorted({h for t in texts[:2] for w in re.findall(r"[^\W_]+", (t or "").lower()) for h in toxicity._terms_of(w)})
+    terms = toxicity.Terms(np.array(known, np.uint64))
+    for _ in range(2):
+        for t in texts:
+            want = Counter(h for w in re.findall(r"[^\W_]+", (t or "").lower()) for h in toxicity._terms_of(w) if h in known)
+            found, times = terms.counts(t)
+            assert {known[i]: n for i, n in zip(found.tolist(), times.tolist(), strict=True)} == want
+    assert "x" * 100_000 not in terms
