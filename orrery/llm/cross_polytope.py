@@ -4,7 +4,8 @@ A table turns every vector, scaled to length one, by a pseudo-random rotation
 and files it under the signed axis that it then lies nearest to. The rotation
 is three rounds of random signs and a fast Hadamard transform, so it costs
 d log d. A query looks under its nearest axes in several tables; what it finds
-is ranked by the exact distance between the original vectors.
+is ranked by the exact distance between the original vectors. The few queries
+whose axes hold too few rows are compared with every row instead.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orrery.llm.nearest import BestLists, every, first_copies, matrix, search, valid_vectors
 from orrery.runtime import Workspace
@@ -65,7 +67,7 @@ def nearest_neighbours(
     score is the Euclidean distance between the original vectors in double
     precision; ties go to the smaller id. Zero vectors have no direction and take
     no part, nor do the rows that ``valid_vectors`` leaves out. Every other row is
-    filed. A query may get fewer than k rows only where its axes hold fewer.
+    filed. A query gets fewer than k rows only where the table has no more.
     Other columns are ignored; an empty table gives no rows.
     """
     ws = workspace or Workspace(rows.sparkSession, "cross-polytope")
@@ -102,21 +104,32 @@ def nearest_neighbours(
 
         return feed
 
-    return search(index, vectors.where(every(query_step)), k, searcher, "double", ws)
+    queries = vectors.where(every(query_step))
+    found = ws.persist(search(index, queries, k, searcher, "double", ws), "found")
+    possible = min(k, vectors.limit(k + 1).count() - 1)
+    lengths = found.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    short = queries.join(lengths, "id", "left").where(F.coalesce("n", F.lit(0)) < possible).select("id", "v")
+    short = ws.persist(short, "short")
+    if short.isEmpty():
+        return found
+    rest = search(index, short, k, _every_distance, "double", ws)
+    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(rest)
 
 
-def exact_neighbours(rows: DataFrame, id_column: str, vector_column: str, k: int, query_step: int) -> DataFrame:
-    """The same result from all pairs, to measure recall with."""
-    vectors = valid_vectors(rows, id_column, vector_column, zero=False)
+def _every_distance(queries: np.ndarray):
+    """Compares each query with every row."""
 
-    def searcher(queries: np.ndarray):
-        def feed(batch: pa.RecordBatch, best: BestLists) -> None:
-            ids, own = batch["id"].to_numpy(), matrix(batch["v"])
-            for q in range(len(queries)):
-                difference = own - queries[q]
-                best.add(np.full(len(ids), q), np.sqrt((difference * difference).sum(axis=1)), ids)
+    def feed(batch: pa.RecordBatch, best: BestLists) -> None:
+        ids, own = batch["id"].to_numpy(), matrix(batch["v"])
+        for q in range(len(queries)):
+            difference = own - queries[q]
+            best.add(np.full(len(ids), q), np.sqrt((difference * difference).sum(axis=1)), ids)
+
+    return feed
 
-        return feed
 
+def exact_neighbours(rows: DataFrame, id_column: str, vector_column: str, k: int, query_step: int) -> DataFrame:
+    """The same result from all pairs, to measure recall with."""
+    vectors = valid_vectors(rows, id_column, vector_column, zero=False)
     ws = Workspace(rows.sparkSession, "exact-neighbours")
-    return search(vectors, vectors.where(every(query_step)), k, searcher, "double", ws)
+    return search(vectors, vectors.where(every(query_step)), k, _every_distance, "double", ws)

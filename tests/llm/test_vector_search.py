@@ -61,3 +61,13 @@ def test_few_and_no_rows(spark):
     assert [i for i, _ in lists(pivot_search.largest_inner_products(few, "vec_id", "embedding"))[0]] == [2, 1]
     for search in (cross_polytope.nearest_neighbours, pivot_search.largest_inner_products):
         assert search(few.limit(0), "vec_id", "embedding").count() == 0
+
+
+def test_isolated_queries_get_whole_lists(spark):
+    draw = np.random.default_rng(5)
+    x = 1 + draw.normal(size=(3000, 16)) * 0.01
+    x[0] = -1  # opposite to all others
+    found = lists(cross_polytope.nearest_neighbours(table(spark, x), "vec_id", "embedding", k=10, query_step=1000))
+    away = np.sqrt(((x - x[0]) ** 2).sum(axis=1))
+    assert [i for i, _ in found[0]] == [i for i in np.argsort(away, kind="stable") if i][:10]
+    assert {len(f) for f in found.values()} == {10} and len(found) == 3
