@@ -30,8 +30,11 @@ BLOCK_DOCUMENTS = 4096
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_BYTES = 4096
 DICTIONARY_BYTES = 1 << 16
-#: A worker forgets its remembered words beyond this number.
-REMEMBERED_WORDS = 1_500_000
+#: A worker forgets what it remembers of texts beyond this many bytes, and remembers no piece longer than a natural word.
+REMEMBERED_BYTES = 250_000_000
+LONGEST_REMEMBERED = 40
+#: What an entry takes beside its characters and ids.
+_ENTRY_BYTES = 180
 
 _BLOCKS = (
     "shard int, block int, dictionary_hash string, start long, n_tokens long, first_id long, last_id long, "
@@ -56,11 +59,16 @@ class _Remembered(dict):
 
     def __init__(self, make):
         self.make = make
+        self.bytes = 0
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self[key] = self.make(key)
+        ids = self.make(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if self.bytes > REMEMBERED_BYTES:
+                self.clear()
+                self.bytes = 0
+            self[key] = ids
+            self.bytes += _ENTRY_BYTES + 2 * len(key) + len(ids)
         return ids
 
 

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from orrery.llm import token_store
+from orrery.llm.queries import tokenizer_settings
 
 TEXTS = {
     5: "Hello there, don't stop.\nNew  line\t\ttabs \n\n end ",
@@ -71,3 +72,12 @@ def test_dictionary_is_trained_and_checked(spark, tmp_path, settings):
     about = spark.read.parquet(str(tmp_path / "s/dictionary")).first()
     assert len(about.content) > 0
     assert {r.dictionary_hash for r in spark.read.parquet(str(tmp_path / "s/blocks")).collect()} == {about.hash}
+
+
+def test_memory_of_pieces_is_bounded(monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED_BYTES", 20_000)
+    encode = token_store.Encoder(tokenizer_settings())
+    for i in range(300):
+        text = f"東京{i}" * 500 + f" word{i} wörd{i}, plain " + "z" * i
+        assert encode(text) == encode.serialize(encode.tokenizer.encode(text, add_special_tokens=False).ids)
+        assert sum(map(len, encode.chunks)) < 20_000
