@@ -97,9 +97,17 @@ def packing_input(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return docs.select("doc_id", length.alias("length"), "source", F.xxhash64(plain).alias("cluster"))
 
 
+def near_copies_as_clusters(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``items`` with near-duplicate components as clusters; rows without a doc_id keep the cluster they have."""
+    near = simhash.near_duplicates(docs).groupBy(F.col("doc_id").alias("near_id")).agg(F.min("component_id").alias("component"))
+    joined = items.join(near, items.doc_id == near.near_id, "left")
+    return joined.withColumn("cluster", F.coalesce("component", "cluster")).select(*items.columns)
+
+
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place of every document in training sequences of 4096 token ids."""
-    return packing.pack(packing_input(_table(spark, data_dir, "documents"), tokenizer_settings()))
+    """Place of every document in training sequences of 4096 token ids, near duplicates apart."""
+    docs = _table(spark, data_dir, "documents")
+    return packing.pack(near_copies_as_clusters(docs, packing_input(docs, tokenizer_settings())))
 
 
 def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from orrery.llm import mixing, packing
-from orrery.llm.queries import packing_input, tokenizer_settings
+from orrery.llm.queries import near_copies_as_clusters, packing_input, tokenizer_settings
 from orrery.runtime import Workspace
 
 
@@ -77,3 +77,15 @@ def test_packing_loses_nothing_and_keeps_conflicts_apart(spark):
 def test_search_goes_on_to_the_tightest_compatible_bin():
     # 60 and 50 open two bins; the next 40 fits the first exactly but shares its cluster.
     assert packing.best_fit([60, 50, 40, 30], [0, 1, 2, 3], [0, 1, 0, 2], 100, 1) == [0, 1, 1, 0]
+
+
+def test_near_copies_never_share_a_sequence(spark):
+    draw = random.Random(8)
+    text = " ".join(draw.choices([f"w{i}" for i in range(900)], k=700))
+    rows = [(i, text + (f" end{i}" if i % 2 else ""), f"s{i}") for i in range(12)] + [(100 + i, f"other text {i} " * 9, "s") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    items = near_copies_as_clusters(docs, packing_input(docs, tokenizer_settings()))
+    component = {r.doc_id: r.cluster for r in items.collect()}
+    assert len(component) == 24 and len({component[i] for i in range(12)}) < 6
+    placed = {(r.sequence_id, component[r.doc_id]) for r in packing.pack(items).collect()}
+    assert len(placed) == packing.pack(items).count()
