@@ -75,6 +75,11 @@ def degree_norms(r: DataFrame, side: str) -> DataFrame:
     )
 
 
+def total_weights(r: DataFrame, side: str) -> DataFrame:
+    """(side, total): summed weight of each member's or show's cells; with weights of 1 that is its degree."""
+    return r.groupBy(side).agg(F.sum("weight").alias("total"))
+
+
 def _cosine(overlap: str, da: str, db: str) -> F.Column:
     return F.col(overlap) / F.sqrt(F.col(da).cast("double") * F.col(db).cast("double"))
 
@@ -102,7 +107,7 @@ def weighted_show_similarity(r: DataFrame, chunk: int = 4096) -> DataFrame:
     left = r.select("member_id", F.col("show_id").alias("a"), F.col("weight").alias("wa"))
     right = r.select("member_id", F.col("show_id").alias("b"), F.col("weight").alias("wb"))
     co = sliced_join(left, right, "member_id", chunk).groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("shared"))
-    total = r.groupBy("show_id").agg(F.sum("weight").alias("total"))
+    total = total_weights(r, "show_id")
     return (
         co.join(total.select(F.col("show_id").alias("a"), F.col("total").alias("ta")), "a")
         .join(total.select(F.col("show_id").alias("b"), F.col("total").alias("tb")), "b")
@@ -150,24 +155,31 @@ def member_similarity(r: DataFrame, targets: DataFrame, chunk: int = 4096) -> Da
 def user_user_scores(r: DataFrame, targets: DataFrame, chunk: int = 4096) -> DataFrame:
     """(member_id, show_id, score): summed similarity to the target of every viewer of the show.
 
-    A similarity is itself a sum over shared shows, so the sum over viewers is
-    taken first: m(j, i) adds 1 / sqrt(deg(v)) for every viewer v of both j and i,
-    and a target's score of show i adds m(j, i) over its own shows j. Members are
-    never paired with members.
+    Two members are as similar as the products of the weights they give the same
+    shows, divided by the square root of both members' total weights; a viewer
+    counts by the weight they give the show. A similarity is itself a sum over
+    shared shows, so the sum over viewers is taken first: m(j, i) adds
+    w(v, j) * w(v, i) / sqrt(total(v)) for every viewer v of both j and i, and a
+    target u's score of show i adds w(u, j) * m(j, i) over its own shows j.
+    Members are never paired with members.
     """
-    mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi").select("member_id", "show_id")
+    mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi").select("member_id", "show_id", "weight")
     watched = mine.select("show_id").distinct()
-    norms = degree_norms(r, "member_id").select("member_id", "norm")
-    weighted = r.join(watched, "show_id", "left_semi").join(norms, "member_id").select("member_id", F.col("show_id").alias("j"), "norm")
+    norms = total_weights(r, "member_id").select("member_id", F.pow("total", F.lit(-0.5)).alias("norm"))
+    weighted = (
+        r.join(watched, "show_id", "left_semi")
+        .join(norms, "member_id")
+        .select("member_id", F.col("show_id").alias("j"), (F.col("weight") * F.col("norm")).alias("part"))
+    )
     shared = (
-        sliced_join(weighted, r.select("member_id", "show_id"), "member_id", chunk)
+        sliced_join(weighted, r.select("member_id", "show_id", "weight"), "member_id", chunk)
         .groupBy("j", "show_id")
-        .agg(F.sum("norm").alias("m"))
+        .agg(F.sum(F.col("part") * F.col("weight")).alias("m"))
     )
     scores = (
-        sliced_join(shared, mine.select("member_id", F.col("show_id").alias("j")), "j", chunk)
+        sliced_join(shared, mine.select("member_id", F.col("show_id").alias("j"), "weight"), "j", chunk)
         .groupBy("member_id", "show_id")
-        .agg(F.sum("m").alias("total"))
+        .agg(F.sum(F.col("m") * F.col("weight")).alias("total"))
     )
     return scores.join(norms, "member_id").select("member_id", "show_id", (F.col("total") * F.col("norm")).alias("score")).where(
         F.col("score") > 0
@@ -186,19 +198,21 @@ def bipartite_graph(r: DataFrame) -> DataFrame:
 def show_walk_matrix(r: DataFrame) -> DataFrame:
     """(src, dst, w): the show-to-show step of a walk through one common viewer.
 
-    w = sum over members m who watched both shows of 1 / (deg(m) * deg(src)),
-    so the weights leaving each show sum to 1. Like the show similarity it has
-    at most catalogue^2 entries whatever the number of members.
+    The walk leaves members and shows along their cells in proportion to the
+    weights: w = sum over members m who watched both shows of
+    weight(m, src) * weight(m, dst) / (total(m) * total(src)), so the steps leaving
+    each show sum to 1. Like the show similarity it has at most catalogue^2 entries
+    whatever the number of members.
     """
-    md = r.groupBy("member_id").agg(F.count(F.lit(1)).alias("dm"))
-    sd = r.groupBy("show_id").agg(F.count(F.lit(1)).alias("ds"))
-    rm = r.select("member_id", "show_id").join(md, "member_id")
+    md = total_weights(r, "member_id").withColumnRenamed("total", "dm")
+    sd = total_weights(r, "show_id").withColumnRenamed("total", "ds")
+    rm = r.select("member_id", "show_id", "weight").join(md, "member_id")
     pairs = sliced_join(
-        rm.select("member_id", F.col("show_id").alias("src"), "dm"),
-        r.select("member_id", F.col("show_id").alias("dst")),
+        rm.select("member_id", F.col("show_id").alias("src"), (F.col("weight") / F.col("dm")).alias("part")),
+        r.select("member_id", F.col("show_id").alias("dst"), "weight"),
         "member_id",
     )
-    summed = pairs.groupBy("src", "dst").agg(F.sum(F.lit(1.0) / F.col("dm")).alias("w"))
+    summed = pairs.groupBy("src", "dst").agg(F.sum(F.col("part") * F.col("weight")).alias("w"))
     return summed.join(sd.select(F.col("show_id").alias("src"), "ds"), "src").select(
         "src", "dst", (F.col("w") / F.col("ds")).alias("w")
     )
@@ -215,18 +229,18 @@ def pagerank_scores(
     restarted at each target member and read at the shows.
 
     Every walk alternates members and shows, so the show scores of target u
-    solve p = b_u + d^2 W p with b_u(s) = d (1 - d) / deg(u) on u's own shows;
-    hence p = G b_u with the target-independent kernel G = (I - d^2 W)^-1, and
-    score(u, s) = d (1 - d) / deg(u) * sum over u's shows s' of G(s, s'),
+    solve p = b_u + d^2 W p with b_u(s) = d (1 - d) * weight(u, s) / total(u) on u's
+    own shows; hence p = G b_u with the target-independent kernel
+    G = (I - d^2 W)^-1, and score(u, s) = sum over u's shows s' of b_u(s') G(s, s'),
     an item-based score with G (:func:`walk_kernel`) in place of the similarity.
     """
     ws = workspace or Workspace(r.sparkSession, "walk-kernel")
     walk = ws.persist(show_walk_matrix(r), "walk")
     kernel = ws.persist(walk_kernel(walk, damping * damping, ws, block_shows), "kernel")
-    mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi").select("member_id", "show_id")
-    du = mine.groupBy("member_id").agg(F.count(F.lit(1)).alias("du"))
+    mine = r.join(targets.select("member_id").distinct(), "member_id", "left_semi").select("member_id", "show_id", "weight")
+    du = total_weights(mine, "member_id").withColumnRenamed("total", "du")
     restart = mine.join(du, "member_id").select(
-        "member_id", F.col("show_id").alias("src"), (F.lit(damping * (1.0 - damping)) / F.col("du")).alias("b")
+        "member_id", F.col("show_id").alias("src"), (F.lit(damping * (1.0 - damping)) * F.col("weight") / F.col("du")).alias("b")
     )
     scores = sliced_join(kernel, restart, "src").groupBy("member_id", F.col("dst").alias("show_id")).agg(
         F.sum(F.col("b") * F.col("g")).alias("score")

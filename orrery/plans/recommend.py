@@ -94,9 +94,9 @@ def pagerank_scores(spark: SparkSession, data_dir: str, damping: float = 0.85) -
     return rc.pagerank_scores(r, _targets(spark, data_dir)[0], damping=damping, workspace=ws)
 
 
-def _scores(method: str, r: DataFrame, targets: DataFrame, ws: Workspace) -> DataFrame:
+def _scores(method: str, r: DataFrame, targets: DataFrame, ws: Workspace, weighted: bool = False) -> DataFrame:
     if method == "item-item":
-        return rc.item_item_scores(r, targets)
+        return rc.item_item_scores(r, targets, rc.weighted_show_similarity(r) if weighted else None)
     if method == "user-user":
         return rc.user_user_scores(r, targets)
     if method == "page-rank":
@@ -185,13 +185,14 @@ def precision_at_k(spark: SparkSession, data_dir: str, max_k: int = MAX_K) -> Da
     return rc.precision_at_k(ranked, truth)
 
 
-def _curves(spark: SparkSession, data_dir: str, max_k: int, ws: Workspace) -> DataFrame:
-    r, shows = _matrix(spark, data_dir)
+def _curves(
+    spark: SparkSession, data_dir: str, max_k: int, ws: Workspace, r: DataFrame, shows: DataFrame, weighted: bool = False
+) -> DataFrame:
     targets, truth = _targets(spark, data_dir)
     targets = ws.persist(targets, "targets")
     stacked = None
     for method in METHODS:
-        ranked = rc.rank_all_items(_scores(method, r, targets, ws), targets, shows, max_k)
+        ranked = rc.rank_all_items(_scores(method, r, targets, ws, weighted), targets, shows, max_k)
         part = rc.precision_at_k(ranked, truth).select(F.lit(method).alias("method"), "*")
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked
@@ -199,13 +200,30 @@ def _curves(spark: SparkSession, data_dir: str, max_k: int, ws: Workspace) -> Da
 
 def compare_recommenders(spark: SparkSession, data_dir: str, max_k: int = MAX_K, out_dir: str | None = None) -> DataFrame:
     """Precision-at-k curves of the three recommenders from one clean matrix, written out."""
-    curves = _curves(spark, data_dir, max_k, Workspace(spark, "compare"))
+    curves = _curves(spark, data_dir, max_k, Workspace(spark, "compare"), *_matrix(spark, data_dir))
     return write_result(spark, curves, out_dir, "compare_recommenders", "curves")
 
 
 def mean_precision_by_method(spark: SparkSession, data_dir: str, max_k: int = MAX_K) -> DataFrame:
     """Precision at each cut-off averaged over judged members, per recommender."""
-    return rc.mean_precision(_curves(spark, data_dir, max_k, Workspace(spark, "compare")))
+    return rc.mean_precision(_curves(spark, data_dir, max_k, Workspace(spark, "compare"), *_matrix(spark, data_dir)))
+
+
+def watch_time_weighting_study(spark: SparkSession, data_dir: str, max_k: int = MAX_K, out_dir: str | None = None) -> DataFrame:
+    """Mean precision of the three recommenders when seconds watched weight the interactions, beside that without weights.
+
+    Sessions of missing or unknown shows and those with absurd seconds go to the
+    quarantine; the comparison is written out.
+    """
+    job = "watch_time_weighting_study"
+    sessions, shows = _timed_sessions(spark, data_dir, out_dir, job)
+    seconds = staged(spark, rc.watch_time_matrix(sessions), "matrix")
+    weighted = rc.mean_precision(_curves(spark, data_dir, max_k, Workspace(spark, "weighted"), seconds, shows, weighted=True))
+    plain = mean_precision_by_method(spark, data_dir, max_k)
+    both = weighted.select("method", "k", F.col("mean_precision").alias("weighted_precision")).join(
+        plain.select("method", "k", F.col("mean_precision").alias("plain_precision")), ["method", "k"]
+    )
+    return write_result(spark, both, out_dir, job, "comparison")
 
 
 # Expected-result SQL (DuckDB, raw tables as views under their names) stating what

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from orrery.operators import bandits as bd
 from orrery.operators import recommend as rc
 from orrery.operators import regression as rg
 from orrery.plans import bandits, recommend
+from orrery.runtime import Workspace
 from tests.conftest import duck_views
 from tests.helpers import assert_same_rows
 
@@ -64,3 +66,37 @@ def test_two_points_give_only_the_line(spark):
 def test_value_of_an_unplayed_arm_is_null(spark):
     row = spark.range(1).select(bd.ucb_value(F.lit(0.5), F.lit(0), F.lit(3), 0.5).alias("v")).first()
     assert row["v"] is None
+
+
+@pytest.mark.parametrize("unit", [1.0, 60.0])
+def test_weights_in_every_recommender(spark, unit):
+    draw = np.random.default_rng(6)
+    w = np.where(draw.random((25, 9)) < 0.4, draw.integers(1, 5000, (25, 9)), 0) / unit
+    r = spark.createDataFrame([(i, j, float(w[i, j])) for i, j in np.argwhere(w).tolist()], "member_id long, show_id long, weight double")
+    members, shows = w.sum(axis=1), w.sum(axis=0)
+    step = np.zeros((34, 34))
+    step[:25, 25:], step[25:, :25] = w / np.maximum(members, 1e-9)[:, None], (w / shows).T
+    norm = np.where(members > 0, np.maximum(members, 1e-9) ** -0.5, 0)
+    expected = {
+        "item-item": w @ ((w.T @ w) / np.sqrt(np.outer(shows, shows))),
+        "user-user": (norm[:, None] * (w @ w.T) * norm) @ w,
+        "page-rank": np.linalg.solve(np.eye(34) - 0.85 * step.T, 0.15 * np.eye(34))[25:, :25].T,
+    }
+    targets = spark.createDataFrame([(i,) for i in range(0, 25, 3)], "member_id long")
+    for method, want in expected.items():
+        got = recommend._scores(method, r, targets, Workspace(spark, "weights"), weighted=True).collect()
+        assert {(s.member_id, s.show_id) for s in got} == {(i, j) for i, j in np.argwhere(want > 0).tolist() if i % 3 == 0}
+        assert all(s.score == pytest.approx(want[s.member_id, s.show_id], rel=1e-8) for s in got)
+
+
+def test_weighting_study_beside_plain_precision(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    got = {(r.method, r.k): r for r in recommend.watch_time_weighting_study(spark, folder, 5, str(tmp_path / "out")).collect()}
+    plain = {(r.method, r.k): r.mean_precision for r in recommend.mean_precision_by_method(spark, folder, 5).collect()}
+    assert got.keys() == plain.keys() and len(got) == 15
+    assert all(got[key].plain_precision == pytest.approx(plain[key]) for key in plain)
+    # By item similarity the first five are those that the watch-time ranking lists.
+    top = recommend.top_shows_by_watch_time(spark, folder, 5, str(tmp_path / "top"))
+    truth = spark.read.parquet(f"{folder}/watch_truth.parquet").select("member_id", "show_id").distinct()
+    hits = top.join(truth, ["member_id", "show_id"]).count()
+    assert got["item-item", 5].weighted_precision == pytest.approx(hits / top.count())
