@@ -208,9 +208,17 @@ def component_sizes(components: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def reachable_from(edges: DataFrame, seed: int, workspace: Workspace | None = None) -> DataFrame:
+#: Hops that a breadth-first search goes before it is cheaper to contract the whole graph.
+SEARCH_HOPS = 12
+
+
+def reachable_from(edges: DataFrame, seed: int, workspace: Workspace | None = None, max_hops: int = SEARCH_HOPS) -> DataFrame:
     """(id) of every vertex connected to ``seed``, by breadth-first search.
 
+    Social graphs are few hops wide. Where the search has not ended after
+    ``max_hops``, the component comes from :func:`connected_components` instead,
+    whose rounds grow with the logarithm of the graph and not with its width.
+
     The visited set is one append-only table partitioned by hop: round k joins
     the hop-k partition (the frontier) to the arcs, drops vertices already
     seen and appends the rest as hop k + 1, so each round writes once and
@@ -238,4 +246,9 @@ def reachable_from(edges: DataFrame, seed: int, workspace: Workspace | None = No
         hop += 1
         if spark.read.parquet(path).where(F.col("hop") == hop).limit(1).count() == 0:
             break
+        if hop >= max_hops:
+            ends = a.select(F.col("src").alias("id")).distinct()
+            labels = ws.persist(connected_components(ends, edges, ws), "labels")
+            own = labels.where(F.col("id") == seed).select("component")
+            return labels.join(F.broadcast(own), "component", "left_semi").select("id")
     return spark.read.parquet(path).select("id")

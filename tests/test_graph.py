@@ -192,3 +192,11 @@ def test_pagerank_rounds_leave_the_arcs_in_place(spark, slice_arcs):
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan
     # One exchange moves the state to the arcs, one adds up the scores; the arcs are read as they lie.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_component_of_a_long_chain(spark):
+    n = 3000
+    chain = spark.range(n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    apart = spark.createDataFrame([(n + 5, n + 6)], "src long, dst long")
+    found = g.reachable_from(chain.unionByName(apart), n // 2, max_hops=2)
+    assert found.agg(F.count("*"), F.min("id"), F.max("id")).first()[:] == (n + 1, 0, n)
