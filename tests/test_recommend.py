@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -98,3 +100,25 @@ def test_slicing_hot_keys_does_not_change_scores(spark):
     assert sorted(tuple(x) for x in rc.show_similarity(r, chunk=1).collect()) == sorted(
         tuple(x) for x in rc.show_similarity(r).collect()
     )
+
+
+def test_watch_time_scores_match_the_weighted_similarity(spark):
+    r, _ = _matrix(spark)
+    r = r.withColumn("weight", 60.0 + r.member_id * 7 + r.show_id % 5)
+    targets = spark.createDataFrame([(1,), (3,), (6,)], "member_id bigint")
+    joined = {(x[0], x[1]): x[2] for x in rc.item_item_scores(r, targets, rc.weighted_show_similarity(r)).collect()}
+    assert {(x[0], x[1]): x[2] for x in rc.item_item_scores(r, targets, weighted=True).collect()} == pytest.approx(joined)
+
+
+@pytest.mark.parametrize("score", [rc.item_item_scores, rc.user_user_scores, rc.pagerank_scores])
+def test_rankings_write_no_more_than_the_viewings_need(spark, score):
+    # Made-up viewings of 700 shows, each with its neighbours; whole tables of shows by shows would have 490,000 entries.
+    r = spark.createDataFrame([(m, (m * 3 + i) % 700, 1.0) for m in range(700) for i in range(4)], "member_id bigint, show_id bigint, weight double")
+    targets = spark.createDataFrame([(5,), (6,)], "member_id bigint")
+    shows = r.select("show_id").distinct()
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).parent
+    before = sum(f.stat().st_size for f in root.rglob("*.parquet"))
+    some = rc.rank_all_items(score(r, targets, best=4), targets, shows, 4)
+    ranks = {(x["member_id"], x["rank"]): x["show_id"] for x in some.collect()}
+    assert sum(f.stat().st_size for f in root.rglob("*.parquet")) - before < 1_000_000
+    assert ranks == {(x["member_id"], x["rank"]): x["show_id"] for x in rc.rank_all_items(score(r, targets), targets, shows, 4).collect()}
