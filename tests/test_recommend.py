@@ -122,3 +122,15 @@ def test_rankings_write_no_more_than_the_viewings_need(spark, score):
     ranks = {(x["member_id"], x["rank"]): x["show_id"] for x in some.collect()}
     assert sum(f.stat().st_size for f in root.rglob("*.parquet")) - before < 1_000_000
     assert ranks == {(x["member_id"], x["rank"]): x["show_id"] for x in rc.rank_all_items(score(r, targets), targets, shows, 4).collect()}
+
+
+@pytest.mark.parametrize("panel", [256, 2], ids=["one panel", "several panels"])
+def test_shelves_need_few_of_the_scores(spark, monkeypatch, panel):
+    # Made-up viewings: 60 shows of two genres, each member watches six of them.
+    monkeypatch.setattr("orrery.operators.co_viewing.PANEL_MEMBERS", panel)
+    r = spark.createDataFrame([(m, (m * m + 7 * i * i) % 60, 1.0) for m in range(90) for i in range(6)], "member_id bigint, show_id bigint, weight double")
+    shows = spark.createDataFrame([(s, "ab"[s % 2], f"made-up title {s}") for s in range(60)], "show_id bigint, genre string, title string")
+    every, some = rc.item_item_scores(r, r), rc.item_item_scores(r, r, best=1, shelves=shows)
+    assert some.count() < every.count() / 2
+    want, got = ({x[:5]: x["score"] for x in rc.genre_shelves(scores, r, shows, 1).collect()} for scores in (every, some))
+    assert got == pytest.approx(want) and len(got) == 180
