@@ -134,3 +134,15 @@ def test_top_k_does_not_depend_on_what_counts_as_a_hub(spark):
         assert sorted(map(tuple, everyone.collect())) == expected(list(friends), set())
         some = fr.recommend_friends(edges, k=3, users=chosen, shown=chosen, hub_degree=hub_degree)
         assert sorted(map(tuple, some.collect())) == expected([u for u in range(1, 20) if u in friends], shown)
+
+
+def test_no_pairs_are_formed_through_hubs(spark, monkeypatch):
+    # Made-up graph: member 0 is a friend of all others, who know only the next one besides.
+    edges = spark.createDataFrame([(0, i) for i in range(1, 40)] + [(i, i + 1) for i in range(1, 39)], "src bigint, dst bigint")
+    formed, form = [], fr.shared_friend_pairs
+    monkeypatch.setattr(fr, "shared_friend_pairs", lambda *args, **named: formed.append(form(*args, **named)) or formed[-1])
+    got = {(r["user_id"], r["rank"]): r["candidate_id"] for r in fr.recommend_friends(edges, k=3, hub_degree=10).collect()}
+    assert formed and not any(pairs.where("via = 0").count() for pairs in formed)
+    # Those two places away share another friend too; then come the smallest ids that the hub knows.
+    assert [got[20, rank] for rank in (1, 2, 3)] == [18, 22, 1]
+    assert [got[1, rank] for rank in (1, 2, 3)] == [3, 4, 5]
