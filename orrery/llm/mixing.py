@@ -8,6 +8,7 @@ proportion to the weights.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +21,14 @@ from orrery.llm.token_store import Encoder
 from orrery.runtime import Workspace
 
 TOPICS = 6
-#: Topics are centres of about this many documents.
-SAMPLE_DOCUMENTS = 2000
+#: The search for topics begins among about this many profiles and goes on for so many rounds over every document.
+FIRST_PROFILES = 2000
+ROUNDS = 3
 _BUCKETS = 1024
+# Profiles hold whole numbers up to this, so that their sums don't depend on the order of the rows.
+_WHOLE = 65535
+# Profiles compared at once.
+_CHUNK = 2048
 MAX_SWEEPS = 12
 TOLERANCE = 1e-3
 
@@ -31,58 +37,118 @@ def profile(text: str | None) -> np.ndarray:
     """Relative frequencies, as square roots, of hashed runs of three bytes; all zero for less than three."""
     b = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
     if len(b) < 3:
-        return np.zeros(_BUCKETS)
+        return np.zeros(_BUCKETS, np.uint16)
     keys = (b[:-2] * 961 + b[1:-1] * 31 + b[2:]) * np.uint32(2654435761) >> np.uint32(22)
-    return np.sqrt(np.bincount(keys, minlength=_BUCKETS) / len(keys))
+    return np.rint(np.sqrt(np.bincount(keys, minlength=_BUCKETS) / len(keys)) * _WHOLE).astype(np.uint16)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS) -> tuple[dict[str | None, np.ndarray], np.ndarray]:
-    """Each language's mean profile, and topic centres of what texts differ by within their language."""
-    total = max(docs.count(), 1)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) < int(min(1.0, SAMPLE_DOCUMENTS / total) * (1 << 30)))
+def _nearest(x: np.ndarray, means: np.ndarray, lang: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The centre nearest to what each profile differs by from the mean of its language, a row of ``means``."""
+    return (((centres * centres).sum(axis=1) + 2 * means @ centres.T)[lang] - 2 * x @ centres.T).argmin(axis=1)
+
+
+def _judged(profiles: pa.Array, langs: pa.Array, means: dict[str, np.ndarray], centres: np.ndarray) -> Iterator[tuple[list[str], np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows at a time: the languages, each row's place among them, its profile and its topic."""
+    coded = langs.fill_null("").dictionary_encode()
+    names, lang = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    known = np.array([means.get(la, np.zeros(_BUCKETS)) for la in names])
+    first = np.frombuffer(profiles.buffers()[1], np.int32)[profiles.offset] if len(profiles) else 0
+    whole = np.frombuffer(profiles.buffers()[2], np.uint16, len(profiles) * _BUCKETS, int(first)) if len(profiles) else np.zeros(0, np.uint16)
+    for at in range(0, len(profiles), _CHUNK):
+        x = whole.reshape(-1, _BUCKETS)[at : at + _CHUNK].astype(float)
+        some = lang[at : at + _CHUNK]
+        yield names, some, x, _nearest(x, known, some, centres)
+
+
+_SUMS = "lang string, topic int, n long, total binary"
+
+
+def _sums(profiles: DataFrame, means: dict[str, np.ndarray], centres: np.ndarray) -> list[tuple[str, int, int, np.ndarray]]:
+    """Each language's and nearest centre's number of documents and sum of profiles."""
+
+    def table(found: dict[tuple[str, int], list]) -> dict[str, list]:
+        return {
+            "lang": [la for la, _ in found],
+            "topic": pa.array([c for _, c in found], pa.int32()),
+            "n": pa.array([n for n, _ in found.values()], pa.int64()),
+            "total": pa.array([t.tobytes() for _, t in found.values()], pa.binary()),
+        }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple[str, int], list] = {}
         for batch in batches:
-            yield pa.record_batch(
-                [batch["lang"], pa.array([profile(t) for t in batch["text"].to_pylist()], pa.list_(pa.float64()))], names=["lang", "profile"]
-            )
-
-    rows = sample.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    rows = sorted((r["lang"] or "", r["profile"]) for r in rows.mapInArrow(run, "lang string, profile array<double>").collect())
-    if not rows:
+            for names, lang, x, topic in _judged(batch["profile"], batch["lang"], means, centres):
+                groups, sizes = np.unique(lang * len(centres) + topic, return_counts=True)
+                totals = (groups[:, None] == lang * len(centres) + topic).astype(float) @ x
+                for g, n, total in zip(groups.tolist(), sizes.tolist(), totals):
+                    own = found.setdefault((names[g // len(centres)], g % len(centres)), [0, np.zeros(_BUCKETS)])
+                    own[0] += n
+                    own[1] += total
+        if found:
+            yield pa.record_batch(table(found))
+
+    def merge(parts: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(t, float) for t in parts["total"].to_pylist()], axis=0)
+        return pa.table(table({(parts["lang"][0].as_py(), parts["topic"][0].as_py()): [sum(parts["n"].to_pylist()), total]}))
+
+    merged = profiles.select("lang", "profile").mapInArrow(run, _SUMS).groupBy("lang", "topic").applyInArrow(merge, _SUMS)
+    return sorted(((r["lang"], r["topic"], r["n"], np.frombuffer(r["total"], float)) for r in merged.collect()), key=lambda r: r[:2])
+
+
+def fit_topics(profiles: DataFrame, topics: int = TOPICS) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Each language's mean profile, and topic centres of what texts differ by within their language.
+
+    ``profiles`` has one row (lang, profile) for every document. All of them count
+    for the means and, in each of ROUNDS, for the centres; only where the centres
+    start from is found among FIRST_PROFILES.
+    """
+    counted = _sums(profiles, {}, np.zeros((1, _BUCKETS)))
+    if not counted:
         return {}, np.zeros((1, _BUCKETS))
-    x = np.array([p for _, p in rows])
-    langs = np.array([lang for lang, _ in rows])
-    means = {lang: x[langs == lang].mean(axis=0) for lang in dict.fromkeys(langs.tolist())}
-    x = x - np.stack([means[lang] for lang in langs.tolist()])
+    means = {lang: total / n for lang, _, n, total in counted}
+    share = min(1.0, FIRST_PROFILES / sum(n for _, _, n, _ in counted))
+    hashed = profiles.select("lang", "profile", F.xxhash64("profile").alias("hash")).where(F.pmod("hash", F.lit(1 << 30)) < math.ceil(share * (1 << 30)))
+    # Copies are one profile here, however many there are.
+    some = hashed.groupBy("hash").agg(F.min(F.struct(F.coalesce("lang", F.lit("")).alias("lang"), "profile")).alias("one")).select("one.*").collect()
+    some = sorted((r["lang"], bytes(r["profile"])) for r in some)
+    x = np.stack([np.frombuffer(p, np.uint16) - means[lang] for lang, p in some] or [np.zeros(_BUCKETS)])
     centres = x[np.linspace(0, len(x) - 1, min(topics, len(x))).astype(int)]
+    alike, no_mean = np.zeros(len(x), int), np.zeros((1, _BUCKETS))
     for _ in range(15):
-        nearest = _nearest(x, centres)
+        nearest = _nearest(x, no_mean, alike, centres)
         centres = np.stack([x[nearest == c].mean(axis=0) for c in np.unique(nearest)])
+    for _ in range(ROUNDS):
+        moved, size = np.zeros_like(centres), np.zeros(len(centres))
+        for lang, topic, n, total in _sums(profiles, means, centres):
+            moved[topic] += total - n * means[lang]
+            size[topic] += n
+        centres = moved[size > 0] / size[size > 0, None]
     return means, centres
 
 
-def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres * centres).sum(axis=1) - 2 * x @ centres.T).argmin(axis=1)
-
-
-def with_topics(docs: DataFrame, tokenizer_json: str, topics: int = TOPICS) -> DataFrame:
+def with_topics(docs: DataFrame, tokenizer_json: str, topics: int = TOPICS, workspace: Workspace | None = None) -> DataFrame:
     """``docs`` with the columns topic, from 0, and n_tokens, the tokenizer's ids in the whole text."""
-    means, centres = fit_topics(docs, topics)
-    shared = docs.sparkSession.sparkContext.broadcast((means, centres, tokenizer_json))
+    context = docs.sparkSession.sparkContext
+    settings = context.broadcast(tokenizer_json)
 
-    @F.pandas_udf("struct<topic int, n_tokens long>")
-    def judge(text, lang):
+    @F.pandas_udf("struct<n_tokens long, profile binary>")
+    def read(text):
         import pandas as pd
 
-        means, centres, settings = shared.value
-        encode = Encoder.of(settings)
-        nothing = np.zeros(_BUCKETS)
-        topic = [int(_nearest((profile(t) - means.get(la or "", nothing))[None], centres)[0]) for t, la in zip(text, lang)]
-        return pd.DataFrame({"topic": topic, "n_tokens": [len(encode(t or "")) // encode.width for t in text]})
+        encode = Encoder.of(settings.value)
+        return pd.DataFrame({"n_tokens": [len(encode(t or "")) // encode.width for t in text], "profile": [profile(t).tobytes() for t in text]})
+
+    ws = workspace or Workspace(docs.sparkSession, "topics")
+    rows = ws.persist(docs.withColumn("orrery_read", read(F.col("text").cast("string"))), "profiles")
+    lang, seen = F.col("lang").cast("string"), F.col("orrery_read.profile")
+    model = context.broadcast(fit_topics(rows.select(lang.alias("lang"), seen.alias("profile")), topics))
+
+    @F.arrow_udf("int")
+    def judge(profiles: pa.Array, langs: pa.Array) -> pa.Array:
+        means, centres = model.value
+        return pa.array([t for *_, topic in _judged(profiles, langs, means, centres) for t in topic.tolist()], pa.int32())
 
-    judged = docs.withColumn("orrery_judged", judge(F.col("text").cast("string"), F.col("lang").cast("string")))
-    return judged.withColumn("topic", F.col("orrery_judged.topic")).withColumn("n_tokens", F.col("orrery_judged.n_tokens")).drop("orrery_judged")
+    return rows.withColumn("topic", judge(seen, lang)).withColumn("n_tokens", F.col("orrery_read.n_tokens")).drop("orrery_read")
 
 
 def tempered_targets(cells: DataFrame, dimensions: list[str], power: float = 0.8) -> dict[str, DataFrame]:
@@ -160,7 +226,7 @@ def mix(
     """
     ws = workspace or Workspace(docs.sparkSession, "mixing")
     dimensions = ["topic", "lang", "source"]
-    rows = ws.persist(with_topics(docs, tokenizer_json), "tokens")
+    rows = with_topics(docs, tokenizer_json, workspace=ws)
     cells = ws.persist(rows.groupBy(*dimensions).agg(F.sum("n_tokens").alias("tokens")), "counts")
     weighted = rake(cells, targets or tempered_targets(cells, dimensions), ws)
     drawn = ws.persist(with_probabilities(weighted, keep).select(*[F.col(d).alias(f"orrery_{d}") for d in dimensions], "weight", "probability"), "probabilities")

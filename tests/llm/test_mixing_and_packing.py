@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,6 +40,16 @@ def test_mixture_keeps_every_row(spark):
     assert mixing.mix(docs.limit(0), settings).count() == 0
 
 
+def test_topics_rest_on_every_document(spark):
+    texts = ["the cat sat on the mat " * (1 + i % 3) + f"{i}" for i in range(2500)] + ["0123456789 " * 9 + f"{i}" for i in range(2500)]
+    x = np.array([mixing.profile(t) for t in texts], float)
+    profiles = spark.createDataFrame([(None, bytearray(mixing.profile(t).tobytes())) for t in texts], "lang string, profile binary")
+    means, centres = mixing.fit_topics(profiles.repartition(7), 2)
+    assert np.array_equal(means[""], x.sum(axis=0) / len(x))
+    halves = [x[:2500].mean(axis=0) - means[""], x[2500:].mean(axis=0) - means[""]]
+    assert len(centres) == 2 and all(min(abs(c - h).max() for h in halves) < 1e-6 for c in centres)
+
+
 def test_lengths_are_token_ids(spark):
     settings = tokenizer_settings()
     texts = [None, "", "  ", "a", " a  b\n", "é ü", "長い文章には空白がない" * 50, "Donaudampfschifffahrtsgesellschaft"]
