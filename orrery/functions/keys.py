@@ -11,28 +11,29 @@ INT32_MAX = 2147483647
 
 def trim_blanks(text: Column) -> Column:
     """Remove leading and trailing spaces and tabs (and nothing else)."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(text, F.lit(" \t"))
+
+
+def _is_integer(trimmed: Column) -> Column:
+    return trimmed.rlike(r"\A[+-]?[0-9]+\z")
+
+
+def _in_range(trimmed: Column) -> Column:
+    """Of digits with or without a sign; those that fit no long are null at first."""
+    return F.coalesce(trimmed.try_cast("bigint").between(INT32_MIN, INT32_MAX), F.lit(False))
 
 
 def key_reject_reason(raw: Column) -> Column:
     """'missing', 'not_integer', 'out_of_range' or null for a valid key line."""
     t = trim_blanks(raw)
-    digits = F.regexp_replace(F.regexp_replace(t, r"^[+-]", ""), r"^0+", "")
-    too_long = F.length(digits) > 10
-    value = F.when(too_long, F.lit(None)).otherwise(
-        F.when(t.startswith("-"), -1).otherwise(1) * F.coalesce(digits.try_cast("bigint"), F.lit(0))
-    )
     return (
         F.when(raw.isNull() | (t == "") | (t == "NA"), F.lit("missing"))
-        .when(~t.rlike(r"\A[+-]?[0-9]+\z"), F.lit("not_integer"))
-        .when(too_long | (value < INT32_MIN) | (value > INT32_MAX), F.lit("out_of_range"))
+        .when(~_is_integer(t), F.lit("not_integer"))
+        .when(~_in_range(t), F.lit("out_of_range"))
     )
 
 
 def parse_key(raw: Column) -> Column:
     """The key value of a line, or null when the line is not a key."""
     t = trim_blanks(raw)
-    digits = F.regexp_replace(F.regexp_replace(t, r"^[+-]", ""), r"^0+", "")
-    magnitude = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
-    value = F.when(t.startswith("-"), -magnitude).otherwise(magnitude)
-    return F.when(key_reject_reason(raw).isNull(), value)
+    return F.when(_is_integer(t) & _in_range(t), t.try_cast("bigint"))

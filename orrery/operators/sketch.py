@@ -213,14 +213,13 @@ def heavy_keys(items: DataFrame, phi: float, eps: float = 0.0003, seed: int = 0,
 def parse_key_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed lines with ``key``, rejected lines with ``reason``) of distinct (file_name, line_no).
 
-    A file delivered twice gives identical rows; each line counts once.
+    A file delivered twice gives identical rows; each line counts once. Lines are
+    parsed before repeats are dropped, so keys are shuffled as numbers and only
+    the few rejected lines as text.
     """
-    distinct = lines.dropDuplicates(["file_name", "line_no"])
-    tagged = distinct.withColumn("reason", key_reject_reason(F.col("raw")))
-    good = tagged.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", parse_key(F.col("raw")).alias("key"), "arrived_at"
-    )
-    bad = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "raw", "reason", "arrived_at")
+    key, once = parse_key(F.col("raw")), ["file_name", "line_no"]
+    good = lines.where(key.isNotNull()).select(*once, key.alias("key"), "arrived_at").dropDuplicates(once)
+    bad = lines.where(key.isNull()).select(*once, "raw", key_reject_reason(F.col("raw")).alias("reason"), "arrived_at").dropDuplicates(once)
     return good, bad
 
 

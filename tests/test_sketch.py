@@ -43,6 +43,12 @@ def test_line_parsing(spark):
     assert len(keys) + len(reasons) == len(LINES)
 
 
+def test_repeats_are_dropped_among_numbers_without_sorting(spark):
+    df = spark.createDataFrame([("f", 1, "42", None)], "file_name string, line_no bigint, raw string, arrived_at timestamp")
+    plan = sk.parse_key_lines(df)[0]._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def _items(spark, keys):
     return spark.createDataFrame([(k,) for k in keys], "key bigint")
 
