@@ -51,7 +51,7 @@ def sketch_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sketch_merge(spark: SparkSession, data_dir: str, split_at: str = MERGE_SPLIT) -> DataFrame:
     """Sketch of the lines arriving before ``split_at`` merged with the sketch of the rest."""
-    good, _ = _lines(spark, data_dir)
+    good = staged(spark, _lines(spark, data_dir)[0].select("key", "arrived_at"), "items")
     early = F.col("arrived_at") < F.lit(split_at).cast("timestamp")
     return sk.sketch_merge(sk.sketch_build(good.where(early)), sk.sketch_build(good.where(~early)))
 
