@@ -117,10 +117,13 @@ def run_sketch_stream(
     trigger and the two running queries are returned.
     """
     raw = _file_stream(spark, landing_dir, "key_stream", files_per_batch)
-    lines = _drop_redeliveries(raw, "arrived_at", ["file_name", "line_no"], dedup_delay)
-    tagged = lines.withColumn("reason", key_reject_reason(F.col("raw")))
+    tagged = raw.withColumn("reason", key_reject_reason(F.col("raw")))
 
-    rejects = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "raw", "reason", "arrived_at")
+    def once(rows: DataFrame) -> DataFrame:
+        return _drop_redeliveries(rows, "arrived_at", ["file_name", "line_no"], dedup_delay)
+
+    # Copies of a line are judged alike, so each query only has to remember its own lines.
+    rejects = once(tagged.where(F.col("reason").isNotNull())).select("file_name", "line_no", "raw", "reason", "arrived_at")
     q1 = _run(
         rejects.writeStream.format("parquet")
         .option("path", folders.table("quarantine"))
@@ -128,7 +131,7 @@ def run_sketch_stream(
         available_now, processing_time,
     )
 
-    keys = tagged.where(F.col("reason").isNull()).select(parse_key(F.col("raw")).alias("key"))
+    keys = once(tagged.where(F.col("reason").isNull())).select(parse_key(F.col("raw")).alias("key"))
     cells = keys.select(F.posexplode(bucket_array(F.col("key"), spec)).alias("row", "bucket")).groupBy(
         F.col("row").cast("int").alias("row"), F.col("bucket").cast("int").alias("bucket")
     ).agg(F.count(F.lit(1)).alias("count"))
