@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from orrery.operators import co_viewing
 from orrery.operators import recommend as rc
 
 # Made-up sessions: (member, show); member 9 watches nothing catalogued, show
@@ -134,3 +136,12 @@ def test_shelves_need_few_of_the_scores(spark, monkeypatch, panel):
     assert some.count() < every.count() / 2
     want, got = ({x[:5]: x["score"] for x in rc.genre_shelves(scores, r, shows, 1).collect()} for scores in (every, some))
     assert got == pytest.approx(want) and len(got) == 180
+
+
+def test_matrix_files_hold_small_numbers_and_equal_values_once():
+    arrays = [np.arange(10_000), np.ones(10_000), np.array([1 << 40, 3]), np.array([0.5, 0.25]), np.zeros(0, np.int64)]
+    with tempfile.TemporaryFile() as file:
+        co_viewing._save(file, *arrays)
+        assert file.tell() < 45_000
+        file.seek(0)
+        assert all(np.array_equal(co_viewing._load(file), a) for a in arrays)
