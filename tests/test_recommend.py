@@ -126,6 +126,13 @@ def test_rankings_write_no_more_than_the_viewings_need(spark, score):
     assert ranks == {(x["member_id"], x["rank"]): x["show_id"] for x in rc.rank_all_items(score(r, targets), targets, shows, 4).collect()}
 
 
+@pytest.mark.parametrize("score", [rc.item_item_scores, rc.user_user_scores, rc.pagerank_scores])
+def test_viewings_are_stored_once_and_not_copied_for_every_task(spark, score):
+    r, _ = _matrix(spark)
+    plan = score(r, r.select("member_id"), best=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and "Join Cross" in plan
+
+
 @pytest.mark.parametrize("panel", [256, 2], ids=["one panel", "several panels"])
 def test_shelves_need_few_of_the_scores(spark, monkeypatch, panel):
     # Made-up viewings: 60 shows of two genres, each member watches six of them.
