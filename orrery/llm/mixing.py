@@ -8,7 +8,6 @@ proportion to the weights.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +20,8 @@ from orrery.llm.token_store import Encoder
 from orrery.runtime import Workspace
 
 TOPICS = 6
-#: The search for topics begins among about this many profiles and goes on for so many rounds over every document.
-FIRST_PROFILES = 2000
+#: The search for topics begins with the means of 2**HALVINGS groups of all documents and goes on for so many rounds over every document.
+HALVINGS = 7
 ROUNDS = 3
 _BUCKETS = 1024
 # Profiles hold whole numbers up to this, so that their sums don't depend on the order of the rows.
@@ -99,19 +98,18 @@ def fit_topics(profiles: DataFrame, topics: int = TOPICS) -> tuple[dict[str, np.
     """Each language's mean profile, and topic centres of what texts differ by within their language.
 
     ``profiles`` has one row (lang, profile) for every document. All of them count
-    for the means and, in each of ROUNDS, for the centres; only where the centres
-    start from is found among FIRST_PROFILES.
+    for the means and, in each of ROUNDS, for the centres. The centres start from
+    groups of all documents, which differ in the halves of the profile that are above
+    their language's mean.
     """
     counted = _sums(profiles, {}, np.zeros((1, _BUCKETS)))
     if not counted:
         return {}, np.zeros((1, _BUCKETS))
     means = {lang: total / n for lang, _, n, total in counted}
-    share = min(1.0, FIRST_PROFILES / sum(n for _, _, n, _ in counted))
-    hashed = profiles.select("lang", "profile", F.xxhash64("profile").alias("hash")).where(F.pmod("hash", F.lit(1 << 30)) < math.ceil(share * (1 << 30)))
-    # Copies are one profile here, however many there are.
-    some = hashed.groupBy("hash").agg(F.min(F.struct(F.coalesce("lang", F.lit("")).alias("lang"), "profile")).alias("one")).select("one.*").collect()
-    some = sorted((r["lang"], bytes(r["profile"])) for r in some)
-    x = np.stack([np.frombuffer(p, np.uint16) - means[lang] for lang, p in some] or [np.zeros(_BUCKETS)])
+    halves = 2.0 * (np.arange(_BUCKETS) >> np.arange(HALVINGS)[:, None] & 1) - 1
+    sides = 2.0 * (np.arange(1 << HALVINGS)[:, None] >> np.arange(HALVINGS) & 1) - 1
+    # A group counts once here, so that many copies of one text don't draw the centres to it.
+    x = np.stack([total / n - means[lang] for lang, _, n, total in _sums(profiles, means, sides @ halves)])
     centres = x[np.linspace(0, len(x) - 1, min(topics, len(x))).astype(int)]
     alike, no_mean = np.zeros(len(x), int), np.zeros((1, _BUCKETS))
     for _ in range(15):

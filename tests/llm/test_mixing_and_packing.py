@@ -50,6 +50,17 @@ def test_topics_rest_on_every_document(spark):
     assert len(centres) == 2 and all(min(abs(c - h).max() for h in halves) < 1e-6 for c in centres)
 
 
+def test_topics_start_from_every_document(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROUNDS", 0)
+    x = np.array([mixing.profile(f"text {i * i} {i % 7} " * 3) for i in range(3000)], float)
+    profiles = spark.createDataFrame([("en", bytearray(p.astype(np.uint16).tobytes())) for p in x], "lang string, profile binary")
+    _, centres = mixing.fit_topics(profiles, 1)
+    apart = x - x.mean(axis=0)
+    above = [apart[:, np.arange(1024) >> b & 1 == 1].sum(axis=1) > apart[:, np.arange(1024) >> b & 1 == 0].sum(axis=1) for b in range(mixing.HALVINGS)]
+    _, group = np.unique(np.array(above).T, axis=0, return_inverse=True)
+    assert centres[0] == pytest.approx(np.mean([apart[group == g].mean(axis=0) for g in np.unique(group)], axis=0), abs=1e-6)
+
+
 def test_lengths_are_token_ids(spark):
     settings = tokenizer_settings()
     texts = [None, "", "  ", "a", " a  b\n", "é ü", "長い文章には空白がない" * 50, "Donaudampfschifffahrtsgesellschaft"]
