@@ -146,3 +146,24 @@ def test_no_pairs_are_formed_through_hubs(spark, monkeypatch):
     # Those two places away share another friend too; then come the smallest ids that the hub knows.
     assert [got[20, rank] for rank in (1, 2, 3)] == [18, 22, 1]
     assert [got[1, rank] for rank in (1, 2, 3)] == [3, 4, 5]
+
+
+def test_popular_shows_do_not_depend_on_what_counts_as_a_hub(spark, monkeypatch):
+    rnd = random.Random(5)
+    # Members 1 and 2 know most others and watched most shows; some know nobody else.
+    pairs = {(u, v) for u in (1, 2) for v in range(3, 40) if rnd.random() < 0.8}
+    pairs |= {tuple(sorted(rnd.sample(range(3, 30), 2))) for _ in range(40)}
+    seen = {(u, s) for u in (1, 2) for s in range(25) if rnd.random() < 0.7} | {(rnd.randrange(1, 40), rnd.randrange(25)) for _ in range(110)}
+    expected = []
+    for u in range(1, 40):
+        friends = {a + b - u for a, b in pairs if u in (a, b)}
+        counts = {s: len({f for f in friends if (f, s) in seen}) for s in range(25) if (u, s) not in seen}
+        ranked = sorted((-n, s) for s, n in counts.items() if n)[:4]
+        expected += [(u, rank, s, -n) for rank, (n, s) in enumerate(ranked, 1)]
+    joined, join = [], fr.sliced_join
+    monkeypatch.setattr(fr, "sliced_join", lambda *args: joined.append(join(*args)) or joined[-1])
+    edges, watched = spark.createDataFrame(sorted(pairs), "src long, dst long"), spark.createDataFrame(sorted(seen), "member_id long, show_id long")
+    for hub_degree in (0, 15, 1000):
+        assert sorted(map(tuple, fr.popular_with_friends(edges, watched, k=4, hub_degree=hub_degree).collect())) == expected
+        # No hub brings its shows to each of its friends.
+        assert joined[-1].where("friend <= 2").isEmpty() == (hub_degree < 1000)
