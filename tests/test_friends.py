@@ -167,3 +167,12 @@ def test_popular_shows_do_not_depend_on_what_counts_as_a_hub(spark, monkeypatch)
         assert sorted(map(tuple, fr.popular_with_friends(edges, watched, k=4, hub_degree=hub_degree).collect())) == expected
         # No hub brings its shows to each of its friends.
         assert joined[-1].where("friend <= 2").isEmpty() == (hub_degree < 1000)
+
+
+def test_pairs_are_formed_one_way_for_all_members(spark, monkeypatch):
+    edges = simple_graph_edges(_export(spark))
+    formed, form = [], fr.shared_friend_pairs
+    monkeypatch.setattr(fr, "shared_friend_pairs", lambda *args, **named: formed.append(form(*args, **named)) or formed[-1])
+    _, counts = _brute_force()
+    assert {(r[0], r[1]): r[2] for r in fr.mutual_friend_counts(edges).collect()} == {pair: len(via) for pair, via in counts.items()}
+    assert formed[0].where("user_id >= candidate_id").isEmpty()
